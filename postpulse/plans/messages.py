@@ -290,3 +290,38 @@ def stream_label_rows(spark: SparkSession, tables_dir: str, messages: DataFrame
         label(F.col("compound")).alias("_sentiment"),
         naive_word_count(F.col("selftext")).alias("_wc"),
     )
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the queries
+# that need no JSON parsing; tests compare the queries with them.
+
+PARTITION_OFFSETS_SQL = """
+WITH m AS (SELECT DISTINCT topic, "partition", "offset", "timestamp", value IS NULL AS null_value FROM topic_messages)
+SELECT topic, "partition", count(*) AS n_messages, min("offset") AS min_offset, max("offset") AS max_offset,
+       max("offset") - min("offset") + 1 - count(*) AS gaps, min("timestamp") AS min_ts, max("timestamp") AS max_ts,
+       count(*) FILTER (WHERE null_value) AS n_null_values
+FROM m GROUP BY topic, "partition"
+"""
+
+LATE_MESSAGES_SQL = """
+WITH m AS (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM topic_messages),
+w AS (SELECT *, max("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen FROM m)
+SELECT topic, "partition", "offset", "timestamp", epoch_us(seen) - epoch_us("timestamp") AS lateness_us
+FROM w WHERE seen > "timestamp"
+"""
+
+INGEST_BACKLOG_SQL = """
+WITH m AS (SELECT DISTINCT topic, "partition", "offset" FROM topic_messages),
+o AS (SELECT DISTINCT topic, "partition", next_offset FROM ingest_offsets)
+SELECT m.topic, m."partition", any_value(o.next_offset) AS next_offset, max(m."offset") AS max_offset,
+       count(*) FILTER (WHERE o.next_offset IS NULL OR m."offset" >= o.next_offset) AS pending
+FROM m LEFT JOIN o ON m.topic = o.topic AND m."partition" = o."partition"
+GROUP BY m.topic, m."partition"
+"""
+
+TOPIC_CASE_COLLISIONS_SQL = """
+WITH m AS (SELECT DISTINCT topic, "partition", "offset" FROM topic_messages)
+SELECT lower(topic) AS name_lower, list_sort(list(DISTINCT topic)) AS names, count(*) AS n_messages
+FROM m GROUP BY lower(topic) HAVING count(DISTINCT topic) >= 2
+"""

@@ -101,3 +101,43 @@ def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stream's naive word count of each stored body (NULL counts as one space)."""
     posts = tables.post_store(spark, tables_dir)
     return posts.select("id", naive_word_count(body_or_fallback(F.col("selftext"))).alias("_wc"))
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the queries
+# whose result plain SQL states exactly; tests compare the queries with them.
+
+POST_TABLE_SCAN_SQL = "SELECT id, title, selftext, subreddit, created FROM post_store"
+
+WORD_COUNT_SQL = """
+SELECT id, CAST(len(string_split(coalesce(selftext, ' '), ' ')) AS INTEGER) AS _wc
+FROM post_store
+"""
+
+CREATED_PARSE_SQL = r"""
+SELECT id, created,
+  CASE WHEN regexp_full_match(created, '-?[0-9]+(\.[0-9]+)?') THEN make_timestamp(
+    (CASE WHEN starts_with(created, '-') THEN -1 ELSE 1 END) * (
+      CAST(regexp_extract(created, '^-?([0-9]+)', 1) AS BIGINT) * 1000000
+      + CAST(rpad(left(regexp_extract(created, '\.([0-9]+)$', 1), 6), 6, '0') AS BIGINT)))
+  END AS created_ts
+FROM post_store
+"""
+
+OVERSIZE_POSTS_SQL = """
+SELECT id, CAST(length(title) AS INTEGER) AS title_len, CAST(length(selftext) AS INTEGER) AS selftext_len,
+  list_filter([CASE WHEN length(title) > 256 THEN 'title' END,
+               CASE WHEN length(selftext) > 2000 THEN 'selftext' END,
+               CASE WHEN length(subreddit) > 200 THEN 'subreddit' END,
+               CASE WHEN length(created) > 100 THEN 'created' END], lambda x: x IS NOT NULL) AS over
+FROM post_store
+WHERE length(title) > 256 OR length(selftext) > 2000 OR length(subreddit) > 200 OR length(created) > 100
+"""
+
+REPOST_BODIES_SQL = r"""
+SELECT selftext, count(*) AS n_posts, list_sort(list(id)) AS ids
+FROM post_store
+WHERE selftext IS NOT NULL
+  AND regexp_matches(selftext, '[^\t\n\x0b\x0c\r \x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]')
+GROUP BY selftext
+HAVING count(*) >= 2
+"""
