@@ -166,11 +166,11 @@ def with_compound(df: DataFrame, text: str, lexicon: Lexicon, out: str = "compou
     staged = df.withColumn(
         info,
         F.transform(
-            F.transform(tokens(F.col(text)), lambda t: F.struct(t.alias("t"), F.lower(t).alias("lw"))),
-            lambda x: F.struct(
-                x["lw"].alias("lw"),
-                _is_upper(x["t"], x["lw"]).alias("up"),
-                lexicon.lookup(x["lw"]).alias("e"),
+            tokens(F.col(text)),
+            lambda t: F.struct(
+                F.lower(t).alias("lw"),
+                _is_upper(t, F.lower(t)).alias("up"),
+                lexicon.lookup(F.lower(t)).alias("e"),
             ),
         ),
     )

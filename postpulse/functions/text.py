@@ -12,8 +12,8 @@ WHITESPACE = (
     r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+"
 )
 
-# Leading and trailing ASCII punctuation (!"#$%&'()*+,-./:;<=>?@[\]^_`{|}~).
-EDGE_PUNCTUATION = r"^\p{Punct}*(.*?)\p{Punct}*$"
+# ASCII punctuation, stripped from both ends of a token: !"#$%&'()*+,-./:;<=>?@[\]^_`{|}~
+PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 
 # The body the live stream uses when a message has no usable selftext.
 FALLBACK_BODY = " "
@@ -42,10 +42,13 @@ def tokens(text: Column) -> Column:
     would remain, which keeps emoticons such as ``:)`` and ``<3`` whole.
     """
     pieces = F.filter(F.split(text, WHITESPACE, -1), lambda t: F.char_length(t) > 1)
-    pairs = F.transform(
-        pieces, lambda t: F.struct(t.alias("raw"), F.regexp_extract(t, EDGE_PUNCTUATION, 1).alias("core"))
-    )
-    return F.transform(pairs, lambda p: F.when(F.char_length(p["core"]) < 3, p["raw"]).otherwise(p["core"]))
+    return F.transform(pieces, strip_punctuation)
+
+
+def strip_punctuation(token: Column) -> Column:
+    """The token without edge ASCII punctuation, unless under 3 characters remain."""
+    core = F.btrim(token, F.lit(PUNCTUATION))
+    return F.when(F.char_length(core) < 3, token).otherwise(core)
 
 
 def lower_tokens(text: Column) -> Column:

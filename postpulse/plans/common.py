@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from postpulse.functions.sentiment import Lexicon, label, with_compound
 from postpulse.functions.text import body_or_fallback, naive_word_count
 from postpulse.operators.messages import distinct_messages, with_post_fields
+from postpulse.operators.partitioning import spread
 from postpulse.sources import tables
 from postpulse.sources.tables import MODIFIERS
 
@@ -21,7 +22,7 @@ def load_lexicon(spark: SparkSession, tables_dir: str, with_modifiers: bool = Tr
 def scored_posts(spark: SparkSession, tables_dir: str, lexicon: Lexicon | None = None) -> DataFrame:
     """post_store with ``compound`` (NULL selftext scores 0) and ``_sentiment``."""
     lexicon = lexicon or load_lexicon(spark, tables_dir)
-    posts = tables.post_store(spark, tables_dir)
+    posts = spread(tables.post_store(spark, tables_dir))
     return with_compound(posts, "selftext", lexicon).withColumn("_sentiment", label(F.col("compound")))
 
 

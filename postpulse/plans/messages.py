@@ -17,6 +17,7 @@ from postpulse.functions.text import naive_word_count
 from postpulse.functions.timefmt import utc_hour
 from postpulse.operators import ingest
 from postpulse.operators.joins import broadcast_if_small
+from postpulse.operators.partitioning import spread
 from postpulse.operators.messages import (
     MESSAGE_KEY,
     OK,
@@ -264,7 +265,7 @@ def edit_label_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     msgs = ok_messages(spark, tables_dir).select(
         "id", "selftext", F.struct(F.lit(1).alias("src"), "timestamp", "topic", "partition", "offset").alias("v")
     )
-    scored = with_compound(stored.unionByName(msgs), "selftext", load_lexicon(spark, tables_dir))
+    scored = with_compound(spread(stored).unionByName(msgs), "selftext", load_lexicon(spark, tables_dir))
     ends = scored.groupBy("id").agg(
         F.count(F.lit(1)).alias("n"),
         F.min_by("compound", F.col("v")).alias("first_compound"),

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from postpulse.functions.sentiment import label
 from postpulse.functions.text import lower_tokens
 from postpulse.functions.timefmt import parse_epoch_seconds, utc_date
+from postpulse.operators.partitioning import spread
 from postpulse.operators.ranking import top_k, top_k_per_group
 from postpulse.plans.common import load_lexicon, posts_with_word_count, scored_posts
 from postpulse.sources import tables
@@ -97,7 +98,7 @@ def top_posts_by_score(spark: SparkSession, tables_dir: str, k: int = 10) -> Dat
 
 
 def _body_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
-    posts = tables.post_store(spark, tables_dir).where(F.col("selftext").isNotNull())
+    posts = spread(tables.post_store(spark, tables_dir).where(F.col("selftext").isNotNull()))
     return posts.select("subreddit", lower_tokens(F.col("selftext")).alias("tokens"))
 
 
