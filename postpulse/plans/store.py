@@ -10,6 +10,7 @@ from postpulse.functions.sentiment import label, with_compound
 from postpulse.functions.text import WHITESPACE, body_or_fallback, naive_word_count
 from postpulse.functions.timefmt import parse_epoch_seconds
 from postpulse.operators.paging import id_page, ids_after
+from postpulse.operators.partitioning import spread
 from postpulse.plans.common import load_lexicon
 from postpulse.sources import tables
 from postpulse.sources.post_table import PostTable
@@ -141,3 +142,47 @@ WHERE selftext IS NOT NULL
 GROUP BY selftext
 HAVING count(*) >= 2
 """
+
+
+def near_duplicate_bodies(
+    spark: SparkSession, tables_dir: str, threshold: float = 0.7, work: str | None = None
+) -> DataFrame:
+    """Stored posts whose bodies are nearly, but not exactly, the same.
+
+    Exact copies of a body are first collapsed to one text (a SHA-256 key,
+    grouped with a partial aggregate); distinct texts are then clustered by
+    MinHash LSH with verified edges (see
+    :mod:`postpulse.operators.near_duplicates`). One row per post in a
+    cluster holding two or more distinct bodies: id, subreddit, cluster_id
+    (the cluster's least post id), n_posts and n_bodies of the cluster, and
+    similarity, the estimated Jaccard similarity of the post's body to the
+    cluster's first body.
+    """
+    from postpulse.operators import near_duplicates as nd
+    from postpulse.sources.storage import fresh_folder
+
+    work = work or fresh_folder(spark, "near_duplicate_bodies")
+    has_text = F.regexp_replace(F.col("selftext"), WHITESPACE, "") != F.lit("")
+    posts = tables.post_store(spark, tables_dir).where(F.col("selftext").isNotNull() & has_text).select(
+        "id", "subreddit", "selftext", F.sha2(F.col("selftext"), 256).alias("body")
+    )
+    bodies = spread(posts.groupBy("body").agg(F.min("selftext").alias("selftext")))
+    sigs_path = f"{work}/signatures"
+    nd.signatures(bodies, "body", "selftext").write.parquet(sigs_path)
+    sigs = spark.read.parquet(sigs_path)
+    comps = nd.connected_components(nd.verified_edges(sigs, "body", threshold), f"{work}/components")
+    members = posts.select("id", "subreddit", "body").join(comps.withColumnRenamed("node", "body"), "body")
+    clusters = members.groupBy("comp").agg(
+        F.min("id").alias("cluster_id"), F.count(F.lit(1)).alias("n_posts"), F.count_distinct("body").alias("n_bodies")
+    )
+    root_sig = sigs.select(F.col("body").alias("comp"), F.col("sig").alias("root_sig"))
+    own_sig = sigs.select("body", F.col("sig").alias("own_sig"))
+    return (
+        members.join(clusters, "comp")
+        .join(own_sig, "body")
+        .join(root_sig, "comp")
+        .select(
+            "id", "subreddit", "cluster_id", "n_posts", "n_bodies",
+            nd.estimated_similarity(F.col("own_sig"), F.col("root_sig")).alias("similarity"),
+        )
+    )
