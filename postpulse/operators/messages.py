@@ -30,8 +30,25 @@ _TEXT, _VALID, _OBJ, _ONE = "__pp_text", "__pp_valid", "__pp_obj", "__pp_one"
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
-    """One row per (topic, partition, offset); repeated deliveries count once."""
-    return messages.dropDuplicates(MESSAGE_KEY)
+    """One row per (topic, partition, offset); repeated deliveries count once.
+
+    Rows sharing (topic, partition, offset) are copies of one delivery, so
+    the whole row is the dedup key. That plans as a hash aggregate with no
+    buffers; keeping the first row per key instead would sort every payload.
+    Hash-partitioning on the message key first satisfies the aggregate and
+    leaves the rows partitioned for later joins on that key.
+    """
+    return messages.repartition(*MESSAGE_KEY).distinct()
+
+
+def emitted(df: DataFrame) -> DataFrame:
+    """The same rows, produced by a one-row generator.
+
+    A filter on a parsed column (``status == 'ok'``) would otherwise be pushed
+    below the parsing projections and parse every payload a second time; it
+    cannot pass a generator's output, so parsing runs once.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
 
 
 def arrival_key():
@@ -77,7 +94,7 @@ def with_post_fields(df: DataFrame) -> DataFrame:
     out = staged.withColumn("id", F.when(ok | (F.col("status") == MISSING_FIELD), F.col(texts["id"])))
     for k in ("title", "selftext", "created"):
         out = out.withColumn(k, F.when(ok, F.col(texts[k])))
-    return out.drop(_TEXT, _VALID, _OBJ, _ONE, *texts.values())
+    return emitted(out.drop(_TEXT, _VALID, _OBJ, _ONE, *texts.values()))
 
 
 def with_lenient_body(df: DataFrame, out: str = "selftext", with_id: bool = False) -> DataFrame:
@@ -95,7 +112,7 @@ def with_lenient_body(df: DataFrame, out: str = "selftext", with_id: bool = Fals
     staged = staged.withColumn(out, F.when(F.col(_ONE) & body.isNotNull(), body).otherwise(F.lit(FALLBACK_BODY)))
     if with_id:
         staged = staged.withColumn("id", F.when(F.col(_ONE), payload.value_text(F.col(_TEXT), _member("id"), "id")))
-    return staged.drop(_TEXT, _VALID, _OBJ, _ONE)
+    return emitted(staged.drop(_TEXT, _VALID, _OBJ, _ONE))
 
 
 def with_decoded_text(df: DataFrame) -> DataFrame:

@@ -33,18 +33,22 @@ from postpulse.sources import tables
 OFFSET_BLOCK = 1 << 20
 
 
-def _distinct(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return distinct_messages(tables.topic_messages(spark, tables_dir))
+def _distinct(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """Distinct messages, projected to ``columns`` (all for none) before deduplicating."""
+    msgs = tables.topic_messages(spark, tables_dir)
+    if columns:
+        msgs = msgs.select(*MESSAGE_KEY, *[c for c in columns if c not in MESSAGE_KEY])
+    return distinct_messages(msgs)
 
 
 def payload_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each message's payload as text (invalid UTF-8 replaced) and whether it was valid."""
-    return with_decoded_text(_distinct(spark, tables_dir)).select(*MESSAGE_KEY, "text", "valid")
+    return with_decoded_text(_distinct(spark, tables_dir, "value")).select(*MESSAGE_KEY, "text", "valid")
 
 
 def selftext_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each message's lenient body: its selftext member, or one space."""
-    return with_lenient_body(_distinct(spark, tables_dir)).select(*MESSAGE_KEY, "selftext")
+    return with_lenient_body(_distinct(spark, tables_dir, "value")).select(*MESSAGE_KEY, "selftext")
 
 
 def post_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -133,7 +137,7 @@ def late_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     within a block a running maximum finishes the job. No task ever holds more
     than one block, however large a partition grows.
     """
-    msgs = _distinct(spark, tables_dir).select(*MESSAGE_KEY, "timestamp").withColumn(
+    msgs = _distinct(spark, tables_dir, "timestamp").withColumn(
         "block", F.floor(F.col("offset") / OFFSET_BLOCK)
     )
     part = ["topic", "partition"]
@@ -153,14 +157,18 @@ def late_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def partition_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per topic partition: message count, offset range, gaps, time range, null payloads."""
-    msgs = _distinct(spark, tables_dir)
+    msgs = distinct_messages(
+        tables.topic_messages(spark, tables_dir).select(
+            *MESSAGE_KEY, "timestamp", F.col("value").isNull().alias("null_value")
+        )
+    )
     agg = msgs.groupBy("topic", "partition").agg(
         F.count(F.lit(1)).alias("n_messages"),
         F.min("offset").alias("min_offset"),
         F.max("offset").alias("max_offset"),
         F.min("timestamp").alias("min_ts"),
         F.max("timestamp").alias("max_ts"),
-        F.count_if(F.col("value").isNull()).alias("n_null_values"),
+        F.count_if(F.col("null_value")).alias("n_null_values"),
     )
     gaps = F.col("max_offset") - F.col("min_offset") + 1 - F.col("n_messages")
     return agg.select(
@@ -183,7 +191,7 @@ def ingest_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
     after a size check, so messages are compared where they are read and only
     per-partition partial counts shuffle.
     """
-    msgs = _distinct(spark, tables_dir).select("topic", "partition", "offset")
+    msgs = _distinct(spark, tables_dir, *MESSAGE_KEY)
     part = ["topic", "partition"]
     committed = broadcast_if_small(committed_offsets(spark, tables_dir))
     per_part = msgs.groupBy(*part).agg(F.max("offset").alias("max_offset"))
@@ -206,7 +214,7 @@ def key_id_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def topic_case_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Topic names equal up to letter case, with every spelling and their messages."""
-    per_topic = _distinct(spark, tables_dir).groupBy("topic").agg(F.count(F.lit(1)).alias("n"))
+    per_topic = _distinct(spark, tables_dir, *MESSAGE_KEY).groupBy("topic").agg(F.count(F.lit(1)).alias("n"))
     agg = per_topic.groupBy(F.lower("topic").alias("name_lower")).agg(
         F.sort_array(F.collect_list("topic")).alias("names"), F.sum("n").cast("long").alias("n_messages")
     )
