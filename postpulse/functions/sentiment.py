@@ -34,7 +34,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postpulse.functions.text import tokens
@@ -104,22 +104,7 @@ class Lexicon:
         The combined size is counted first; lists above ``max_words`` raise
         :class:`LexiconTooLarge` instead of being pulled to the driver.
         """
-        words = (
-            lexicon.select("token", F.col("valence").cast("double").alias("v"))
-            .join(
-                modifiers.select(
-                    "token",
-                    F.when(F.col("role") == "booster", BOOSTER)
-                    .when(F.col("role") == "dampener", DAMPENER)
-                    .when(F.col("role") == "negator", NEGATOR)
-                    .cast("int")
-                    .alias("r"),
-                ),
-                "token",
-                "full_outer",
-            )
-            .where(F.col("token").isNotNull())
-        )
+        words = _word_rows(lexicon, modifiers)
         n = words.count()
         if n > max_words:
             raise LexiconTooLarge(f"{n} words exceed the embedding limit of {max_words}")
@@ -156,13 +141,82 @@ def _count_char(text: Column, ch: str) -> Column:
     return F.char_length(text) - F.char_length(F.replace(text, F.lit(ch), F.lit("")))
 
 
-def with_compound(df: DataFrame, text: str, lexicon: Lexicon, out: str = "compound") -> DataFrame:
-    """Add ``out``: the 4-decimal compound polarity of column ``text``.
+# The rules below are functions of Columns so that both scoring plans share
+# them. A token is a struct (lw: lower-cased token, up: upper case?,
+# e: struct(v: valence or NULL, r: role code or NULL)).
+
+
+def _scores_zero(x: Column) -> Column:
+    """Tokens outside the lexicon, and boosters and dampeners, add 0."""
+    return x["e"]["v"].isNull() | x["e"]["r"].isin(BOOSTER, DAMPENER)
+
+
+def _start(x: Column, caps: Column) -> Column:
+    """A word's valence with its own upper-case emphasis."""
+    v0 = x["e"]["v"]
+    return v0 + F.when(x["up"] & caps & (v0 != 0), F.signum(v0) * CAPS_BOOST).otherwise(0.0)
+
+
+def _step(v: Column, p: Column, nxt: Column, d, present: Column, caps: Column) -> Column:
+    """Valence after the context token ``p`` at distance ``d`` (``nxt`` follows it)."""
+    role = p["e"]["r"]
+    boost = (
+        F.when(role == BOOSTER, BOOST).otherwise(-BOOST) * F.when(v < 0, -1.0).otherwise(1.0)
+        + F.when(p["up"] & caps, F.when(v > 0, CAPS_BOOST).otherwise(-CAPS_BOOST)).otherwise(0.0)
+    )
+    d = F.lit(d) if isinstance(d, int) else d
+    weight = F.when(d == 1, DISTANCE_WEIGHTS[0]).when(d == 2, DISTANCE_WEIGHTS[1]).otherwise(DISTANCE_WEIGHTS[2])
+    never_so = (d >= 2) & (p["lw"] == "never") & nxt["lw"].isin("so", "this")
+    return (
+        F.when(~present | p["e"]["v"].isNotNull(), v)
+        .when(role.isin(BOOSTER, DAMPENER), v + boost * weight)
+        .when(never_so, v * F.when(d == 2, NEVER_SO_NEAR).otherwise(NEVER_SO_FAR))
+        .when(role == NEGATOR, v * NEGATION)
+        .otherwise(v)
+    )
+
+
+def _finish(v: Column, i: Column, p1: Column, p2: Column, but: Column) -> Column:
+    """"least" negation and the "but" weights; ``i`` is 0-based, ``but`` 1-based (0: none)."""
+    least = (i >= 1) & (p1["lw"] == "least") & p1["e"]["v"].isNull() & ((i == 1) | ~p2["lw"].isin("at", "very"))
+    v = F.when(least, v * NEGATION).otherwise(v)
+    return F.when(but == 0, v).when(i + 1 < but, v * BEFORE_BUT).when(i + 1 > but, v * AFTER_BUT).otherwise(v)
+
 
-    A NULL text scores 0. The token array is bound to a column once, so the
-    per-token rules index it instead of re-splitting the text.
+def _compound(total: Column, text: Column) -> Column:
+    """Punctuation emphasis, normalisation and rounding of a summed valence."""
+    n_excl = _count_char(text, "!")
+    n_q = _count_char(text, "?")
+    emphasis = F.least(n_excl, F.lit(EXCLAMATION_MAX)) * EXCLAMATION_STEP + F.when(n_q > 3, QUESTION_MANY).when(
+        n_q > 1, n_q * QUESTION_STEP
+    ).otherwise(0.0)
+    adjusted = F.when(total > 0, total + emphasis).when(total < 0, total - emphasis).otherwise(F.lit(0.0))
+    norm = adjusted / F.sqrt(adjusted * adjusted + NORMALIZE_ALPHA)
+    return F.coalesce(F.bround(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), norm)), 4), F.lit(0.0))
+
+
+def with_compound(
+    df: DataFrame, text: str, lexicon: "Lexicon | WordTables", out: str = "compound", key: list[str] | None = None
+) -> DataFrame:
+    """Add ``out``: the 4-decimal compound polarity of column ``text`` (NULL scores 0).
+
+    With an embedded :class:`Lexicon` everything happens inside the row, in
+    one task, for batch and stream alike. With :class:`WordTables` (word lists
+    too large to embed) the tokens are joined to the lists and ``key`` - the
+    columns that identify a row - is required; that plan shuffles and suits
+    batch jobs and ``foreachBatch``.
     """
-    info, cap_diff, but_pos = "__pp_info", "__pp_capdiff", "__pp_butpos"
+    if isinstance(lexicon, WordTables):
+        if key is None:
+            raise ValueError("scoring with word tables needs the key columns of the rows")
+        return _with_compound_joined(df, text, lexicon, out, key)
+    return _with_compound_embedded(df, text, lexicon, out)
+
+
+def _with_compound_embedded(df: DataFrame, text: str, lexicon: Lexicon, out: str) -> DataFrame:
+    # The token array is bound to a column once, so the per-token rules index
+    # it instead of re-splitting the text.
+    info, cap_diff, but_pos, s = "__pp_info", "__pp_capdiff", "__pp_butpos", "__pp_sum"
     staged = df.withColumn(
         info,
         F.transform(
@@ -178,65 +232,98 @@ def with_compound(df: DataFrame, text: str, lexicon: Lexicon, out: str = "compou
     staged = staged.withColumn(cap_diff, (n_up > 0) & (n_up < F.size(F.col(info)))).withColumn(
         but_pos, F.array_position(F.transform(F.col(info), lambda x: x["lw"]), "but")
     )
-    I = F.col(info)
-    caps = F.col(cap_diff)
-    but = F.col(but_pos)
-    weights = F.array(*[F.lit(w) for w in DISTANCE_WEIGHTS])
+    I, caps, but = F.col(info), F.col(cap_diff), F.col(but_pos)
 
     def token_valence(x: Column, i: Column) -> Column:
-        v0 = x["e"]["v"]
-        start = v0 + F.when(x["up"] & caps & (v0 != 0), F.signum(v0) * CAPS_BOOST).otherwise(0.0)
-
-        def step(v: Column, d: Column) -> Column:
-            p = F.try_element_at(I, i + 1 - d)
-            nxt = F.try_element_at(I, i + 2 - d)
-            role = p["e"]["r"]
-            boost = (
-                F.when(role == BOOSTER, BOOST).otherwise(-BOOST) * F.when(v < 0, -1.0).otherwise(1.0)
-                + F.when(p["up"] & caps, F.when(v > 0, CAPS_BOOST).otherwise(-CAPS_BOOST)).otherwise(0.0)
-            )
-            never_so = (d >= 2) & (p["lw"] == "never") & nxt["lw"].isin("so", "this")
-            return (
-                F.when((d > i) | p["e"]["v"].isNotNull(), v)
-                .when(role.isin(BOOSTER, DAMPENER), v + boost * F.element_at(weights, d))
-                .when(never_so, v * F.when(d == 2, NEVER_SO_NEAR).otherwise(NEVER_SO_FAR))
-                .when(role == NEGATOR, v * NEGATION)
-                .otherwise(v)
-            )
-
-        def finish(v: Column) -> Column:
-            p1 = F.try_element_at(I, i)
-            p2 = F.try_element_at(I, i - 1)
-            least = (
-                (i >= 1)
-                & (p1["lw"] == "least")
-                & p1["e"]["v"].isNull()
-                & ((i == 1) | ~p2["lw"].isin("at", "very"))
-            )
-            v = F.when(least, v * NEGATION).otherwise(v)
-            return (
-                F.when(but == 0, v)
-                .when(i + 1 < but, v * BEFORE_BUT)
-                .when(i + 1 > but, v * AFTER_BUT)
-                .otherwise(v)
-            )
-
-        scored = F.aggregate(F.array(F.lit(1), F.lit(2), F.lit(3)), start, step, finish)
-        return F.when(v0.isNull() | x["e"]["r"].isin(BOOSTER, DAMPENER), F.lit(0.0)).otherwise(scored)
+        def at(d):
+            return F.try_element_at(I, i + 1 - d)
+
+        scored = F.aggregate(
+            F.array(F.lit(1), F.lit(2), F.lit(3)),
+            _start(x, caps),
+            lambda v, d: _step(v, at(d), at(d - 1), d, d <= i, caps),
+            lambda v: _finish(v, i, at(1), at(2), but),
+        )
+        return F.when(_scores_zero(x), F.lit(0.0)).otherwise(scored)
 
     total = F.aggregate(F.transform(I, token_valence), F.lit(0.0), lambda acc, v: acc + v)
-    n_excl = _count_char(F.col(text), "!")
-    n_q = _count_char(F.col(text), "?")
-    emphasis = F.least(n_excl, F.lit(EXCLAMATION_MAX)) * EXCLAMATION_STEP + F.when(n_q > 3, QUESTION_MANY).when(
-        n_q > 1, n_q * QUESTION_STEP
-    ).otherwise(0.0)
-    s = "__pp_sum"
     staged = staged.withColumn(s, total)
-    S = F.col(s)
-    adjusted = F.when(S > 0, S + emphasis).when(S < 0, S - emphasis).otherwise(F.lit(0.0))
-    norm = adjusted / F.sqrt(adjusted * adjusted + NORMALIZE_ALPHA)
-    compound = F.bround(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), norm)), 4)
-    return staged.withColumn(out, F.coalesce(compound, F.lit(0.0))).drop(info, cap_diff, but_pos, s)
+    return staged.withColumn(out, _compound(F.col(s), F.col(text))).drop(info, cap_diff, but_pos, s)
+
+
+@dataclass(frozen=True)
+class WordTables:
+    """Word lists kept as tables, for lists too large to embed in a plan.
+
+    ``words`` has one row per word: token, v (valence or NULL), r (role code
+    or NULL).
+    """
+
+    words: DataFrame
+
+    @classmethod
+    def from_frames(cls, lexicon: DataFrame, modifiers: DataFrame) -> "WordTables":
+        return cls(_word_rows(lexicon, modifiers))
+
+
+def _word_rows(lexicon: DataFrame, modifiers: DataFrame) -> DataFrame:
+    return (
+        lexicon.select("token", F.col("valence").cast("double").alias("v"))
+        .join(
+            modifiers.select(
+                "token",
+                F.when(F.col("role") == "booster", BOOSTER)
+                .when(F.col("role") == "dampener", DAMPENER)
+                .when(F.col("role") == "negator", NEGATOR)
+                .cast("int")
+                .alias("r"),
+            ),
+            "token",
+            "full_outer",
+        )
+        .where(F.col("token").isNotNull())
+    )
+
+
+def _with_compound_joined(df: DataFrame, text: str, tables: WordTables, out: str, key: list[str]) -> DataFrame:
+    """Score by joining exploded tokens to the word tables.
+
+    Tokens are exploded with their position; the distinct lower-cased tokens
+    (a partial aggregate, so frequent words collapse map-side) are matched to
+    the word table, and the matches joined back. Context comes from ``lag``
+    over each row's tokens, the rules are applied one step per column, and
+    the valences are summed in token order per row.
+    """
+    toks = df.select(*key, F.posexplode(tokens(F.col(text))).alias("i", "t")).select(
+        *key, "i", F.lower("t").alias("lw"), _is_upper(F.col("t"), F.lower("t")).alias("up")
+    )
+    vocab = toks.select("lw").distinct()
+    hits = vocab.join(tables.words.withColumnRenamed("token", "lw"), "lw").select(
+        "lw", F.struct("v", "r").alias("e")
+    )
+    toks = toks.join(hits, "lw", "left").withColumn("x", F.struct("lw", "up", "e"))
+    row = Window.partitionBy(*key)
+    ordered = row.orderBy("i")
+    n_up = F.sum(F.col("up").cast("int")).over(row)
+    staged = (
+        toks.withColumn("p1", F.lag("x", 1).over(ordered))
+        .withColumn("p2", F.lag("x", 2).over(ordered))
+        .withColumn("p3", F.lag("x", 3).over(ordered))
+        .withColumn("caps", (n_up > 0) & (n_up < F.count(F.lit(1)).over(row)))
+        .withColumn("but", F.coalesce(F.min(F.when(F.col("lw") == "but", F.col("i") + 1)).over(row), F.lit(0)))
+    )
+    caps = F.col("caps")
+    staged = staged.withColumn("v", _start(F.col("x"), caps))
+    staged = staged.withColumn("v", _step(F.col("v"), F.col("p1"), F.col("x"), 1, F.col("p1").isNotNull(), caps))
+    staged = staged.withColumn("v", _step(F.col("v"), F.col("p2"), F.col("p1"), 2, F.col("p2").isNotNull(), caps))
+    staged = staged.withColumn("v", _step(F.col("v"), F.col("p3"), F.col("p2"), 3, F.col("p3").isNotNull(), caps))
+    staged = staged.withColumn("v", _finish(F.col("v"), F.col("i"), F.col("p1"), F.col("p2"), F.col("but")))
+    staged = staged.withColumn("v", F.when(_scores_zero(F.col("x")), F.lit(0.0)).otherwise(F.col("v")))
+    sums = staged.groupBy(*key).agg(F.sort_array(F.collect_list(F.struct("i", "v"))).alias("vs")).select(
+        *key, F.aggregate("vs", F.lit(0.0), lambda acc, e: acc + e["v"]).alias("__pp_sum")
+    )
+    scored = df.join(sums, key, "left")
+    return scored.withColumn(out, _compound(F.coalesce(F.col("__pp_sum"), F.lit(0.0)), F.col(text))).drop("__pp_sum")
 
 
 def label(compound: Column, good_above: float = GOOD_ABOVE, bad_below: float = BAD_BELOW) -> Column:

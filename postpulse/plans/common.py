@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postpulse.functions.sentiment import Lexicon, label, with_compound
+from postpulse.functions.sentiment import MAX_EMBEDDED_WORDS, Lexicon, LexiconTooLarge, WordTables, label, with_compound
 from postpulse.functions.text import body_or_fallback, naive_word_count
 from postpulse.operators.messages import distinct_messages, with_post_fields
 from postpulse.operators.partitioning import spread
@@ -13,17 +13,32 @@ from postpulse.sources import tables
 from postpulse.sources.tables import MODIFIERS
 
 
-def load_lexicon(spark: SparkSession, tables_dir: str, with_modifiers: bool = True) -> Lexicon:
-    """The scorer's word lists from the sentiment_lexicon and modifier_words tables."""
+def load_lexicon(
+    spark: SparkSession, tables_dir: str, with_modifiers: bool = True, max_words: int = MAX_EMBEDDED_WORDS
+) -> Lexicon | WordTables:
+    """The scorer's word lists from the sentiment_lexicon and modifier_words tables.
+
+    Lists of up to ``max_words`` words (counted first) are embedded in the
+    plan; larger ones stay tables and are joined to the tokens.
+    """
+    lex = tables.sentiment_lexicon(spark, tables_dir)
     mods = tables.modifier_words(spark, tables_dir) if with_modifiers else spark.createDataFrame([], MODIFIERS)
-    return Lexicon.from_frames(tables.sentiment_lexicon(spark, tables_dir), mods)
+    try:
+        return Lexicon.from_frames(lex, mods, max_words)
+    except LexiconTooLarge:
+        return WordTables.from_frames(lex, mods)
+
+
+def embedded_lexicon(spark: SparkSession, tables_dir: str) -> Lexicon:
+    """The word lists embedded in the plan, as streams need them (raises when too large)."""
+    return Lexicon.from_frames(tables.sentiment_lexicon(spark, tables_dir), tables.modifier_words(spark, tables_dir))
 
 
-def scored_posts(spark: SparkSession, tables_dir: str, lexicon: Lexicon | None = None) -> DataFrame:
+def scored_posts(spark: SparkSession, tables_dir: str, lexicon: Lexicon | WordTables | None = None) -> DataFrame:
     """post_store with ``compound`` (NULL selftext scores 0) and ``_sentiment``."""
     lexicon = lexicon or load_lexicon(spark, tables_dir)
     posts = spread(tables.post_store(spark, tables_dir))
-    return with_compound(posts, "selftext", lexicon).withColumn("_sentiment", label(F.col("compound")))
+    return with_compound(posts, "selftext", lexicon, key=["id"]).withColumn("_sentiment", label(F.col("compound")))
 
 
 def posts_with_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,7 +17,6 @@ from postpulse.functions.payload import decode, encode_post
 from postpulse.functions.sentiment import label, with_compound
 from postpulse.operators import ingest
 from postpulse.operators.listings import project_posts
-from postpulse.operators.messages import OK
 from postpulse.operators.paging import id_page
 from postpulse.plans.common import load_lexicon, ok_messages
 from postpulse.plans.listings import DEFAULT_CHUNK, DEFAULT_LIMIT, listing_messages
@@ -102,7 +101,9 @@ def batch_sentiment_all(spark: SparkSession, tables_dir: str, n: int = 100, work
             page_no, after = last["page_no"] + 1, last["last_id"]
     while True:
         page = id_page(by_id, after, n)
-        labelled = with_compound(page, "selftext", lexicon).select("id", label(F.col("compound")).alias("_sentiment"))
+        labelled = with_compound(page, "selftext", lexicon, key=["id"]).select(
+            "id", label(F.col("compound")).alias("_sentiment")
+        )
         target = f"{pages_path}/page_no={page_no}"
         labelled.write.mode("overwrite").parquet(target)
         last_id = spark.read.parquet(target).agg(F.max("id")).first()[0]
@@ -219,9 +220,3 @@ def post_latest_version(spark: SparkSession, tables_dir: str, table_path: str) -
     table = LatestTable(spark, table_path)
     merged = table.merge(ok_messages(spark, tables_dir))
     return merged.select("id", "title", "selftext", "subreddit", "created", "n_versions")
-
-
-__all__ = [
-    "topic_publish", "listing_publish", "post_rejects", "batch_sentiment_all", "listing_backfill",
-    "LatestTable", "post_latest_version", "OK",
-]

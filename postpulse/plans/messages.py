@@ -273,7 +273,7 @@ def edit_label_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     msgs = ok_messages(spark, tables_dir).select(
         "id", "selftext", F.struct(F.lit(1).alias("src"), "timestamp", "topic", "partition", "offset").alias("v")
     )
-    scored = with_compound(spread(stored).unionByName(msgs), "selftext", load_lexicon(spark, tables_dir))
+    scored = with_compound(spread(stored).unionByName(msgs), "selftext", load_lexicon(spark, tables_dir), key=["id", "v"])
     ends = scored.groupBy("id").agg(
         F.count(F.lit(1)).alias("n"),
         F.min_by("compound", F.col("v")).alias("first_compound"),
@@ -293,7 +293,7 @@ def stream_label_rows(spark: SparkSession, tables_dir: str, messages: DataFrame
     """Distinct messages labelled as the live stream labels them, with their id."""
     msgs = messages if messages is not None else _distinct(spark, tables_dir)
     body = with_lenient_body(msgs, with_id=True)
-    scored = with_compound(body, "selftext", load_lexicon(spark, tables_dir))
+    scored = with_compound(body, "selftext", load_lexicon(spark, tables_dir), key=MESSAGE_KEY)
     return scored.select(
         *MESSAGE_KEY, "timestamp", "id", "selftext",
         label(F.col("compound")).alias("_sentiment"),

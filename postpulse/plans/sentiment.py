@@ -17,7 +17,7 @@ from postpulse.functions.text import lower_tokens
 from postpulse.functions.timefmt import parse_epoch_seconds, utc_date
 from postpulse.operators.partitioning import spread
 from postpulse.operators.ranking import top_k, top_k_per_group
-from postpulse.plans.common import load_lexicon, posts_with_word_count, scored_posts
+from postpulse.plans.common import posts_with_word_count, scored_posts
 from postpulse.sources import tables
 
 
@@ -115,29 +115,37 @@ def top_tokens_by_subreddit(spark: SparkSession, tables_dir: str, k: int = 20) -
 
 
 def lexicon_hit_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per forum: body tokens, how many are lexicon words, and the ratio."""
-    lexicon = load_lexicon(spark, tables_dir, with_modifiers=False)
+    """Per forum: body tokens, how many are lexicon words, and the ratio.
+
+    Occurrences are counted per (forum, token) first, a partial aggregate, and
+    only those counts meet the lexicon table.
+    """
     toks = _body_tokens(spark, tables_dir)
-    hits = F.size(F.filter("tokens", lambda t: lexicon.lookup(t)["v"].isNotNull()))
-    agg = toks.groupBy("subreddit").agg(
-        F.sum(F.size("tokens")).cast("long").alias("n_tokens"), F.sum(hits).cast("long").alias("n_hits")
+    sizes = toks.groupBy("subreddit").agg(F.sum(F.size("tokens")).cast("long").alias("n_tokens"))
+    counts = toks.select("subreddit", F.explode("tokens").alias("token")).groupBy("subreddit", "token").agg(
+        F.count(F.lit(1)).alias("n")
     )
-    return agg.withColumn(
-        "hit_rate", F.when(F.col("n_tokens") > 0, F.col("n_hits") / F.col("n_tokens"))
+    lexicon = tables.sentiment_lexicon(spark, tables_dir).select("token")
+    hits = counts.join(lexicon, "token", "left_semi").groupBy("subreddit").agg(F.sum("n").alias("n_hits"))
+    agg = sizes.join(hits, "subreddit", "left").withColumn("n_hits", F.coalesce(F.col("n_hits"), F.lit(0)).cast("long"))
+    return agg.select(
+        "subreddit", "n_tokens", "n_hits",
+        F.when(F.col("n_tokens") > 0, F.col("n_hits") / F.col("n_tokens")).alias("hit_rate"),
     )
 
 
 def top_sentiment_words(spark: SparkSession, tables_dir: str, k: int = 50) -> DataFrame:
-    """The k lexicon words that occur most in stored bodies, with their valence."""
-    lexicon = load_lexicon(spark, tables_dir, with_modifiers=False)
+    """The k lexicon words that occur most in stored bodies, with their valence.
+
+    Tokens are counted first (partial aggregate); the counts are joined to the
+    lexicon table and ranked.
+    """
     toks = _body_tokens(spark, tables_dir)
-    hits = toks.select(F.explode(F.filter("tokens", lambda t: lexicon.lookup(t)["v"].isNotNull())).alias("token"))
-    counts = hits.groupBy("token").agg(F.count(F.lit(1)).alias("n"))
+    counts = toks.select(F.explode("tokens").alias("token")).groupBy("token").agg(F.count(F.lit(1)).alias("n"))
     valences = tables.sentiment_lexicon(spark, tables_dir)
-    ranked = top_k(counts, [F.col("n").desc(), F.col("token")], k)
-    return ranked.join(valences, "token").select(
-        F.col("rank").cast("int").alias("rank"), "token", "valence", "n"
-    )
+    hits = counts.join(valences, "token")
+    ranked = top_k(hits, [F.col("n").desc(), F.col("token")], k)
+    return ranked.select(F.col("rank").cast("int").alias("rank"), "token", "valence", "n")
 
 
 def word_count_stats_by_subreddit(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -49,7 +49,7 @@ def batch_sentiment(spark: SparkSession, tables_dir: str, after: str | None = No
     The page is taken first, so only its rows are scored.
     """
     page = id_page(tables.post_store(spark, tables_dir).select("id", "selftext"), after, count)
-    scored = with_compound(page, "selftext", load_lexicon(spark, tables_dir))
+    scored = with_compound(page, "selftext", load_lexicon(spark, tables_dir), key=["id"])
     return scored.select("id", label(F.col("compound")).alias("_sentiment"))
 
 

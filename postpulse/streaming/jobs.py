@@ -16,7 +16,7 @@ from postpulse.functions.sentiment import label, with_compound
 from postpulse.functions.text import naive_word_count
 from postpulse.operators.joins import broadcast_if_small
 from postpulse.operators.messages import MESSAGE_KEY, distinct_messages, with_lenient_body
-from postpulse.plans.common import load_lexicon
+from postpulse.plans.common import embedded_lexicon, load_lexicon
 from postpulse.plans.messages import committed_offsets
 from postpulse.sources import tables
 from postpulse.sources.storage import fresh_folder
@@ -39,7 +39,7 @@ def _work(spark: SparkSession, purpose: str, work: str | None) -> str:
 def stream_enrich(spark: SparkSession, tables_dir: str, topic: str | None = None, work: str | None = None) -> DataFrame:
     """Every message's (selftext, _sentiment, _wc), as the live stream emits them."""
     work = _work(spark, "stream_enrich", work)
-    enriched = enrich_job.enrich(message_stream(spark, tables_dir, topic), load_lexicon(spark, tables_dir))
+    enriched = enrich_job.enrich(message_stream(spark, tables_dir, topic), embedded_lexicon(spark, tables_dir))
     q = enrich_job.start(enriched, f"{work}/checkpoint", sink="parquet", path=f"{work}/out", available_now=True)
     q.awaitTermination()
     return spark.read.schema(enriched.schema).parquet(f"{work}/out")
@@ -60,7 +60,7 @@ def console_sink(spark: SparkSession, tables_dir: str, topic: str | None = None,
     Returns the query's progress: one row per micro-batch with its input rows.
     """
     work = _work(spark, "console_sink", work)
-    enriched = enrich_job.enrich(message_stream(spark, tables_dir, topic), load_lexicon(spark, tables_dir))
+    enriched = enrich_job.enrich(message_stream(spark, tables_dir, topic), embedded_lexicon(spark, tables_dir))
     q = enrich_job.start(enriched, f"{work}/checkpoint", sink="console", available_now=True,
                          options={"numRows": "20", "truncate": "true"})
     q.awaitTermination()
@@ -76,7 +76,7 @@ def stream_label_messages(spark: SparkSession, tables_dir: str, work: str | None
     work = _work(spark, "stream_label_messages", work)
     msgs = message_stream(spark, tables_dir).dropDuplicates(MESSAGE_KEY)
     body = with_lenient_body(msgs, with_id=True)
-    scored = with_compound(body, "selftext", load_lexicon(spark, tables_dir))
+    scored = with_compound(body, "selftext", embedded_lexicon(spark, tables_dir))
     rows = scored.select(
         *MESSAGE_KEY, "timestamp", "id", "selftext",
         label(F.col("compound")).alias("_sentiment"), naive_word_count(F.col("selftext")).alias("_wc"),
@@ -99,7 +99,7 @@ def stream_label_counts_hourly(spark: SparkSession, tables_dir: str, work: str |
     """
     work = _work(spark, "stream_label_counts_hourly", work)
     msgs = message_stream(spark, tables_dir).dropDuplicates(MESSAGE_KEY)
-    scored = with_compound(with_lenient_body(msgs), "selftext", load_lexicon(spark, tables_dir))
+    scored = with_compound(with_lenient_body(msgs), "selftext", embedded_lexicon(spark, tables_dir))
     labelled = scored.withColumn("_sentiment", label(F.col("compound")))
     counts = labelled.groupBy("topic", F.window("timestamp", "1 hour").alias("w")).agg(
         F.count_if(F.col("_sentiment") == "good").alias("n_good"),

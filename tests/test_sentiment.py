@@ -117,3 +117,25 @@ def test_top_posts_are_the_extremes(spark, odd_dir):
         bottom = [i for _c, i in sorted(rows, key=lambda x: (x[0], x[1]))[:3]]
         assert [i for _r, i in sorted(got[(forum, "top")])] == top
         assert [i for _r, i in sorted(got[(forum, "bottom")])] == bottom
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.001"])
+def test_word_tables_plan_equals_embedded_plan(spark, data_root, scale):
+    from postpulse.functions.sentiment import WordTables
+    from postpulse.plans.common import load_lexicon
+
+    tables_dir = f"{data_root}/{scale}"
+    assert isinstance(load_lexicon(spark, tables_dir, max_words=10), WordTables)
+    posts = tables.post_store(spark, tables_dir)
+    small = load_lexicon(spark, tables_dir, max_words=10)
+    big = load_lexicon(spark, tables_dir)
+    a = {r.id: r.compound for r in with_compound(posts, "selftext", small, key=["id"]).collect()}
+    b = {r.id: r.compound for r in with_compound(posts, "selftext", big, key=["id"]).collect()}
+    assert a == b
+
+
+def test_word_tables_need_a_key(spark, small_dir):
+    from postpulse.plans.common import load_lexicon
+
+    with pytest.raises(ValueError):
+        with_compound(tables.post_store(spark, small_dir), "selftext", load_lexicon(spark, small_dir, max_words=10))
