@@ -52,3 +52,38 @@ def start(
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
     return writer.start()
+
+
+def start_batched(
+    messages: DataFrame,
+    lexicon: Lexicon,
+    checkpoint: str,
+    sink: str = "console",
+    path: str | None = None,
+    available_now: bool = False,
+    processing_time: str | None = None,
+) -> StreamingQuery:
+    """Run the live labels micro-batch by micro-batch with ``foreachBatch``.
+
+    Each micro-batch of raw messages that arrives in fewer partitions than
+    the cluster has cores (one Kafka partition, one large file) is spread
+    before it is labelled, so scoring uses every core; larger batches are
+    labelled where they are. With ``sink="console"`` each batch is printed;
+    any other format is written to ``<path>/batch=<id>``, replaced when a
+    batch is replayed, so every message is written once.
+    """
+    from postpulse.operators.partitioning import spread
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        labelled = enrich(spread(batch), lexicon)
+        if sink == "console":
+            labelled.show(20, truncate=True)
+        else:
+            labelled.write.mode("overwrite").format(sink).save(f"{path}/batch={batch_id}")
+
+    writer = messages.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    elif processing_time:
+        writer = writer.trigger(processingTime=processing_time)
+    return writer.start()

@@ -39,10 +39,14 @@ def _work(spark: SparkSession, purpose: str, work: str | None) -> str:
 def stream_enrich(spark: SparkSession, tables_dir: str, topic: str | None = None, work: str | None = None) -> DataFrame:
     """Every message's (selftext, _sentiment, _wc), as the live stream emits them."""
     work = _work(spark, "stream_enrich", work)
-    enriched = enrich_job.enrich(message_stream(spark, tables_dir, topic), embedded_lexicon(spark, tables_dir))
-    q = enrich_job.start(enriched, f"{work}/checkpoint", sink="parquet", path=f"{work}/out", available_now=True)
+    q = enrich_job.start_batched(
+        message_stream(spark, tables_dir, topic), embedded_lexicon(spark, tables_dir), f"{work}/checkpoint",
+        sink="parquet", path=f"{work}/out", available_now=True,
+    )
     q.awaitTermination()
-    return spark.read.schema(enriched.schema).parquet(f"{work}/out")
+    return spark.read.schema("selftext string, _sentiment string, _wc int").parquet(f"{work}/out").select(
+        *enrich_job.ENRICHED_COLUMNS
+    )
 
 
 def topic_subscribe(spark: SparkSession, tables_dir: str, topic: str | None = None, work: str | None = None) -> DataFrame:
