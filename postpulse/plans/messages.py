@@ -334,3 +334,26 @@ WITH m AS (SELECT DISTINCT topic, "partition", "offset" FROM topic_messages)
 SELECT lower(topic) AS name_lower, list_sort(list(DISTINCT topic)) AS names, count(*) AS n_messages
 FROM m GROUP BY lower(topic) HAVING count(DISTINCT topic) >= 2
 """
+
+
+def topic_partition_skew(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How unevenly each topic's messages spread over its partitions.
+
+    Per topic: n_messages (distinct), n_partitions, largest_partition (the
+    partition holding most messages; the lowest number on a tie) and
+    largest_share, its share of the topic's messages. A producer that keys
+    badly shows up as a share near 1.
+    """
+    per_part = _distinct(spark, tables_dir, *MESSAGE_KEY).groupBy("topic", "partition").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    agg = per_part.groupBy("topic").agg(
+        F.sum("n").alias("n_messages"),
+        F.count(F.lit(1)).alias("n_partitions"),
+        F.max(F.struct(F.col("n"), (-F.col("partition")).alias("neg"))).alias("top"),
+    )
+    return agg.select(
+        "topic", "n_messages", "n_partitions",
+        (-F.col("top.neg")).cast("int").alias("largest_partition"),
+        (F.col("top.n") / F.col("n_messages")).alias("largest_share"),
+    )

@@ -185,3 +185,27 @@ SELECT subreddit, count(*) AS n_posts, min(wc) AS min_wc, max(wc) AS max_wc, CAS
        sum(wc) / count(*) AS mean_wc
 FROM w GROUP BY subreddit
 """
+
+
+def subreddit_mood_shift(spark: SparkSession, tables_dir: str, threshold: float = 0.2) -> DataFrame:
+    """Forum days whose mean compound moved at least ``threshold`` away from the
+    forum's mean over the seven days before.
+
+    One row per (forum, posting day) with posts in the previous seven days:
+    n_posts and mean_compound of the day, n_prev_7d and prev_mean_7d of days
+    day-7 .. day-1, and shift = mean_compound - prev_mean_7d. Posts are
+    reduced to one row per (forum, day) before the window runs over days.
+    """
+    daily = _dated(spark, tables_dir).groupBy("subreddit", "day").agg(
+        F.count(F.lit(1)).alias("n_posts"), F.sum("compound").alias("s")
+    )
+    before = Window.partitionBy("subreddit").orderBy(F.unix_date("day")).rangeBetween(-7, -1)
+    prev = daily.select(
+        "subreddit", "day", "n_posts", (F.col("s") / F.col("n_posts")).alias("mean_compound"),
+        F.sum("n_posts").over(before).alias("n_prev_7d"),
+        (F.sum("s").over(before) / F.sum("n_posts").over(before)).alias("prev_mean_7d"),
+    )
+    shifted = prev.where(F.col("n_prev_7d").isNotNull()).withColumn(
+        "shift", F.col("mean_compound") - F.col("prev_mean_7d")
+    )
+    return shifted.where(F.abs(F.col("shift")) >= threshold)

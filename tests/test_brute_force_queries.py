@@ -242,3 +242,35 @@ def test_batch_sentiment_page(spark, odd_dir, posts, words):
     body = {p.id: p.selftext for p in posts}
     got = {r.id: r._sentiment for r in store.batch_sentiment(spark, odd_dir, after, 7).collect()}
     assert got == {i: B.label(B.compound(body[i], lex, roles)) for i in page}
+
+
+def test_mood_shift(spark, odd_dir, posts, words):
+    lex, roles = words
+    got = {(r.subreddit, r.day): r for r in sentiment.daily_sentiment_by_subreddit(spark, odd_dir).collect()}
+    daily = {k: (r.n_posts, r.mean_compound * r.n_posts) for k, r in got.items()}
+    want = {}
+    for (forum, day), (n, s) in daily.items():
+        prev = [(pn, ps) for (f, d), (pn, ps) in daily.items() if f == forum and 1 <= (day - d).days <= 7]
+        if prev:
+            pn = sum(x for x, _ in prev)
+            shift = s / n - sum(y for _, y in prev) / pn
+            if abs(shift) >= 0.2:
+                want[(forum, day)] = (n, pn, shift)
+    rows = sentiment.subreddit_mood_shift(spark, odd_dir).collect()
+    assert {(r.subreddit, r.day) for r in rows} == set(want)
+    for r in rows:
+        n, pn, shift = want[(r.subreddit, r.day)]
+        assert (r.n_posts, r.n_prev_7d) == (n, pn)
+        assert r.shift == pytest.approx(shift, abs=1e-9)
+
+
+def test_partition_skew(spark, odd_dir, msgs):
+    per = defaultdict(Counter)
+    for m in msgs:
+        per[m["topic"]][m["partition"]] += 1
+    got = {r.topic: (r.n_messages, r.n_partitions, r.largest_partition, r.largest_share)
+           for r in messages.topic_partition_skew(spark, odd_dir).collect()}
+    for topic, c in per.items():
+        total = sum(c.values())
+        part, n = min(c.items(), key=lambda x: (-x[1], x[0]))
+        assert got[topic] == (total, len(c), part, pytest.approx(n / total))
