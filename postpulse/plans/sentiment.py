@@ -16,7 +16,7 @@ from postpulse.functions.sentiment import label
 from postpulse.functions.text import lower_tokens
 from postpulse.functions.timefmt import parse_epoch_seconds, utc_date
 from postpulse.operators.partitioning import spread
-from postpulse.operators.ranking import top_k, top_k_per_group
+from postpulse.operators.ranking import default_spread, top_k, top_k_per_group
 from postpulse.plans.common import posts_with_word_count, scored_posts
 from postpulse.sources import tables
 
@@ -87,13 +87,36 @@ def score_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_posts_by_score(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
-    """The k most positive ('top') and k most negative ('bottom') posts per forum."""
+    """The k most positive ('top') and k most negative ('bottom') posts per forum.
+
+    Posts are scored once and ranked in both directions over the same
+    windows: first within hashed sub-groups of each forum, keeping rows in
+    either top k, then across a forum's candidates.
+    """
     scored = scored_posts(spark, tables_dir).select("subreddit", "id", "compound")
-    top = top_k_per_group(scored, ["subreddit"], [F.col("compound").desc(), F.col("id")], k, ["id"])
-    bottom = top_k_per_group(scored, ["subreddit"], [F.col("compound").asc(), F.col("id")], k, ["id"])
-    cols = ["subreddit", "side", F.col("rank").cast("int").alias("rank"), "id", "compound"]
-    return top.withColumn("side", F.lit("top")).select(*cols).unionByName(
-        bottom.withColumn("side", F.lit("bottom")).select(*cols)
+    if k <= 0:
+        return spark.createDataFrame([], "subreddit string, side string, rank int, id string, compound double")
+    spread_n = default_spread(scored)
+    desc = [F.col("compound").desc(), F.col("id")]
+    asc = [F.col("compound").asc(), F.col("id")]
+    salted = scored.withColumn("salt", F.pmod(F.xxhash64("id"), F.lit(spread_n)))
+    sub = Window.partitionBy("subreddit", "salt")
+    candidates = (
+        salted.withColumn("t", F.row_number().over(sub.orderBy(*desc)))
+        .withColumn("b", F.row_number().over(sub.orderBy(*asc)))
+        .where((F.col("t") <= k) | (F.col("b") <= k))
+    )
+    forum = Window.partitionBy("subreddit")
+    ranked = candidates.withColumn("t", F.row_number().over(forum.orderBy(*desc))).withColumn(
+        "b", F.row_number().over(forum.orderBy(*asc))
+    )
+    sides = F.array(
+        F.struct(F.lit("top").alias("side"), F.col("t").alias("rank")),
+        F.struct(F.lit("bottom").alias("side"), F.col("b").alias("rank")),
+    )
+    entries = ranked.select("subreddit", "id", "compound", F.explode(sides).alias("e"))
+    return entries.where(F.col("e.rank") <= k).select(
+        "subreddit", F.col("e.side").alias("side"), F.col("e.rank").cast("int").alias("rank"), "id", "compound"
     )
 
 

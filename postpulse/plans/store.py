@@ -48,7 +48,9 @@ def batch_sentiment(spark: SparkSession, tables_dir: str, after: str | None = No
 
     The page is taken first, so only its rows are scored.
     """
-    page = id_page(tables.post_store(spark, tables_dir).select("id", "selftext"), after, count)
+    posts = tables.post_store(spark, tables_dir).select("id", "selftext")
+    # An unbounded page is every row after the cursor; only a bounded one needs the id order.
+    page = spread(ids_after(posts, after)) if count is None or count < 0 else id_page(posts, after, count)
     scored = with_compound(page, "selftext", load_lexicon(spark, tables_dir), key=["id"])
     return scored.select("id", label(F.col("compound")).alias("_sentiment"))
 
