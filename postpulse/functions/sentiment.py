@@ -63,7 +63,7 @@ BOOSTER, DAMPENER, NEGATOR = 1, 2, 3
 ROLE_CODES = {"booster": BOOSTER, "dampener": DAMPENER, "negator": NEGATOR}
 
 # Word lists larger than this are not embedded in a plan.
-MAX_EMBEDDED_WORDS = 200_000
+MAX_EMBEDDED_WORDS = 50_000
 _KEYS_PER_BUCKET = 8
 _ENTRY_TYPE = "struct<v:double,r:int>"
 
