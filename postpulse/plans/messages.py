@@ -301,7 +301,7 @@ def stream_label_rows(spark: SparkSession, tables_dir: str, messages: DataFrame
     )
 
 
-# Reference SQL (DuckDB, tables as views under their names) for the queries
+# Expected-result SQL (DuckDB, tables as views under their names) for the queries
 # that need no JSON parsing; tests compare the queries with them.
 
 PARTITION_OFFSETS_SQL = """

@@ -201,7 +201,7 @@ def word_count_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFra
     )
 
 
-# Reference SQL (DuckDB) for the word-count summary; tests compare with it.
+# Expected-result SQL (DuckDB) for the word-count summary; tests compare with it.
 WORD_COUNT_STATS_BY_SUBREDDIT_SQL = """
 WITH w AS (SELECT subreddit, CAST(len(string_split(coalesce(selftext, ' '), ' ')) AS INTEGER) AS wc FROM post_store)
 SELECT subreddit, count(*) AS n_posts, min(wc) AS min_wc, max(wc) AS max_wc, CAST(sum(wc) AS BIGINT) AS total_wc,

@@ -106,7 +106,7 @@ def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return posts.select("id", naive_word_count(body_or_fallback(F.col("selftext"))).alias("_wc"))
 
 
-# Reference SQL (DuckDB, tables as views under their names) for the queries
+# Expected-result SQL (DuckDB, tables as views under their names) for the queries
 # whose result plain SQL states exactly; tests compare the queries with them.
 
 POST_TABLE_SCAN_SQL = "SELECT id, title, selftext, subreddit, created FROM post_store"
