@@ -24,14 +24,18 @@ from postpulse.plans.messages import ingest_outcomes
 from postpulse.sources import tables
 from postpulse.sources.post_table import PostTable, RejectTable
 from postpulse.sources.storage import fresh_folder, list_children, path_exists
-from postpulse.sources.topics import append_to_topic_folder, keyless, read_topic_batch
+from postpulse.sources.topics import keyless, publish, read_topic_batch
 
 
-def topic_publish(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+def topic_publish(
+    spark: SparkSession, tables_dir: str, store: str | None = None, bootstrap_servers: str | None = None
+) -> DataFrame:
     """Append each complete stored post as a keyless JSON message to its forum's topic.
 
-    Posts with a NULL id, title, selftext or created send nothing. Returns the
-    published messages read back from the topic folder: topic, id, value.
+    Posts with a NULL id, title, selftext or created send nothing. With
+    ``bootstrap_servers`` the messages go to Kafka and are returned as sent;
+    otherwise they are appended to a topic folder and read back from it.
+    Columns: topic, id, value.
     """
     store = store or fresh_folder(spark, "topic_publish")
     posts = tables.post_store(spark, tables_dir)
@@ -39,7 +43,11 @@ def topic_publish(spark: SparkSession, tables_dir: str, store: str | None = None
         F.col("id").isNotNull() & F.col("title").isNotNull() & F.col("selftext").isNotNull() & F.col("created").isNotNull()
     )
     value = encode_post(F.col("id"), F.col("selftext"), F.col("title"), F.col("created"))
-    append_to_topic_folder(keyless(complete, F.col("subreddit"), value), store)
+    if bootstrap_servers:
+        messages = complete.select(F.col("subreddit").alias("topic"), "id", value.alias("value"))
+        publish(keyless(messages, F.col("topic"), F.col("value")), bootstrap_servers=bootstrap_servers)
+        return messages
+    publish(keyless(complete, F.col("subreddit"), value), store)
     sent = read_topic_batch(spark, store)
     return sent.select("topic", F.get_json_object(decode(F.col("value")), "$.id").alias("id"), "value")
 
@@ -51,6 +59,7 @@ def listing_publish(
     n: int = DEFAULT_LIMIT,
     size: int = DEFAULT_CHUNK,
     store: str | None = None,
+    bootstrap_servers: str | None = None,
 ) -> DataFrame:
     """Publish each forum's current listing as JSON messages, chunk by chunk.
 
@@ -65,7 +74,7 @@ def listing_publish(
     outbox = spark.read.parquet(outbox_path)
     for chunk in range(max(0, math.ceil(n / size))):
         rows = outbox.where(F.col("chunk_no") == chunk)
-        append_to_topic_folder(keyless(rows, F.col("topic"), F.col("value")), f"{store}/topics")
+        publish(keyless(rows, F.col("topic"), F.col("value")), f"{store}/topics", bootstrap_servers)
     return outbox.select("topic", "listing_pos", "chunk_no", "value")
 
 
