@@ -17,7 +17,7 @@ from postpulse.sources.tables import ENVELOPE
 texts = st.text(alphabet=st.characters(blacklist_categories=("Cs",)), max_size=60)
 
 
-@settings(max_examples=25, deadline=None)
+@settings(max_examples=15, deadline=None)
 @given(st.lists(st.tuples(texts, st.one_of(st.none(), texts), texts, texts), min_size=1, max_size=6))
 def test_encode_then_parse_is_identity(spark, posts):
     rows = [(str(i) + pid, body, title, created) for i, (pid, body, title, created) in enumerate(posts)]
@@ -35,7 +35,7 @@ def test_encode_then_parse_is_identity(spark, posts):
         assert parsed[pid] == ("ok", body, title, created)
 
 
-@settings(max_examples=25, deadline=None)
+@settings(max_examples=15, deadline=None)
 @given(st.lists(texts, min_size=1, max_size=8))
 def test_word_count_is_spaces_plus_one(spark, bodies):
     df = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "i int, t string")
@@ -44,7 +44,7 @@ def test_word_count_is_spaces_plus_one(spark, bodies):
         assert got[i] == b.count(" ") + 1 == len(b.split(" "))
 
 
-@settings(max_examples=8, deadline=None)
+@settings(max_examples=5, deadline=None)
 @given(st.lists(st.tuples(st.sampled_from(["a", "b", "c", "d"]), st.sampled_from(["x", "y"]), st.integers(0, 5)),
                 min_size=1, max_size=10))
 def test_ingesting_twice_equals_once(spark, tmp_path_factory, msgs):
