@@ -274,3 +274,37 @@ def test_partition_skew(spark, odd_dir, msgs):
         total = sum(c.values())
         part, n = min(c.items(), key=lambda x: (-x[1], x[0]))
         assert got[topic] == (total, len(c), part, pytest.approx(n / total))
+
+
+def test_latest_version_merge_matches_and_is_idempotent(spark, odd_dir, scratch):
+    from postpulse.plans import jobs
+    from postpulse.plans.common import ok_messages
+
+    table = jobs.LatestTable(spark, f"{scratch}/latest")
+    table.seed(tables.post_store(spark, odd_dir))
+    merged = sorted(tuple(r) for r in jobs.post_latest_version(spark, odd_dir, table.path).collect())
+    want = sorted(tuple(r)[:6] for r in messages.post_latest_rows(spark, odd_dir).select(
+        "id", "title", "selftext", "subreddit", "created", "n_versions").collect())
+    assert merged == want
+    again = table.merge(ok_messages(spark, odd_dir)).select("id", "title", "selftext", "subreddit", "created", "n_versions")
+    assert sorted(tuple(r) for r in again.collect()) == merged
+
+
+def test_resumed_ingest(spark, odd_dir, scratch, msgs, posts):
+    from postpulse.sources.post_table import PostTable
+    from postpulse.streaming import jobs as stream_jobs
+
+    committed = {(r.topic, r.partition): r.next_offset for r in tables.ingest_offsets(spark, odd_dir).collect()}
+    stored_ids = {p.id for p in posts}
+    want = {}
+    for m in msgs:
+        start = committed.get((m["topic"], m["partition"]))
+        if start is not None and m["offset"] < start:
+            continue
+        if m["status"] == "ok" and m["id"] not in stored_ids and m["id"] not in want:
+            want[m["id"]] = (m["title"], m["selftext"], m["topic"], m["created"], m["topic"], m["partition"], m["offset"])
+    path = f"{scratch}/posts"
+    PostTable(spark, path).write(tables.post_store(spark, odd_dir), "seed")
+    got = {r.id: (r.title, r.selftext, r.subreddit, r.created, r.topic, r.partition, r.offset)
+           for r in stream_jobs.ingest_resume(spark, odd_dir, path, work=f"{scratch}/work").collect()}
+    assert got == want
