@@ -308,3 +308,49 @@ def test_resumed_ingest(spark, odd_dir, scratch, msgs, posts):
     got = {r.id: (r.title, r.selftext, r.subreddit, r.created, r.topic, r.partition, r.offset)
            for r in stream_jobs.ingest_resume(spark, odd_dir, path, work=f"{scratch}/work").collect()}
     assert got == want
+
+
+def test_rebuild_from_nothing(spark, odd_dir, scratch, msgs):
+    from postpulse.streaming import jobs as stream_jobs
+
+    want = {}
+    for m in msgs:
+        if m["status"] == "ok" and m["id"] not in want:
+            want[m["id"]] = (m["title"], m["selftext"], m["topic"], m["created"])
+    got = {r.id: (r.title, r.selftext, r.subreddit, r.created)
+           for r in stream_jobs.post_table_rebuild(spark, odd_dir, work=scratch).collect()}
+    assert got == want
+    rejects = spark.read.parquet(f"{scratch}/state/rejects").where("reason IS NOT NULL").count()
+    assert rejects + len(want) == len(msgs)
+
+
+def test_topic_publish_round_trip(spark, odd_dir, scratch, posts):
+    import json
+
+    from postpulse.plans import jobs
+
+    complete = {p.id: p for p in posts if None not in (p.id, p.title, p.selftext, p.created)}
+    sent = jobs.topic_publish(spark, odd_dir, store=scratch).collect()
+    assert sorted(r.id for r in sent) == sorted(complete)
+    for r in sent:
+        p = complete[r.id]
+        assert r.topic == p.subreddit
+        assert json.loads(bytes(r.value).decode("utf-8")) == {
+            "id": p.id, "selftext": p.selftext, "title": p.title, "created": p.created}
+
+
+def test_payload_decode(spark, odd_dir, msgs):
+    want = {}
+    for m in msgs:
+        raw = m["value"]
+        if raw is None:
+            want[(m["topic"], m["partition"], m["offset"])] = (None, None)
+            continue
+        try:
+            bytes(raw).decode("utf-8")
+            ok = True
+        except UnicodeDecodeError:
+            ok = False
+        want[(m["topic"], m["partition"], m["offset"])] = (bytes(raw).decode("utf-8", "replace"), ok)
+    got = {(r.topic, r.partition, r.offset): (r.text, r.valid) for r in messages.payload_decode(spark, odd_dir).collect()}
+    assert got == want
