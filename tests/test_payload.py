@@ -96,3 +96,19 @@ def test_encode_round_trips(spark, odd_dir):
         p = posts[r.id]
         assert set(obj) == {"id", "selftext", "title", "created"}
         assert (obj["id"], obj["selftext"], obj["title"], obj["created"]) == (p.id, p.selftext, p.title, p.created)
+
+
+def test_repeated_and_nested_numbers(spark):
+    # Made-up payloads: a repeated numeric key, and a nested key of the same name.
+    values = [
+        b'{"id":"x","selftext":"a","title":"t","created":1,"created":2.50}',
+        b'{"id":"x","selftext":"a","title":"t","created":1.50,"meta":{"created":2}}',
+        b'{"meta":{"id":5},"id":-0.0,"selftext":"a","title":"t","created":"c"}',
+        b'{"id":"x","selftext":{"k":[1,true,null,"s"]},"title":false,"created":"c"}',
+    ]
+    rows = [(None, v, "t", 0, i, None, 0) for i, v in enumerate(values)]
+    got = {r.offset: (r.id, r.selftext, r.title, r.created) for r in with_post_fields(spark.createDataFrame(rows, ENVELOPE)).collect()}
+    assert got[0] == ("x", "a", "t", "2.50")
+    assert got[1] == ("x", "a", "t", "1.50")
+    assert got[2] == ("-0.0", "a", "t", "c")
+    assert got[3] == ("x", '{"k":[1,true,null,"s"]}', "false", "c")

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 
 from postpulse.plans.common import load_lexicon
 from postpulse.sources import tables
-from postpulse.sources.post_table import PostTable
 from postpulse.sources.topics import read_topic_stream
 from postpulse.streaming import enrich as enrich_job
 from postpulse.streaming import ingest as ingest_job
@@ -73,4 +72,4 @@ def test_stream_label_counts_match_batch(spark, small_dir):
 def test_read_topic_stream_filters_one_topic(spark, odd_dir):
     df = read_topic_stream(spark, odd_dir, topic="probe-t1", file_glob="topic_messages.parquet")
     assert df.isStreaming
-    PostTable  # the post table module imports cleanly alongside the stream readers
+    assert df.columns == ["key", "value", "topic", "partition", "offset", "timestamp", "timestampType"]
