@@ -33,7 +33,7 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
                     "word_count_quantiles_approx"),
         (messages, "payload_decode selftext_extract post_parse post_tag_topic ingest_outcome_counts "
                    "hourly_message_volume duplicate_ids edited_posts crosspost_ids late_messages partition_offsets "
-                   "topic_partition_skew ingest_backlog key_id_mismatch topic_case_collisions distinct_ids_approx "
+                   "topic_partition_skew reject_samples_by_reason ingest_backlog key_id_mismatch topic_case_collisions distinct_ids_approx "
                    "edit_label_changes"),
         (listings, "listing_scan post_project post_chunk listing_latest_posts listing_new_posts listing_churn "
                    "snapshot_label_mix"),

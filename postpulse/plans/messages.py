@@ -357,3 +357,29 @@ def topic_partition_skew(spark: SparkSession, tables_dir: str) -> DataFrame:
         (-F.col("top.neg")).cast("int").alias("largest_partition"),
         (F.col("top.n") / F.col("n_messages")).alias("largest_share"),
     )
+
+
+def reject_samples_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic and reject reason: how many messages the ingest rejects, and
+    the first and last of them in arrival order, payload included, to debug
+    the producer that sent them.
+
+    The first and last messages come from ``min_by``/``max_by`` over the
+    arrival key, partial aggregates, so a reason covering most of a topic is
+    reduced on the map side.
+    """
+    out = ingest_outcomes(spark, tables_dir).where(F.col("outcome") != "stored")
+    key = arrival_key()
+    sample = F.struct("partition", "offset", "timestamp", "value")
+    agg = out.groupBy("topic", F.col("outcome").alias("reason")).agg(
+        F.count(F.lit(1)).alias("n_rejects"),
+        F.min_by(sample, key).alias("first"),
+        F.max_by(sample, key).alias("last"),
+    )
+    return agg.select(
+        "topic", "reason", "n_rejects",
+        F.col("first.partition").alias("first_partition"), F.col("first.offset").alias("first_offset"),
+        F.col("first.timestamp").alias("first_at"), F.col("first.value").alias("first_value"),
+        F.col("last.partition").alias("last_partition"), F.col("last.offset").alias("last_offset"),
+        F.col("last.timestamp").alias("last_at"), F.col("last.value").alias("last_value"),
+    )

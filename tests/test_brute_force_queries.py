@@ -354,3 +354,19 @@ def test_payload_decode(spark, odd_dir, msgs):
         want[(m["topic"], m["partition"], m["offset"])] = (bytes(raw).decode("utf-8", "replace"), ok)
     got = {(r.topic, r.partition, r.offset): (r.text, r.valid) for r in messages.payload_decode(spark, odd_dir).collect()}
     assert got == want
+
+
+def test_reject_samples(spark, odd_dir, msgs, posts):
+    stored_ids = {p.id for p in posts}
+    seen, groups = set(), defaultdict(list)
+    for m in msgs:
+        if m["status"] != "ok":
+            groups[(m["topic"], m["status"])].append(m)
+        elif m["id"] in stored_ids or m["id"] in seen:
+            groups[(m["topic"], "duplicate_id")].append(m)
+        else:
+            seen.add(m["id"])
+    got = {(r.topic, r.reason): (r.n_rejects, r.first_offset, r.first_value, r.last_offset, r.last_value)
+           for r in messages.reject_samples_by_reason(spark, odd_dir).collect()}
+    want = {k: (len(v), v[0]["offset"], v[0]["value"], v[-1]["offset"], v[-1]["value"]) for k, v in groups.items()}
+    assert got == want
