@@ -64,9 +64,10 @@ def console_sink(spark: SparkSession, tables_dir: str, topic: str | None = None,
     Returns the query's progress: one row per micro-batch with its input rows.
     """
     work = _work(spark, "console_sink", work)
-    enriched = enrich_job.enrich(message_stream(spark, tables_dir, topic), embedded_lexicon(spark, tables_dir))
-    q = enrich_job.start(enriched, f"{work}/checkpoint", sink="console", available_now=True,
-                         options={"numRows": "20", "truncate": "true"})
+    q = enrich_job.start_batched(
+        message_stream(spark, tables_dir, topic), embedded_lexicon(spark, tables_dir), f"{work}/checkpoint",
+        sink="console", available_now=True,
+    )
     q.awaitTermination()
     progress = [(int(p["batchId"]), int(p["numInputRows"])) for p in q.recentProgress]
     return spark.createDataFrame(progress, "batch_id long, num_input_rows long")
