@@ -73,3 +73,17 @@ def test_read_topic_stream_filters_one_topic(spark, odd_dir):
     df = read_topic_stream(spark, odd_dir, topic="probe-t1", file_glob="topic_messages.parquet")
     assert df.isStreaming
     assert df.columns == ["key", "value", "topic", "partition", "offset", "timestamp", "timestampType"]
+
+
+def test_live_labels_equal_for_any_split(spark, small_dir, scratch):
+    folder = f"{scratch}/topics"
+    _split_topic_folder(spark, small_dir, folder, 3)
+    stream = spark.readStream.schema(tables.ENVELOPE).option("maxFilesPerTrigger", "1").parquet(f"{folder}/file*")
+    lexicon = load_lexicon(spark, small_dir)
+    q = enrich_job.start_batched(stream, lexicon, f"{scratch}/checkpoint", sink="parquet", path=f"{scratch}/out",
+                                 available_now=True)
+    q.awaitTermination()
+    assert len(q.recentProgress) >= 3
+    streamed = spark.read.parquet(f"{scratch}/out").select(*enrich_job.ENRICHED_COLUMNS).collect()
+    batch = enrich_job.enrich(tables.topic_messages(spark, small_dir), lexicon).collect()
+    assert sorted(streamed) == sorted(batch)
