@@ -106,6 +106,8 @@ def connected_components(edges: DataFrame, work: str) -> DataFrame:
     path = f"{work}/edges"
     both.write.parquet(path)
     both = spark.read.parquet(path)
+    if not both.limit(1).collect():
+        return both.select(F.col("src").alias("node"), F.col("dst").alias("comp"))
     labels = both.groupBy("src").agg(F.least(F.col("src"), F.min("dst")).alias("comp")).withColumnRenamed("src", "node")
     k = 0
     labels.write.parquet(f"{work}/round={k}")
