@@ -370,3 +370,31 @@ def test_reject_samples(spark, odd_dir, msgs, posts):
            for r in messages.reject_samples_by_reason(spark, odd_dir).collect()}
     want = {k: (len(v), v[0]["offset"], v[0]["value"], v[-1]["offset"], v[-1]["value"]) for k, v in groups.items()}
     assert got == want
+
+
+def test_stream_label_messages(spark, odd_dir, scratch, msgs, words):
+    from postpulse.streaming import jobs as stream_jobs
+
+    lex, roles = words
+    want = {}
+    for m in msgs:
+        obj = B.strict_object(B.decode(m["value"]))
+        pid = B.member_text(obj["id"]) if obj is not None and obj.get("id") is not None else None
+        body = B.lenient_selftext(m["value"])
+        want[(m["topic"], m["partition"], m["offset"])] = (
+            m["ts"], pid, body, B.label(B.compound(body, lex, roles)), B.word_count(body))
+    got = {(r.topic, r.partition, r.offset): (r.timestamp, r.id, r.selftext, r._sentiment, r._wc)
+           for r in stream_jobs.stream_label_messages(spark, odd_dir, work=scratch).collect()}
+    assert got == want
+
+
+def test_stream_enrich_multiset(spark, odd_dir, scratch, words):
+    from postpulse.streaming import jobs as stream_jobs
+
+    lex, roles = words
+    want = Counter()
+    for r in tables.topic_messages(spark, odd_dir).collect():
+        body = B.lenient_selftext(r.value)
+        want[(body, B.label(B.compound(body, lex, roles)), B.word_count(body))] += 1
+    got = Counter(tuple(r) for r in stream_jobs.stream_enrich(spark, odd_dir, work=scratch).collect())
+    assert got == want
