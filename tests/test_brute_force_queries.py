@@ -398,3 +398,23 @@ def test_stream_enrich_multiset(spark, odd_dir, scratch, words):
         want[(body, B.label(B.compound(body, lex, roles)), B.word_count(body))] += 1
     got = Counter(tuple(r) for r in stream_jobs.stream_enrich(spark, odd_dir, work=scratch).collect())
     assert got == want
+
+
+def test_listing_backfill_and_created_text(spark, odd_dir, scratch, posts):
+    from postpulse.plans import jobs
+    from postpulse.sources.post_table import PostTable
+
+    rows = [r for r in tables.listing_snapshots(spark, odd_dir).collect()
+            if None not in (r.id, r.title, r.selftext, r.created_utc)]
+    projected = {(r.snapshot_id, r.listing_pos): r.created for r in listings.post_project(spark, odd_dir).collect()}
+    for r in rows:
+        assert projected[(r.snapshot_id, r.listing_pos)] == repr(r.created_utc)
+    rows.sort(key=lambda r: (r.fetched_at, r.snapshot_id, r.listing_pos))
+    want = {p.id: (p.title, p.selftext, p.subreddit, p.created) for p in posts}
+    for r in rows:
+        if r.id not in want:
+            want[r.id] = (r.title, r.selftext, r.subreddit, repr(r.created_utc))
+    path = f"{scratch}/posts"
+    PostTable(spark, path).write(tables.post_store(spark, odd_dir), "seed")
+    got = {r.id: (r.title, r.selftext, r.subreddit, r.created) for r in jobs.listing_backfill(spark, odd_dir, path).collect()}
+    assert got == want
