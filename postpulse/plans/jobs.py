@@ -88,40 +88,43 @@ def post_rejects(spark: SparkSession, tables_dir: str, rejects_path: str | None
 def batch_sentiment_all(spark: SparkSession, tables_dir: str, n: int = 100, work: str | None = None) -> DataFrame:
     """Label every stored post by walking pages of ``n`` ids until a page is empty.
 
-    The walk keeps its cursor (page number, last id served) in ``<work>/cursor``
-    and its pages in ``<work>/pages``; started again on the same ``work`` it
-    resumes after the last page served. Pages are read from an id-sorted copy
-    of the table, so a page's ``id > cursor`` filter skips the files and row
-    groups before it instead of scanning the whole table.
+    Each page is written to ``<work>/pages/page_no=<k>``; a completed page
+    (its ``_SUCCESS`` marker is written last) records the last id served, so
+    a walk started again on the same ``work`` resumes after the last
+    completed page. Pages are read from an id-sorted copy of the table, so a
+    page's ``id > cursor`` filter skips the files and row groups before it
+    instead of scanning the whole table.
     """
     if n <= 0:
         raise ValueError("page size must be positive")
     work = work or fresh_folder(spark, "batch_sentiment_all")
-    by_id_path, cursor_path, pages_path = f"{work}/by_id", f"{work}/cursor", f"{work}/pages"
-    if not path_exists(spark, by_id_path):
+    by_id_path, pages_path = f"{work}/by_id", f"{work}/pages"
+    if not path_exists(spark, f"{by_id_path}/_SUCCESS"):
         posts = tables.post_store(spark, tables_dir).select("id", "selftext")
-        posts.repartitionByRange("id").sortWithinPartitions("id").write.parquet(by_id_path)
+        posts.repartitionByRange("id").sortWithinPartitions("id").write.mode("overwrite").parquet(by_id_path)
     by_id = spark.read.parquet(by_id_path)
     lexicon = load_lexicon(spark, tables_dir)
+    done = sorted(
+        int(c.split("=", 1)[1]) for c in list_children(spark, pages_path)
+        if c.startswith("page_no=") and path_exists(spark, f"{pages_path}/{c}/_SUCCESS")
+    )
     page_no, after = 0, None
-    if path_exists(spark, cursor_path):
-        last = spark.read.parquet(cursor_path).orderBy(F.col("page_no").desc()).first()
-        if last is not None:
-            page_no, after = last["page_no"] + 1, last["last_id"]
-    while True:
+    if done:
+        last = spark.read.schema("id string, _sentiment string").parquet(f"{pages_path}/page_no={done[-1]}")
+        after = last.agg(F.max("id")).first()[0]
+        page_no = done[-1] + 1
+    # A completed empty page means the walk already finished.
+    finished = bool(done) and after is None
+    while not finished:
         page = id_page(by_id, after, n)
         labelled = with_compound(page, "selftext", lexicon, key=["id"]).select(
             "id", label(F.col("compound")).alias("_sentiment")
         )
         target = f"{pages_path}/page_no={page_no}"
         labelled.write.mode("overwrite").parquet(target)
-        last_id = spark.read.parquet(target).agg(F.max("id")).first()[0]
-        if last_id is None:
-            break
-        spark.createDataFrame([(page_no, last_id)], "page_no long, last_id string").write.mode("append").parquet(
-            cursor_path
-        )
-        page_no, after = page_no + 1, last_id
+        after = spark.read.schema("id string, _sentiment string").parquet(target).agg(F.max("id")).first()[0]
+        finished = after is None
+        page_no += 1
     return spark.read.schema("id string, _sentiment string").parquet(pages_path).select("id", "_sentiment")
 
 
