@@ -85,9 +85,15 @@ def post_rejects(spark: SparkSession, tables_dir: str, rejects_path: str | None
     return rejects.read()
 
 
-def batch_sentiment_all(spark: SparkSession, tables_dir: str, n: int = 100, work: str | None = None) -> DataFrame:
+def batch_sentiment_all(
+    spark: SparkSession, tables_dir: str, n: int = 100, work: str | None = None, max_pages: int | None = None
+) -> DataFrame:
     """Label every stored post by walking pages of ``n`` ids until a page is empty.
 
+    ``max_pages`` stops this call after that many pages (a walk run in slices,
+    say a bounded number of pages per scheduled run); the next call on the
+    same ``work`` continues. The result holds every page served so far.
+
     Each page is written to ``<work>/pages/page_no=<k>``; a completed page
     (its ``_SUCCESS`` marker is written last) records the last id served, so
     a walk started again on the same ``work`` resumes after the last
@@ -115,7 +121,8 @@ def batch_sentiment_all(spark: SparkSession, tables_dir: str, n: int = 100, work
         page_no = done[-1] + 1
     # A completed empty page means the walk already finished.
     finished = bool(done) and after is None
-    while not finished:
+    served = 0
+    while not finished and (max_pages is None or served < max_pages):
         page = id_page(by_id, after, n)
         labelled = with_compound(page, "selftext", lexicon, key=["id"]).select(
             "id", label(F.col("compound")).alias("_sentiment")
@@ -125,6 +132,7 @@ def batch_sentiment_all(spark: SparkSession, tables_dir: str, n: int = 100, work
         after = spark.read.schema("id string, _sentiment string").parquet(target).agg(F.max("id")).first()[0]
         finished = after is None
         page_no += 1
+        served += 1
     return spark.read.schema("id string, _sentiment string").parquet(pages_path).select("id", "_sentiment")
 
 

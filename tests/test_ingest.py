@@ -94,6 +94,15 @@ def test_batch_sentiment_all_equals_one_page(spark, small_dir, scratch):
     assert sorted(jobs.batch_sentiment_all(spark, small_dir, n=30, work=scratch).collect()) == whole
 
 
+def test_batch_sentiment_all_resumes_a_stopped_walk(spark, small_dir, scratch):
+    from postpulse.plans import jobs, store
+
+    whole = sorted(store.batch_sentiment(spark, small_dir, None, -1).collect())
+    part = jobs.batch_sentiment_all(spark, small_dir, n=20, work=scratch, max_pages=2).collect()
+    assert len(part) == 40 and sorted(part) == whole[:40]
+    assert sorted(jobs.batch_sentiment_all(spark, small_dir, n=20, work=scratch).collect()) == whole
+
+
 def test_outcomes_add_up(spark, odd_dir):
     from postpulse.plans import messages
 
