@@ -16,3 +16,12 @@ def test_run_writes_a_result(spark, small_dir, tmp_path):
     out = str(tmp_path / "counts")
     assert cli.main(["run", "word_count_stats_by_subreddit", small_dir, "--out", out]) == 0
     assert spark.read.parquet(out).count() > 0
+
+
+def test_unknown_query_and_missing_table_are_refused(small_dir):
+    import pytest
+
+    with pytest.raises(SystemExit):
+        cli.main(["run", "no_such_query", small_dir])
+    with pytest.raises(SystemExit):
+        cli.main(["run", "stream_ingest", small_dir])
