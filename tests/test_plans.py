@@ -26,3 +26,14 @@ def test_id_cursor_reaches_the_scan(spark, small_dir):
 def test_page_is_a_top_n_not_a_sort(spark, small_dir):
     plan = _plan(store.post_page(spark, small_dir, after="1000", count=5))
     assert "TakeOrderedAndProject" in plan
+
+
+def test_spread_only_touches_thin_inputs(spark, odd_dir):
+    from postpulse.operators.partitioning import spread
+
+    thin = spark.range(100).coalesce(1)
+    assert spread(thin, 4).rdd.getNumPartitions() == 4
+    wide = spark.range(100).repartition(6)
+    assert spread(wide, 4) is wide
+    stream = spark.readStream.schema(tables.ENVELOPE).option("pathGlobFilter", "topic_messages.parquet").parquet(odd_dir)
+    assert spread(stream, 4) is stream
