@@ -9,8 +9,8 @@
 3. Members that differ from the hub by more than the threshold may still be
    linked to each other or to a closer member. A link needs a certain number of
    shared differences from the hub (``_least_shared``), so such pairs are found
-   by joining the first few differences of each, in a fixed order (prefix
-   filtering), instead of by comparing all members.
+   by joining the rarest differences of each (prefix filtering) instead of by
+   comparing all members.
 4. Signatures rule out most pairs, full shingle sets decide the rest.
 
 No pair that shares a bucket is lost, and no step lists all pairs of a bucket.
@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postpulse.llm.components import smallest_reachable
@@ -102,29 +102,56 @@ class NearDuplicates:
         two = full.select(F.col("doc_id").alias(b), F.col("shingles").alias("b_set"), F.col("signature").alias("b_signature"))
         return pairs.join(one, a).join(two, b)
 
-    def _least_shared(self, excess: Column) -> Column:
+    def _least_shared(self, cost: Column) -> Column:
         """How many differences from the hub two linked texts must share at least.
 
         Let x lack r of the hub's m shingles and have a others, and let S be the
-        differences that x and y share. With t = percent / 100, J(x, y) >= t means
-        (1 + t) S >= (r_x + t a_x) + (r_y + t a_y) - (1 - t) m. If y isn't linked to
-        the hub, its own share of the right side, less (1 - t) m, is above zero.
+        differences that x and y share. With p = percent, they are linked if
+        (100 + p) S >= cost(x) + cost(y) - (100 - p) m, where cost = 100 r + p a.
+        If y isn't linked to the hub, cost(y) > (100 - p) m; and cost(x) > 0, as
+        no two sets are equal. So S exceeds each text's own part of the right side.
         """
-        return F.floor(100 * excess / (100 + self.percent)) + 1
+        return F.floor(cost / (100 + self.percent)) + 1
 
     def _links_beside_hubs(self, against_hub: DataFrame, full: DataFrame) -> DataFrame:
         t = self.percent / 100
-        cost = F.size("gone") + t * F.size("new")
+        cost = 100 * F.size("gone") + self.percent * F.size("new")
         far = ~F.col("linked")
-        ordered = F.concat(F.array_sort("new"), F.array_sort("gone"))
-        least = self._least_shared(F.when(far, cost - (1 - t) * F.col("hub_size")).otherwise(cost) - 1e-6)
-        # a text far from the hub meets near ones by its excess, and other far ones by its whole cost
-        prefix = F.greatest(F.size("gone") + F.size("new") - least + 1, F.lit(0))
-        entries = against_hub.select("hub", "id", far.alias("far"), F.explode(F.slice(ordered, F.lit(1), prefix.cast("int"))).alias("difference"))
-        entries = staged(entries, "differences")
-        one = entries.where("far").select("hub", "difference", F.col("id").alias("x"))
-        two = entries.select("hub", "difference", F.col("id").alias("y"), F.col("far").alias("y_far"))
-        pairs = one.join(two, ["hub", "difference"]).where("x < y or (x > y and not y_far)").select("x", "y").distinct()
+        least = self._least_shared(F.when(far, cost - (100 - self.percent) * F.col("hub_size")).otherwise(cost))
+        entries = (
+            against_hub.withColumn("differences", F.size("gone") + F.size("new"))
+            .select(
+                "hub",
+                "hub_size",
+                "id",
+                far.alias("far"),
+                cost.alias("cost"),
+                "differences",
+                (F.col("differences") - least + 1).alias("prefix"),
+                F.explode(F.concat("new", "gone")).alias("difference"),
+            )
+            .where("prefix > 0")
+        )
+        rarest_first = Window.partitionBy("hub", "id").orderBy("holders", "difference")
+        entries = (
+            entries.withColumn("holders", F.count("*").over(Window.partitionBy("hub", "difference")))
+            .withColumn("rank", F.row_number().over(rarest_first))
+            .where("rank <= prefix and holders > 1")
+            .withColumn("after", F.col("differences") - F.col("rank") + 1)
+        )
+        entries = staged(entries.select("hub", "difference", "hub_size", "id", "far", "cost", "after"), "differences")
+        x, y = entries.where("far").alias("x"), entries.alias("y")
+        needed = (F.col("x.cost") + F.col("y.cost") - (100 - self.percent) * F.col("x.hub_size")) / (100 + self.percent)
+        pairs = x.join(
+            y,
+            (F.col("x.hub") == F.col("y.hub"))
+            & (F.col("x.difference") == F.col("y.difference"))
+            & (F.col("x.id") != F.col("y.id"))
+            & ((F.col("x.id") < F.col("y.id")) | ~F.col("y.far"))
+            # the rarest shared difference must leave room for as many as the pair needs
+            & (F.least("x.after", "y.after") >= needed),
+        ).select(F.col("x.id").alias("x"), F.col("y.id").alias("y"))
+        pairs = staged(pairs.distinct(), "pairs-beside-hubs")
         agreed = F.size(F.filter(F.zip_with("a_signature", "b_signature", lambda p, q: p == q), lambda same: same))
         size = self.minhash.bands * self.minhash.rows
         slack = 5 * (t * (1 - t) / size) ** 0.5
