@@ -173,6 +173,7 @@ def scored(docs: DataFrame, held_out: Column | None = None) -> DataFrame:
 
     def score(group: pa.Table) -> pa.Table:
         levels, weights = tree.value
+        group = group.combine_chunks()  # sorting nested columns in pieces is slow
         chunk = group.filter(pc.is_valid(group["tokens"])).to_pylist()[0]
         asked = group.filter(pc.is_valid(group["word"])).sort_by("at")
         n, p = asked["n"].to_numpy(), asked["p"].to_numpy()
