@@ -58,25 +58,32 @@ def is_valid_utf8(value: Column) -> Column:
 def parse_object(text: Column, keys=POST_KEYS) -> Column:
     """Parse text as one JSON object, returning ``array<struct<key variant...>>``.
 
-    The text is wrapped in ``[...]`` before parsing so that a second value after
-    the object shows up as a second array element instead of being ignored.
-    The result is NULL when the text is not valid strict JSON.
+    The text is wrapped in an array, followed by an object that holds the text's
+    hash. Anything after the payload's own object then moves or hides that last
+    element (``is_single_object``) instead of being ignored. The result is NULL
+    when the text is not valid strict JSON.
     """
     fields = ", ".join(f"`{k}`: variant" for k in keys)
-    wrapped = F.concat(F.lit("["), text, F.lit("]"))
+    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{keys[0]}":"'), _seal(text), F.lit('"}]'))
     return F.from_json(wrapped, f"array<struct<{fields}>>", STRICT_JSON_OPTIONS)
 
 
-def is_single_object(text: Column, parsed: Column) -> Column:
-    """True when ``text`` is exactly one JSON object, given ``parse_object(text)``.
+def _seal(text: Column) -> Column:
+    return F.xxhash64(text).cast("string")
 
-    Besides a successful parse with one element, the first and last non-white
-    characters must be the object's braces; that rules out bare values, arrays
-    and text after the closing brace.
+
+def is_single_object(text: Column, parsed: Column, keys=POST_KEYS) -> Column:
+    """True when ``text`` is exactly one JSON object, given ``parse_object(text, keys)``.
+
+    The parse must end with the seal as its second element, and the first and
+    last non-white characters must be the object's braces; that rules out bare
+    values, arrays and text after the closing brace.
     """
+    seal = F.try_element_at(parsed, F.lit(2))[keys[0]]
     return (
         parsed.isNotNull()
-        & (F.size(parsed) == 1)
+        & (F.size(parsed) == 2)
+        & F.coalesce(F.try_variant_get(seal, "$", "string") == _seal(text), F.lit(False))
         & text.rlike("^" + _JSON_WS + r"\{")
         & text.rlike(r"\}" + _JSON_WS + "$")
     )
@@ -99,7 +106,15 @@ def _number_as_written(text: Column, value: Column, key: str) -> Column:
         F.regexp_extract_all(text, F.lit(pattern), 1),
         lambda c: c.try_cast("double") == target,
     )
-    return F.coalesce(F.element_at(spelled, -1), value.cast("string"))
+    return F.coalesce(F.try_element_at(spelled, F.lit(-1)), value.cast("string"))
+
+
+def raw_member(text: Column, key: str) -> Column:
+    """A member as JSON text with nested keys in their order and repeats kept; NULL if missing or null.
+
+    VARIANT sorts nested keys and refuses an object that repeats one.
+    """
+    return F.from_json(text, f"`{key}` string", STRICT_JSON_OPTIONS)[key]
 
 
 def value_text(text: Column, value: Column, key: str) -> Column:
@@ -112,8 +127,10 @@ def value_text(text: Column, value: Column, key: str) -> Column:
     kind = F.schema_of_variant(value)
     is_number = kind.isin("BIGINT", "DOUBLE", "FLOAT", "INT", "SMALLINT", "TINYINT") | kind.startswith("DECIMAL")
     return (
-        F.when(value.isNull() | F.is_variant_null(value), F.lit(None).cast("string"))
+        F.when(value.isNull(), raw_member(text, key))
+        .when(F.is_variant_null(value), F.lit(None).cast("string"))
         .when(is_number, _number_as_written(text, value, key))
+        .when(kind.startswith("OBJECT") | kind.startswith("ARRAY"), raw_member(text, key))
         .otherwise(value.cast("string"))
     )
 

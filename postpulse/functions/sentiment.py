@@ -133,8 +133,10 @@ class Lexicon:
 
 
 def _is_upper(t: Column, lw: Column) -> Column:
-    # Python's str.isupper(): at least one cased character, none lower case.
-    return (t == F.upper(t)) & (t != lw)
+    # Python's str.isupper(): at least one upper-case character, none lower or title case.
+    # Beyond ASCII some capitals have no lower-case partner, so their property decides.
+    by_property = t.rlike(r"\p{IsUppercase}") & ~t.rlike(r"[\p{IsLowercase}\p{Lt}]")
+    return F.when(F.octet_length(t) == F.char_length(t), (t == F.upper(t)) & (t != lw)).otherwise(by_property)
 
 
 def _count_char(text: Column, ch: str) -> Column:

@@ -61,7 +61,7 @@ def _with_object(df: DataFrame, keys) -> DataFrame:
         _VALID, payload.is_valid_utf8(F.col("value"))
     )
     staged = staged.withColumn(_OBJ, payload.parse_object(F.col(_TEXT), keys))
-    return staged.withColumn(_ONE, payload.is_single_object(F.col(_TEXT), F.col(_OBJ)))
+    return staged.withColumn(_ONE, payload.is_single_object(F.col(_TEXT), F.col(_OBJ), keys))
 
 
 def _member(key: str):
@@ -81,7 +81,7 @@ def with_post_fields(df: DataFrame) -> DataFrame:
     texts = {k: f"__pp_{k}" for k in payload.POST_KEYS}
     for k, c in texts.items():
         staged = staged.withColumn(c, F.when(F.col(_ONE), payload.value_text(F.col(_TEXT), _member(k), k)))
-    present = {k: _member(k).isNotNull() for k in payload.POST_KEYS}
+    present = {k: _member(k).isNotNull() | F.col(texts[k]).isNotNull() for k in payload.POST_KEYS}
     status = (
         F.when(F.col(_VALID) == F.lit(False), INVALID_UTF8)
         .when(~F.coalesce(F.col(_ONE), F.lit(False)), MALFORMED_JSON)

@@ -8,6 +8,7 @@ sees exactly the stored result.
 from __future__ import annotations
 
 import math
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,7 +70,7 @@ def listing_publish(
     value of every message sent.
     """
     store = store or fresh_folder(spark, "listing_publish")
-    outbox_path = f"{store}/_outbox"
+    outbox_path = f"{store}/_outbox/{uuid.uuid4().hex}"
     listing_messages(tables.listing_snapshots(spark, tables_dir), n, size, forums).write.parquet(outbox_path)
     outbox = spark.read.parquet(outbox_path)
     for chunk in range(max(0, math.ceil(n / size))):
@@ -81,7 +82,7 @@ def listing_publish(
 def post_rejects(spark: SparkSession, tables_dir: str, rejects_path: str | None = None) -> DataFrame:
     """Write every message the ingest would not store, with its reason, to a rejects table."""
     rejects = RejectTable.create(spark, rejects_path or fresh_folder(spark, "post_rejects"))
-    rejects.write(ingest.reject_rows(ingest_outcomes(spark, tables_dir)), "batch")
+    rejects.write(ingest.reject_rows(ingest_outcomes(spark, tables_dir)), f"batch-{uuid.uuid4().hex}")
     return rejects.read()
 
 
@@ -136,13 +137,16 @@ def batch_sentiment_all(
     return spark.read.schema("id string, _sentiment string").parquet(pages_path).select("id", "_sentiment")
 
 
-def listing_backfill(spark: SparkSession, tables_dir: str, table_path: str, tag: str = "backfill") -> DataFrame:
+def listing_backfill(spark: SparkSession, tables_dir: str, table_path: str, tag: str | None = None) -> DataFrame:
     """Store the posts of all listing snapshots into the post table, once per id.
 
     Readable rows are taken in (fetched_at, snapshot_id, listing_pos) order; a
     post is appended only when its id is neither stored nor listed by an
     earlier row. Stored rows are never updated; running again adds nothing.
+    ``tag`` names this run's part of the table; a failed run repeated under its
+    tag replaces what it had written.
     """
+    tag = tag or f"backfill-{uuid.uuid4().hex}"
     table = PostTable.create(spark, table_path)
     posts = project_posts(tables.listing_snapshots(spark, tables_dir)).select(
         "id", "title", "selftext", "subreddit", "created",

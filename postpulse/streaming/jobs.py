@@ -19,7 +19,7 @@ from postpulse.operators.messages import MESSAGE_KEY, distinct_messages, with_le
 from postpulse.plans.common import embedded_lexicon, load_lexicon
 from postpulse.plans.messages import committed_offsets
 from postpulse.sources import tables
-from postpulse.sources.storage import fresh_folder
+from postpulse.sources.storage import fresh_folder, is_folder, path_exists
 from postpulse.sources.topics import ENVELOPE_COLUMNS, read_topic_stream
 from postpulse.streaming import enrich as enrich_job
 from postpulse.streaming import ingest as ingest_job
@@ -28,7 +28,10 @@ MESSAGES_FILE = "topic_messages.parquet"
 
 
 def message_stream(spark: SparkSession, tables_dir: str, topic: str | None = None) -> DataFrame:
-    """topic_messages of a tables folder as an unbounded stream of envelopes."""
+    """topic_messages of a tables folder, a file or a folder of files, as an unbounded stream of envelopes."""
+    folder = f"{tables_dir}/{MESSAGES_FILE}"
+    if is_folder(spark, folder):
+        return read_topic_stream(spark, folder, topic=topic)
     return read_topic_stream(spark, tables_dir, topic=topic, file_glob=MESSAGES_FILE)
 
 
@@ -166,7 +169,8 @@ def stored_post_labels(spark: SparkSession, tables_dir: str, table_path: str, wo
     work = _work(spark, "stored_post_labels", work)
     lexicon = load_lexicon(spark, tables_dir)
     labels = ingest_job.LabelTable.create(spark, f"{work}/labels")
-    labels.write(ingest_job.label_rows(ingest_job.PostTable.create(spark, table_path).read(), lexicon), "base")
+    if not path_exists(spark, f"{labels.path}/batch=base/_SUCCESS"):
+        labels.write(ingest_job.label_rows(ingest_job.PostTable.create(spark, table_path).read(), lexicon), "base")
     sink = ingest_job.IngestSink.at(spark, table_path, f"{work}/state", labels=labels, lexicon=lexicon)
     run_ingest(message_stream(spark, tables_dir), sink, f"{work}/checkpoint")
     return labels.read()
@@ -177,15 +181,18 @@ def ingest_resume(spark: SparkSession, tables_dir: str, table_path: str, work: s
 
     Committed positions are broadcast (one row per partition, checked) into a
     stream-static join; partitions never consumed start at their first offset.
-    Positions are committed again after each stored batch.
+    Positions are committed again after each stored batch, beside the post
+    table, and the next resume starts from them.
     """
     work = _work(spark, "ingest_resume", work)
-    committed = broadcast_if_small(committed_offsets(spark, tables_dir))
+    offsets = ingest_job.OffsetTable.create(spark, f"{table_path.rstrip('/')}_offsets")
+    own = offsets.read().select("topic", "partition", "next_offset")
+    committed = committed_offsets(spark, tables_dir).select("topic", "partition", "next_offset").union(own)
+    committed = broadcast_if_small(committed.groupBy("topic", "partition").agg(F.max("next_offset").alias("next_offset")))
     msgs = message_stream(spark, tables_dir).join(committed, ["topic", "partition"], "left")
     resumed = msgs.where(F.col("next_offset").isNull() | (F.col("offset") >= F.col("next_offset"))).select(
         *ENVELOPE_COLUMNS
     )
-    offsets = ingest_job.OffsetTable.create(spark, f"{work}/offsets")
     sink = ingest_job.IngestSink.at(spark, table_path, f"{work}/state", offsets=offsets)
     run_ingest(resumed, sink, f"{work}/checkpoint")
     log = sink.log.read().where(F.col("outcome") == "stored")
