@@ -13,7 +13,7 @@ def staged(df: DataFrame, purpose: str) -> DataFrame:
     Later jobs then neither repeat the work nor depend on the executors that did it.
     """
     path = fresh_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -107,17 +107,28 @@ def _followers(chunks: DataFrame, contexts: Contexts) -> DataFrame:
     return counts.groupBy("state", "word").agg(F.sum("n").alias("n"))
 
 
+def _totals(followers: DataFrame) -> DataFrame:
+    """Per state: ``size`` of its smoothed distribution and the share ``left`` to the next shorter state.
+
+    The shorter state weighs as much as the context has different next words,
+    and also gets what next words seen only once would have.
+    """
+    kinds, once = F.count("*"), F.count_if(F.col("n") == 1)
+    size = F.sum("n") + kinds
+    return followers.groupBy("state").agg(size.alias("size"), ((kinds + once) / size).alias("left"), once.alias("once"))
+
+
 def _better(followers: DataFrame) -> DataFrame:
-    """Keep the states that predict better than ``shorter_p``; add ``p``, the smoothed probability.
+    """(state, word, p) of the states that predict better than ``shorter_p``.
 
-    The shorter state weighs as much as the context has different next words.
+    ``followers`` holds next words seen twice or more, with their state's totals.
     """
-    of_state = followers.groupBy("state").agg(F.sum("n").alias("all"), F.count("*").alias("kinds"))
-    p = (F.col("n") + F.col("kinds") * F.col("shorter_p")) / (F.col("all") + F.col("kinds"))
-    left_out = (F.col("n") - 1 + F.col("kinds") * F.col("shorter_p")) / (F.col("all") - 1 + F.col("kinds"))
-    table = followers.join(of_state, "state").withColumn("p", p)
-    gain = table.groupBy("state").agg(F.sum(F.col("n") * F.log(left_out / F.col("shorter_p"))).alias("gain"))
-    return table.join(gain.where(F.col("gain") >= LEAST_GAIN).select("state"), "state", "left_semi")
+    rest = F.col("left") * F.col("shorter_p")
+    left_out = (F.col("n") - 1) / (F.col("size") - 1) + rest
+    seldom = F.first("once") * F.log(F.first("left"))
+    gain = followers.groupBy("state").agg((F.sum(F.col("n") * F.log(left_out / F.col("shorter_p"))) + seldom).alias("gain"))
+    kept = followers.join(gain.where(F.col("gain") >= LEAST_GAIN), "state", "left_semi")
+    return kept.select("state", "word", (F.col("n") / F.col("size") + rest).alias("p"))
 
 
 def _grow(chunks: DataFrame, vocabulary: DataFrame, tokens: int) -> tuple[list[Contexts], dict[int, tuple[int, float]], DataFrame]:
@@ -125,26 +136,36 @@ def _grow(chunks: DataFrame, vocabulary: DataFrame, tokens: int) -> tuple[list[C
     least = LEAST_SHARE * tokens
     frequent = vocabulary.where(F.col("n") >= F.lit(max(least, 2.0))).select("word").collect()
     singles: Contexts = {(bytes(r["word"]),): i for i, r in enumerate(sorted(frequent, key=lambda r: bytes(r["word"])))}
-    after_one = staged(_followers(chunks, singles), "followers")
     known = vocabulary.select("word", F.col("p").alias("shorter_p"))
-    one = staged(_better(after_one.join(known, "word")), "states-of-one-word")
+    counted = staged(_followers(chunks, singles), "followers")
+    of_one = staged(_totals(counted), "state-totals")
+    after_one = counted.where("n > 1")
+    one = staged(_better(after_one.join(of_one, "state").join(known, "word")), "states-of-one-word")
 
+    weights: dict[int, tuple[int, float]] = {}
+
+    def weigh(table: DataFrame, totals: DataFrame, shorter: dict[int, int]) -> None:
+        for r in totals.join(table.select("state").distinct(), "state").collect():
+            weights[r["state"]] = (shorter.get(r["state"], -1), r["left"])
+
+    weigh(one, of_one, {})
     names = {i: c for c, i in singles.items()}
     pairs = after_one.where((F.col("n") >= F.lit(max(least, 2.0))) & (F.col("word") != F.lit(END))).collect()
     doubles: Contexts = {}
     for r in sorted(pairs, key=lambda r: (r["state"], bytes(r["word"]))):
         doubles[names[r["state"]] + (bytes(r["word"]),)] = len(singles) + len(doubles)
     last = {i: singles[c[1:]] for c, i in doubles.items()}
-    after_two = _followers(chunks, doubles)
-    shorter = chunks.sparkSession.createDataFrame(list(last.items()), "state long, shorter long")
+    counted = staged(_followers(chunks, doubles), "followers")
+    of_two = staged(_totals(counted), "state-totals")
+    shorter = chunks.sparkSession.createDataFrame(
+        [(i, s, weights.get(s, (-1, 1.0))[1]) for i, s in last.items()], "state long, shorter long, shorter_left double"
+    )
     from_one = one.select(F.col("state").alias("shorter"), "word", F.col("p").alias("one_p"))
-    base = after_two.join(F.broadcast(shorter), "state").join(from_one, ["shorter", "word"], "left").join(known, "word")
-    two = staged(_better(base.withColumn("shorter_p", F.coalesce("one_p", "shorter_p")).drop("one_p", "shorter")), "states-of-two-words")
+    base = counted.where("n > 1").join(of_two, "state").join(F.broadcast(shorter), "state")
+    base = base.join(from_one, ["shorter", "word"], "left").join(known, "word")
+    two = staged(_better(base.withColumn("shorter_p", F.coalesce("one_p", F.col("shorter_left") * F.col("shorter_p")))), "states-of-two-words")
 
-    weights: dict[int, tuple[int, float]] = {}
-    for table in (one, two):
-        for r in table.groupBy("state").agg(F.first("all").alias("all"), F.first("kinds").alias("kinds")).collect():
-            weights[r["state"]] = (last.get(r["state"], -1), r["kinds"] / (r["all"] + r["kinds"]))
+    weigh(two, of_two, last)
     kept = [{c: i for c, i in level.items() if i in weights} for level in (singles, doubles)]
     return kept, weights, one.select("word", "state", "p").union(two.select("word", "state", "p"))
 
