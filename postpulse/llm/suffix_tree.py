@@ -15,6 +15,7 @@ chunks, and each chunk gets those of its own words back. No task sees all words.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -195,7 +196,8 @@ def scored(docs: DataFrame, held_out: Column | None = None) -> DataFrame:
     def score(group: pa.Table) -> pa.Table:
         levels, weights = tree.value
         group = group.combine_chunks()  # sorting nested columns in pieces is slow
-        chunk = group.filter(pc.is_valid(group["tokens"])).to_pylist()[0]
+        chunk = group.filter(pc.is_valid(group["tokens"])).select(["tokens", "texts"]).to_pylist()[0]
+        chunk |= json.loads(chunk["texts"])
         asked = group.filter(pc.is_valid(group["word"])).sort_by("at")
         n, p = asked["n"].to_numpy(), asked["p"].to_numpy()
         ids = np.frombuffer(chunk["tokens"], np.uint32)
@@ -232,7 +234,9 @@ def scored(docs: DataFrame, held_out: Column | None = None) -> DataFrame:
 
     after = followers.groupBy("word").agg(F.collect_list(F.struct("state", "p")).alias("followed"))
     asked = words.drop("n").join(vocabulary.join(after, "word", "left"), "word")
-    rows = chunks.drop("words", "counts").unionByName(asked, allowMissingColumns=True)
+    # as JSON, since array columns that are null in most rows are very slow to hand over to Python
+    texts = F.to_json(F.struct("doc_ids", "held_out", "sizes")).alias("texts")
+    rows = chunks.select("chunk", "tokens", texts).unionByName(asked, allowMissingColumns=True)
     return rows.groupBy("chunk").applyInArrow(score, _SCORES)
 
 
