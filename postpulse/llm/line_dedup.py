@@ -53,7 +53,10 @@ def _repeated_lines(docs: DataFrame, min_words: int) -> DataFrame:
         lines.groupBy("digest")
         .agg(F.min(F.struct("doc_id", "line", "start")).alias("first"), F.count("*").alias("n"))
         .where("n > 1")
+        .drop("n")
     )
+    # a table of its own, so that the join can split the rows of a very common line
+    first = staged(first, "repeated-lines")
     again = lines.join(first, "digest").where(
         "not (doc_id <=> first.doc_id and line = first.line)"
     )
