@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.functions.sentiment import MAX_EMBEDDED_WORDS, Lexicon, LexiconTooLarge, WordTables, label, with_compound
 from postpulse.functions.text import body_or_fallback, naive_word_count
-from postpulse.operators.messages import distinct_messages, with_post_fields
+from postpulse.operators.messages import MESSAGE_KEY, distinct_messages, with_post_fields
 from postpulse.operators.partitioning import spread
 from postpulse.sources import tables
 from postpulse.sources.tables import MODIFIERS
@@ -55,3 +55,15 @@ def parsed_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ok_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct messages whose strict parse is ok."""
     return parsed_messages(spark, tables_dir).where(F.col("status") == "ok")
+
+
+def narrow_messages(spark: SparkSession, tables_dir: str, *columns: str | Column, ok: bool = True) -> DataFrame:
+    """Distinct messages with ``columns`` of their strict parse; only ok ones unless told otherwise.
+
+    Messages are parsed where they are read, and payloads are dropped before
+    the copies of a message (which parse alike) meet, so only the message key
+    and ``columns`` are shuffled.
+    """
+    parsed = with_post_fields(spread(tables.topic_messages(spark, tables_dir)))
+    rows = parsed.where(F.col("status") == "ok") if ok else parsed
+    return distinct_messages(rows.select(*MESSAGE_KEY, *columns))

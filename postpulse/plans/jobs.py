@@ -18,7 +18,9 @@ from postpulse.functions.payload import decode, encode_post
 from postpulse.functions.sentiment import label, with_compound
 from postpulse.operators import ingest
 from postpulse.operators.listings import project_posts
-from postpulse.operators.paging import id_page
+from postpulse.operators.messages import MESSAGE_KEY
+from postpulse.operators.paging import IdOrder, finished_folders
+from postpulse.operators.partitioning import spread
 from postpulse.plans.common import load_lexicon, ok_messages
 from postpulse.plans.listings import DEFAULT_CHUNK, DEFAULT_LIMIT, listing_messages
 from postpulse.plans.messages import ingest_outcomes
@@ -27,6 +29,10 @@ from postpulse.sources.post_table import PostTable, RejectTable
 from postpulse.sources.storage import fresh_folder, list_children, path_exists
 from postpulse.sources.topics import keyless, publish, read_topic_batch
 
+#: Posts that one job of a page walk labels.
+ROWS_PER_JOB = 10_000_000
+PAGE = "id string, _sentiment string"
+
 
 def topic_publish(
     spark: SparkSession, tables_dir: str, store: str | None = None, bootstrap_servers: str | None = None
@@ -87,54 +93,42 @@ def post_rejects(spark: SparkSession, tables_dir: str, rejects_path: str | None
 
 
 def batch_sentiment_all(
-    spark: SparkSession, tables_dir: str, n: int = 100, work: str | None = None, max_pages: int | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    n: int = 100,
+    work: str | None = None,
+    max_pages: int | None = None,
+    pages_per_job: int | None = None,
 ) -> DataFrame:
-    """Label every stored post by walking pages of ``n`` ids until a page is empty.
-
-    ``max_pages`` stops this call after that many pages (a walk run in slices,
-    say a bounded number of pages per scheduled run); the next call on the
-    same ``work`` continues. The result holds every page served so far.
-
-    Each page is written to ``<work>/pages/page_no=<k>``; a completed page
-    (its ``_SUCCESS`` marker is written last) records the last id served, so
-    a walk started again on the same ``work`` resumes after the last
-    completed page. Pages are read from an id-sorted copy of the table, so a
-    page's ``id > cursor`` filter skips the files and row groups before it
-    instead of scanning the whole table.
+    """Label every stored post, walking the table in id order by pages of ``n`` posts.
+
+    ``pages_per_job`` pages (by default as many as hold ``ROWS_PER_JOB`` posts)
+    are labelled at once, in parallel, each job reading only its own range of
+    an id-sorted copy. A finished job's folder in ``<work>/pages`` is named for
+    the places it served and holds the last id among them, so a walk started
+    again on the same ``work`` goes on behind it. ``max_pages`` ends this call
+    after that many pages. The result holds every page served so far; rows that
+    repeat an id are labelled each.
     """
-    if n <= 0:
-        raise ValueError("page size must be positive")
+    if n <= 0 or (pages_per_job is not None and pages_per_job <= 0):
+        raise ValueError("page size and pages per job must be positive")
     work = work or fresh_folder(spark, "batch_sentiment_all")
-    by_id_path, pages_path = f"{work}/by_id", f"{work}/pages"
-    if not path_exists(spark, f"{by_id_path}/_SUCCESS"):
-        posts = tables.post_store(spark, tables_dir).select("id", "selftext")
-        posts.repartitionByRange("id").sortWithinPartitions("id").write.mode("overwrite").parquet(by_id_path)
-    by_id = spark.read.parquet(by_id_path)
+    pages = f"{work}/pages"
+    by_id = IdOrder.at(spark, f"{work}/by_id", tables.post_store(spark, tables_dir).select("id", "selftext"))
     lexicon = load_lexicon(spark, tables_dir)
-    done = sorted(
-        int(c.split("=", 1)[1]) for c in list_children(spark, pages_path)
-        if c.startswith("page_no=") and path_exists(spark, f"{pages_path}/{c}/_SUCCESS")
-    )
-    page_no, after = 0, None
-    if done:
-        last = spark.read.schema("id string, _sentiment string").parquet(f"{pages_path}/page_no={done[-1]}")
-        after = last.agg(F.max("id")).first()[0]
-        page_no = done[-1] + 1
-    # A completed empty page means the walk already finished.
-    finished = bool(done) and after is None
-    served = 0
-    while not finished and (max_pages is None or served < max_pages):
-        page = id_page(by_id, after, n)
-        labelled = with_compound(page, "selftext", lexicon, key=["id"]).select(
-            "id", label(F.col("compound")).alias("_sentiment")
-        )
-        target = f"{pages_path}/page_no={page_no}"
-        labelled.write.mode("overwrite").parquet(target)
-        after = spark.read.schema("id string, _sentiment string").parquet(target).agg(F.max("id")).first()[0]
-        finished = after is None
-        page_no += 1
-        served += 1
-    return spark.read.schema("id string, _sentiment string").parquet(pages_path).select("id", "_sentiment")
+    served = max((int(name.split("-")[1]) for name in finished_folders(spark, pages)), default=0)
+    stop = by_id.total if max_pages is None else min(by_id.total, served + max_pages * n)
+    step = n * (pages_per_job or max(1, ROWS_PER_JOB // n))
+    while served < stop:
+        upto = min(served + step, stop)
+        labelled = with_compound(spread(by_id.between(served, upto)), "selftext", lexicon, key=["row_key"])
+        target = f"{pages}/{served:015d}-{upto:015d}-{uuid.uuid4().hex}"
+        labelled.select("id", label(F.col("compound")).alias("_sentiment")).write.parquet(target)
+        served = upto
+    done = [f"{pages}/{name}" for name in finished_folders(spark, pages)]
+    if not done:
+        return spark.createDataFrame([], PAGE)
+    return spark.read.schema(PAGE).parquet(*done)
 
 
 def listing_backfill(spark: SparkSession, tables_dir: str, table_path: str, tag: str | None = None) -> DataFrame:
@@ -180,8 +174,10 @@ class LatestTable:
     """Each post's latest version, kept as numbered full snapshots ``v=<n>``.
 
     A merge reads the current snapshot and writes the next one; the newest
-    complete snapshot is the table. ``version`` records the last version
-    applied, (0, NULL...) for a row that came from the post table.
+    complete snapshot is the table. ``version`` records the latest version
+    applied, (0, NULL...) for a row that came from the post table. Each merge
+    also keeps the keys of the messages it applied, in ``applied/v=<n>``, so a
+    message stamped early that arrives late still counts, and counts once.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -215,17 +211,23 @@ class LatestTable:
     def merge(self, parsed_ok: DataFrame) -> DataFrame:
         """Apply ok messages: update changed ids, insert new ones, return the new table.
 
-        Messages at or before a row's recorded version were applied already and
-        are skipped, so applying the same messages again changes nothing.
+        Messages that an earlier merge applied are skipped, so applying the same
+        messages again changes nothing.
         """
-        current = self.read()
+        current, versions = self.read(), self.versions()
+        # behind every folder there is, those of merges that stopped half-way too
+        taken = list_children(self.spark, self.path) + list_children(self.spark, f"{self.path}/applied")
+        nxt = max((int(c[2:]) for c in taken if c.startswith("v=")), default=-1) + 1
         msgs = parsed_ok.select(
             "id", "title", "selftext", F.col("topic").alias("subreddit"), "created",
             F.struct(F.lit(1).alias("src"), "timestamp", "topic", "partition", "offset").alias("v"),
         )
-        fresh = msgs.join(current.select("id", F.col("version").alias("cv")), "id", "left").where(
-            F.col("cv").isNull() | (F.col("v") > F.col("cv"))
-        ).drop("cv")
+        keys = [F.col("v")[c].alias(c) for c in MESSAGE_KEY]
+        fresh = msgs.select("*", *keys)
+        if merges := [f"{self.path}/applied/v={v}" for v in versions if path_exists(self.spark, f"{self.path}/applied/v={v}")]:
+            fresh = fresh.join(self.spark.read.parquet(*merges), MESSAGE_KEY, "left_anti")
+        fresh.select(*MESSAGE_KEY).write.parquet(f"{self.path}/applied/v={nxt}")
+        fresh = fresh.drop(*MESSAGE_KEY)
         combined = current.select(
             "id", "title", "selftext", "subreddit", "created", F.col("version").alias("v"), F.col("n_versions").alias("n")
         ).unionByName(fresh.withColumn("n", F.lit(1).cast("long")))
@@ -234,7 +236,6 @@ class LatestTable:
             F.sum("n").alias("n_versions"),
             F.max("v").alias("version"),
         ).select("id", "row.title", "row.selftext", "row.subreddit", "row.created", "n_versions", "version")
-        nxt = (self.versions() or [-1])[-1] + 1
         merged.write.parquet(f"{self.path}/v={nxt}")
         return self.read()
 

@@ -26,7 +26,7 @@ from postpulse.operators.messages import (
     with_decoded_text,
     with_lenient_body,
 )
-from postpulse.plans.common import load_lexicon, ok_messages, parsed_messages
+from postpulse.plans.common import load_lexicon, narrow_messages, ok_messages, parsed_messages
 from postpulse.sources import tables
 
 # Offsets per block when a partition's messages are split for ordered scans.
@@ -75,29 +75,24 @@ def ingest_outcome_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.groupBy("topic", "outcome").agg(F.count(F.lit(1)).alias("n_messages"))
 
 
-def post_table_rebuild_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Outcomes of replaying every topic from its earliest offset into an empty table."""
-    empty = spark.createDataFrame([], "id string")
-    return ingest_outcomes(spark, tables_dir, stored=empty)
-
-
 def hourly_message_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages, payload bytes and parseable posts per topic and UTC hour."""
-    parsed = parsed_messages(spark, tables_dir)
+    n_bytes = F.octet_length("value").alias("n_bytes")
+    parsed = narrow_messages(spark, tables_dir, "timestamp", "status", n_bytes, ok=False)
     return parsed.groupBy("topic", utc_hour(F.col("timestamp")).alias("hour")).agg(
         F.count(F.lit(1)).alias("n_messages"),
-        F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).cast("long").alias("n_bytes"),
+        F.coalesce(F.sum("n_bytes"), F.lit(0)).cast("long").alias("n_bytes"),
         F.count_if(F.col("status") == OK).alias("n_ok"),
     )
 
 
 def duplicate_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Post ids carried by two or more messages, with spread and first arrival."""
-    ok = ok_messages(spark, tables_dir)
+    ok = narrow_messages(spark, tables_dir, "id", "timestamp", F.sha2("selftext", 256).alias("body"))
     agg = ok.groupBy("id").agg(
         F.count(F.lit(1)).alias("n_messages"),
         F.count_distinct("topic").alias("n_topics"),
-        (F.count_distinct("selftext") + F.max(F.col("selftext").isNull().cast("int"))).alias("n_bodies"),
+        (F.count_distinct("body") + F.max(F.col("body").isNull().cast("int"))).alias("n_bodies"),
         F.min(arrival_key()).alias("first"),
         F.min("timestamp").alias("first_at"),
         F.max("timestamp").alias("last_at"),
@@ -122,7 +117,7 @@ def edited_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def crosspost_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Post ids sent to two or more topics (topic case matters)."""
-    ok = ok_messages(spark, tables_dir)
+    ok = narrow_messages(spark, tables_dir, "id")
     agg = ok.groupBy("id").agg(
         F.sort_array(F.collect_set("topic")).alias("topics"), F.count(F.lit(1)).alias("n_messages")
     )
@@ -146,7 +141,7 @@ def late_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     prior = blocks.select(*part, "block", F.max("block_max").over(earlier).alias("prior_max"))
     within = Window.partitionBy(*part, "block").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
     running = msgs.withColumn("run_max", F.max("timestamp").over(within)).join(
-        broadcast_if_small(prior), [*part, "block"], "left"
+        prior, [*part, "block"], "left"
     )
     seen = F.greatest(F.col("run_max"), F.col("prior_max"))
     lateness = F.unix_micros(seen) - F.unix_micros(F.col("timestamp"))
@@ -207,7 +202,7 @@ def ingest_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def key_id_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keyed ok messages whose decoded key is not exactly the payload's id."""
-    ok = ok_messages(spark, tables_dir).where(F.col("key").isNotNull())
+    ok = narrow_messages(spark, tables_dir, "key", "id").where(F.col("key").isNotNull())
     keyed = ok.withColumn("key_text", decode(F.col("key")))
     return keyed.where(F.col("key_text") != F.col("id")).select(*MESSAGE_KEY, "key_text", "id")
 
@@ -223,7 +218,7 @@ def topic_case_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def distinct_ids_approx(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
     """Per topic: ok messages (exact) and an HyperLogLog++ estimate of distinct ids."""
-    ok = ok_messages(spark, tables_dir)
+    ok = narrow_messages(spark, tables_dir, "id")
     return ok.groupBy("topic").agg(
         F.count(F.lit(1)).alias("n_messages"),
         F.approx_count_distinct("id", rsd).cast("double").alias("n_ids_est"),
