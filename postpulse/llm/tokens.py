@@ -55,7 +55,8 @@ class Encoder:
         self._known: dict[str, bytes] = {}
 
     def _ids(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, self.id_type)
+        # the batch call leaves out character positions, which cost a quarter of the time
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.id_type)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         if not self._by_word:
