@@ -204,15 +204,20 @@ def with_compound(
 
     With an embedded :class:`Lexicon` everything happens inside the row, in
     one task, for batch and stream alike. With :class:`WordTables` (word lists
-    too large to embed) the tokens are joined to the lists and ``key`` - the
-    columns that identify a row - is required; that plan shuffles and suits
-    batch jobs and ``foreachBatch``.
+    too large to embed) the tokens are joined to the lists, by the columns
+    ``key`` that identify a row; without a key each distinct text is scored
+    once and joined back by its digest. That plan shuffles and suits batch
+    jobs and ``foreachBatch``.
     """
-    if isinstance(lexicon, WordTables):
-        if key is None:
-            raise ValueError("scoring with word tables needs the key columns of the rows")
+    if not isinstance(lexicon, WordTables):
+        return _with_compound_embedded(df, text, lexicon, out)
+    if key is not None:
         return _with_compound_joined(df, text, lexicon, out, key)
-    return _with_compound_embedded(df, text, lexicon, out)
+    digest = "__pp_digest"
+    marked = df.withColumn(digest, F.sha2(F.col(text), 256))
+    texts = marked.where(F.col(digest).isNotNull()).select(digest, text).dropDuplicates([digest])
+    scores = _with_compound_joined(texts, text, lexicon, out, [digest]).select(digest, out)
+    return marked.drop(out).join(scores, digest, "left").withColumn(out, F.coalesce(out, F.lit(0.0))).drop(digest)
 
 
 def _with_compound_embedded(df: DataFrame, text: str, lexicon: Lexicon, out: str) -> DataFrame:

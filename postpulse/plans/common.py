@@ -29,11 +29,6 @@ def load_lexicon(
         return WordTables.from_frames(lex, mods)
 
 
-def embedded_lexicon(spark: SparkSession, tables_dir: str) -> Lexicon:
-    """The word lists embedded in the plan, as streams need them (raises when too large)."""
-    return Lexicon.from_frames(tables.sentiment_lexicon(spark, tables_dir), tables.modifier_words(spark, tables_dir))
-
-
 def scored_posts(spark: SparkSession, tables_dir: str, lexicon: Lexicon | WordTables | None = None) -> DataFrame:
     """post_store with ``compound`` (NULL selftext scores 0) and ``_sentiment``."""
     lexicon = lexicon or load_lexicon(spark, tables_dir)

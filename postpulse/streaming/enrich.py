@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from postpulse.functions.sentiment import Lexicon, label, with_compound
+from postpulse.functions.sentiment import Lexicon, WordTables, label, with_compound
 from postpulse.functions.text import naive_word_count
 from postpulse.operators.messages import with_lenient_body
 
 ENRICHED_COLUMNS = ["selftext", "_sentiment", "_wc"]
 
 
-def enrich(messages: DataFrame, lexicon: Lexicon) -> DataFrame:
+def enrich(messages: DataFrame, lexicon: Lexicon | WordTables) -> DataFrame:
     """(selftext, _sentiment, _wc) for every message, duplicates and bad payloads included."""
     body = with_lenient_body(messages)
     scored = with_compound(body, "selftext", lexicon)
@@ -56,7 +56,7 @@ def start(
 
 def start_batched(
     messages: DataFrame,
-    lexicon: Lexicon,
+    lexicon: Lexicon | WordTables,
     checkpoint: str,
     sink: str = "console",
     path: str | None = None,

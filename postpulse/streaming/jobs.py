@@ -9,14 +9,16 @@ job functions run continuously with another trigger or a Kafka source.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postpulse.functions.sentiment import label, with_compound
+from postpulse.functions.sentiment import MAX_EMBEDDED_WORDS, label, with_compound
 from postpulse.functions.text import naive_word_count
 from postpulse.operators.joins import broadcast_if_small
 from postpulse.operators.messages import MESSAGE_KEY, distinct_messages, with_lenient_body
-from postpulse.plans.common import embedded_lexicon, load_lexicon
+from postpulse.plans.common import load_lexicon
 from postpulse.plans.messages import committed_offsets
 from postpulse.sources import tables
 from postpulse.sources.storage import fresh_folder, is_folder, path_exists
@@ -39,11 +41,14 @@ def _work(spark: SparkSession, purpose: str, work: str | None) -> str:
     return work or fresh_folder(spark, purpose)
 
 
-def stream_enrich(spark: SparkSession, tables_dir: str, topic: str | None = None, work: str | None = None) -> DataFrame:
+def stream_enrich(
+    spark: SparkSession, tables_dir: str, topic: str | None = None, work: str | None = None,
+    max_words: int = MAX_EMBEDDED_WORDS,
+) -> DataFrame:
     """Every message's (selftext, _sentiment, _wc), as the live stream emits them."""
     work = _work(spark, "stream_enrich", work)
     q = enrich_job.start_batched(
-        message_stream(spark, tables_dir, topic), embedded_lexicon(spark, tables_dir), f"{work}/checkpoint",
+        message_stream(spark, tables_dir, topic), load_lexicon(spark, tables_dir, max_words=max_words), f"{work}/checkpoint",
         sink="parquet", path=f"{work}/out", available_now=True,
     )
     q.awaitTermination()
@@ -61,14 +66,17 @@ def topic_subscribe(spark: SparkSession, tables_dir: str, topic: str | None = No
     return spark.read.schema(stream.schema).parquet(f"{work}/out").select(*ENVELOPE_COLUMNS)
 
 
-def console_sink(spark: SparkSession, tables_dir: str, topic: str | None = None, work: str | None = None) -> DataFrame:
+def console_sink(
+    spark: SparkSession, tables_dir: str, topic: str | None = None, work: str | None = None,
+    max_words: int = MAX_EMBEDDED_WORDS,
+) -> DataFrame:
     """Print each micro-batch of the live labels to the console for a person to watch.
 
     Returns the query's progress: one row per micro-batch with its input rows.
     """
     work = _work(spark, "console_sink", work)
     q = enrich_job.start_batched(
-        message_stream(spark, tables_dir, topic), embedded_lexicon(spark, tables_dir), f"{work}/checkpoint",
+        message_stream(spark, tables_dir, topic), load_lexicon(spark, tables_dir, max_words=max_words), f"{work}/checkpoint",
         sink="console", available_now=True,
     )
     q.awaitTermination()
@@ -76,62 +84,70 @@ def console_sink(spark: SparkSession, tables_dir: str, topic: str | None = None,
     return spark.createDataFrame(progress, "batch_id long, num_input_rows long")
 
 
-def stream_label_messages(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
-    """Each distinct message labelled with its id, body, label and word count.
+def _label_each_message(
+    spark: SparkSession, tables_dir: str, work: str, max_words: int, shape: Callable[[DataFrame], DataFrame]
+) -> str:
+    """Label each distinct message once; write ``shape`` of every micro-batch's labels, return the folder.
 
-    The result is appended to a table partitioned by topic.
+    Payloads are reduced to id and body before the shuffle that finds copies.
+    A replayed batch replaces its own sub-folder.
     """
-    work = _work(spark, "stream_label_messages", work)
-    msgs = message_stream(spark, tables_dir).dropDuplicates(MESSAGE_KEY)
-    body = with_lenient_body(msgs, with_id=True)
-    scored = with_compound(body, "selftext", embedded_lexicon(spark, tables_dir))
-    rows = scored.select(
-        *MESSAGE_KEY, "timestamp", "id", "selftext",
-        label(F.col("compound")).alias("_sentiment"), naive_word_count(F.col("selftext")).alias("_wc"),
-    )
+    lexicon = load_lexicon(spark, tables_dir, max_words=max_words)
+    out = f"{work}/out"
+    bodies = with_lenient_body(message_stream(spark, tables_dir), with_id=True)
+    distinct = bodies.select(*MESSAGE_KEY, "timestamp", "id", "selftext").dropDuplicates(MESSAGE_KEY)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        kept = batch.persist()  # scoring with word tables reads the batch twice, its state may be read once
+        scored = with_compound(kept, "selftext", lexicon).withColumn("_sentiment", label(F.col("compound")))
+        shape(scored).write.mode("overwrite").partitionBy("topic").parquet(f"{out}/batch={batch_id}")
+        kept.unpersist()
+
     q = (
-        rows.writeStream.outputMode("append").format("parquet").partitionBy("topic")
-        .option("checkpointLocation", f"{work}/checkpoint").option("path", f"{work}/out")
-        .trigger(availableNow=True).start()
+        distinct.writeStream.foreachBatch(write)
+        .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start()
     )
     q.awaitTermination()
-    return spark.read.schema(rows.schema).parquet(f"{work}/out").select(*rows.columns)
+    return out
 
 
-def stream_label_counts_hourly(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
-    """Label counts per topic and hourly event-time window, late messages kept.
+def stream_label_messages(
+    spark: SparkSession, tables_dir: str, work: str | None = None, max_words: int = MAX_EMBEDDED_WORDS
+) -> DataFrame:
+    """Each distinct message labelled with its id, body, label and word count.
 
-    The windowed aggregate has no watermark, so no message is ever too late;
-    update mode emits the windows each micro-batch changed, and those rows are
-    appended per batch. The returned table keeps each window's latest counts.
+    The result is appended to a table partitioned by topic.
     """
-    work = _work(spark, "stream_label_counts_hourly", work)
-    msgs = message_stream(spark, tables_dir).dropDuplicates(MESSAGE_KEY)
-    scored = with_compound(with_lenient_body(msgs), "selftext", embedded_lexicon(spark, tables_dir))
-    labelled = scored.withColumn("_sentiment", label(F.col("compound")))
-    counts = labelled.groupBy("topic", F.window("timestamp", "1 hour").alias("w")).agg(
-        F.count_if(F.col("_sentiment") == "good").alias("n_good"),
-        F.count_if(F.col("_sentiment") == "bad").alias("n_bad"),
-        F.count_if(F.col("_sentiment") == "neutral").alias("n_neutral"),
-    )
-    out = f"{work}/updates"
+    def rows(scored: DataFrame) -> DataFrame:
+        words = naive_word_count(F.col("selftext")).alias("_wc")
+        return scored.select(*MESSAGE_KEY, "timestamp", "id", "selftext", "_sentiment", words)
 
-    def write_changes(batch: DataFrame, batch_id: int) -> None:
-        batch.select(
-            "topic", F.col("w.start").alias("window_start"), "n_good", "n_bad", "n_neutral",
-            F.lit(batch_id).cast("long").alias("batch_id"),
-        ).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+    out = _label_each_message(spark, tables_dir, _work(spark, "stream_label_messages", work), max_words, rows)
+    schema = "topic string, partition int, offset long, timestamp timestamp, id string, selftext string, _sentiment string, _wc int"
+    labelled = spark.read.schema(schema).parquet(out)
+    return labelled.select(*MESSAGE_KEY, "timestamp", "id", "selftext", "_sentiment", "_wc")
 
-    q = (
-        counts.writeStream.outputMode("update").foreachBatch(write_changes)
-        .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start()
-    )
-    q.awaitTermination()
-    changes = spark.read.parquet(out)
-    latest = changes.groupBy("topic", "window_start").agg(
-        F.max_by(F.struct("n_good", "n_bad", "n_neutral"), F.col("batch_id")).alias("c")
-    )
-    return latest.select("topic", "window_start", "c.n_good", "c.n_bad", "c.n_neutral")
+
+def stream_label_counts_hourly(
+    spark: SparkSession, tables_dir: str, work: str | None = None, max_words: int = MAX_EMBEDDED_WORDS
+) -> DataFrame:
+    """Label counts per topic and hourly event-time window, late messages kept.
+
+    Each micro-batch appends what it adds to its windows, so no message is
+    ever too late; the returned counts are the sums over the batches.
+    """
+    labels = ["good", "bad", "neutral"]
+
+    def added(scored: DataFrame) -> DataFrame:
+        counts = scored.groupBy("topic", F.window("timestamp", "1 hour").alias("w")).agg(
+            *[F.count_if(F.col("_sentiment") == name).alias(f"n_{name}") for name in labels]
+        )
+        return counts.select("topic", F.col("w.start").alias("window_start"), *[f"n_{name}" for name in labels])
+
+    out = _label_each_message(spark, tables_dir, _work(spark, "stream_label_counts_hourly", work), max_words, added)
+    schema = "topic string, window_start timestamp, n_good long, n_bad long, n_neutral long"
+    changes = spark.read.schema(schema).parquet(out)
+    return changes.groupBy("topic", "window_start").agg(*[F.sum(f"n_{name}").alias(f"n_{name}") for name in labels])
 
 
 def run_ingest(

@@ -19,6 +19,14 @@ def test_stream_enrich_equals_batch(spark, odd_dir):
     assert len(streamed) == tables.topic_messages(spark, odd_dir).count()
 
 
+def test_live_labels_are_the_same_with_word_lists_too_large_for_a_plan(spark, odd_dir):
+    for job in (jobs.stream_enrich, jobs.stream_label_messages, jobs.stream_label_counts_hourly):
+        embedded, joined = job(spark, odd_dir).collect(), job(spark, odd_dir, max_words=10).collect()
+        assert embedded and sorted(joined, key=repr) == sorted(embedded, key=repr)
+    printed = jobs.console_sink(spark, odd_dir, max_words=10)
+    assert sum(r.num_input_rows for r in printed.collect()) >= tables.topic_messages(spark, odd_dir).count()
+
+
 def test_subscribe_keeps_every_row(spark, odd_dir):
     got = jobs.topic_subscribe(spark, odd_dir).collect()
     assert sorted(got, key=repr) == sorted(tables.topic_messages(spark, odd_dir).collect(), key=repr)
