@@ -34,6 +34,8 @@ LEAST_SHARE = 1e-3
 #: How much better (in nats) a context must predict its next words than the shorter one.
 LEAST_GAIN = 10.0
 END = b"\n"
+#: A follower's state and count travel as one number, with the count in its lower bits.
+COUNT_BITS = 48
 
 _CHUNK = "chunk long, doc_ids array<long>, held_out array<boolean>, sizes array<long>, tokens binary, words array<binary>, counts array<long>"
 _SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
@@ -45,6 +47,16 @@ _CHUNK_TYPES = [pa.int64(), _LONGS, pa.list_(pa.bool_()), _LONGS, pa.binary(), p
 Contexts = dict[tuple[bytes, ...], int]
 
 
+def _pressed(ids: np.ndarray) -> bytes:
+    """Word numbers compressed: bytes of one significance lie together, the upper ones are mostly zero."""
+    return pa.compress(ids.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
+
+
+def _unpressed(data: bytes | pa.Buffer, n: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data, 4 * n, "zstd"), np.uint8).reshape(4, n)
+    return np.ascontiguousarray(planes.T).view("<u4").ravel()
+
+
 def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut texts into chunks: each text as numbers of words, each distinct word with its training count."""
     chunk = TaskContext.get().partitionId() << 32
@@ -55,7 +67,7 @@ def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = np.concatenate([ids for _, _, ids in docs])
         learned = tokens[np.repeat([not held_out for _, held_out, _ in docs], sizes)]
         counts = np.bincount(learned, minlength=len(known))
-        row = (chunk, [d for d, _, _ in docs], [h for _, h, _ in docs], sizes, tokens.astype(np.uint32).tobytes(), list(known), counts)
+        row = (chunk, [d for d, _, _ in docs], [h for _, h, _ in docs], sizes, _pressed(tokens), list(known), counts)
         return pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip(row, _CHUNK_TYPES, strict=True)], _CHUNK_NAMES)
 
     for batch in slices(batches):
@@ -96,8 +108,8 @@ def _followers(chunks: DataFrame, contexts: Contexts) -> DataFrame:
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 1):
             row = {name: batch.column(name)[0] for name in ("held_out", "sizes", "tokens", "words")}
-            tokens = np.frombuffer(row["tokens"].as_buffer(), np.uint32)
             learned = np.repeat(~np.array(row["held_out"].as_py(), bool), row["sizes"].values.to_numpy())
+            tokens = _unpressed(row["tokens"].as_buffer(), len(learned))
             state = states(tokens, row["words"].as_py(), shared.value)
             use = learned & (state >= 0)
             pairs, n = np.unique(state[use] << 32 | tokens[use], return_counts=True)
@@ -120,7 +132,7 @@ def _totals(followers: DataFrame) -> DataFrame:
 
 
 def _better(followers: DataFrame) -> DataFrame:
-    """(state, word, p) of the states that predict better than ``shorter_p``.
+    """(state, word, n, p) of the states that predict better than ``shorter_p``.
 
     ``followers`` holds next words seen twice or more, with their state's totals.
     """
@@ -129,13 +141,15 @@ def _better(followers: DataFrame) -> DataFrame:
     seldom = F.first("once") * F.log(F.first("left"))
     gain = followers.groupBy("state").agg((F.sum(F.col("n") * F.log(left_out / F.col("shorter_p"))) + seldom).alias("gain"))
     kept = followers.join(gain.where(F.col("gain") >= LEAST_GAIN), "state", "left_semi")
-    return kept.select("state", "word", (F.col("n") / F.col("size") + rest).alias("p"))
+    return kept.select("state", "word", "n", (F.col("n") / F.col("size") + rest).alias("p"))
+
 
+def _grow(chunks: DataFrame, vocabulary: DataFrame, least: float) -> tuple[list[Contexts], dict[int, tuple[float, int]], DataFrame]:
+    """The states beyond the root: contexts per length, (share left to the shorter state, size) by state, (word, state, n).
 
-def _grow(chunks: DataFrame, vocabulary: DataFrame, tokens: int) -> tuple[list[Contexts], dict[int, tuple[int, float]], DataFrame]:
-    """The states beyond the root: contexts per length, (shorter state, its weight) by state, (word, state, p)."""
-    least = LEAST_SHARE * tokens
-    frequent = vocabulary.where(F.col("n") >= F.lit(max(least, 2.0))).select("word").collect()
+    Every word of a context occurs ``least`` times or more.
+    """
+    frequent = vocabulary.where(F.col("n") >= F.lit(least)).select("word").collect()
     singles: Contexts = {(bytes(r["word"]),): i for i, r in enumerate(sorted(frequent, key=lambda r: bytes(r["word"])))}
     known = vocabulary.select("word", F.col("p").alias("shorter_p"))
     counted = staged(_followers(chunks, singles), "followers")
@@ -143,15 +157,15 @@ def _grow(chunks: DataFrame, vocabulary: DataFrame, tokens: int) -> tuple[list[C
     after_one = counted.where("n > 1")
     one = staged(_better(after_one.join(of_one, "state").join(known, "word")), "states-of-one-word")
 
-    weights: dict[int, tuple[int, float]] = {}
+    weights: dict[int, tuple[float, int]] = {}
 
-    def weigh(table: DataFrame, totals: DataFrame, shorter: dict[int, int]) -> None:
+    def weigh(table: DataFrame, totals: DataFrame) -> None:
         for r in totals.join(table.select("state").distinct(), "state").collect():
-            weights[r["state"]] = (shorter.get(r["state"], -1), r["left"])
+            weights[r["state"]] = (r["left"], r["size"])
 
-    weigh(one, of_one, {})
+    weigh(one, of_one)
     names = {i: c for c, i in singles.items()}
-    pairs = after_one.where((F.col("n") >= F.lit(max(least, 2.0))) & (F.col("word") != F.lit(END))).collect()
+    pairs = after_one.where((F.col("n") >= F.lit(least)) & (F.col("word") != F.lit(END))).collect()
     doubles: Contexts = {}
     for r in sorted(pairs, key=lambda r: (r["state"], bytes(r["word"]))):
         doubles[names[r["state"]] + (bytes(r["word"]),)] = len(singles) + len(doubles)
@@ -159,16 +173,16 @@ def _grow(chunks: DataFrame, vocabulary: DataFrame, tokens: int) -> tuple[list[C
     counted = staged(_followers(chunks, doubles), "followers")
     of_two = staged(_totals(counted), "state-totals")
     shorter = chunks.sparkSession.createDataFrame(
-        [(i, s, weights.get(s, (-1, 1.0))[1]) for i, s in last.items()], "state long, shorter long, shorter_left double"
+        [(i, s, weights.get(s, (1.0, 1))[0]) for i, s in last.items()], "state long, shorter long, shorter_left double"
     )
     from_one = one.select(F.col("state").alias("shorter"), "word", F.col("p").alias("one_p"))
     base = counted.where("n > 1").join(of_two, "state").join(F.broadcast(shorter), "state")
     base = base.join(from_one, ["shorter", "word"], "left").join(known, "word")
     two = staged(_better(base.withColumn("shorter_p", F.coalesce("one_p", F.col("shorter_left") * F.col("shorter_p")))), "states-of-two-words")
 
-    weigh(two, of_two, last)
+    weigh(two, of_two)
     kept = [{c: i for c, i in level.items() if i in weights} for level in (singles, doubles)]
-    return kept, weights, one.select("word", "state", "p").union(two.select("word", "state", "p"))
+    return kept, weights, one.select("word", "state", "n").union(two.select("word", "state", "n"))
 
 
 def scored(docs: DataFrame, held_out: Column | None = None) -> DataFrame:
@@ -189,8 +203,10 @@ def scored(docs: DataFrame, held_out: Column | None = None) -> DataFrame:
     seen = counts.where("n > 0").agg(F.sum("n").alias("n"), F.count("*").alias("v"), F.count_if(F.col("n") == 1).alias("once")).first()
     total, distinct = seen["n"] or 0, seen["v"]
     unseen = (seen["once"] + 1) / (total + 2)
-    vocabulary = counts.withColumn("p", F.when(F.col("n") > 0, F.col("n") * ((1 - unseen) / max(total, 1))).otherwise(unseen))
-    levels, weights, followers = _grow(chunks, vocabulary, total)
+    share = (1 - unseen) / max(total, 1)
+    least = max(LEAST_SHARE * total, 2.0)
+    vocabulary = counts.withColumn("p", F.when(F.col("n") > 0, F.col("n") * share).otherwise(unseen))
+    levels, weights, followers = _grow(chunks, vocabulary, least)
     tree = docs.sparkSession.sparkContext.broadcast((levels, weights))
 
     def score(group: pa.Table) -> pa.Table:
@@ -198,23 +214,25 @@ def scored(docs: DataFrame, held_out: Column | None = None) -> DataFrame:
         group = group.combine_chunks()  # sorting nested columns in pieces is slow
         chunk = group.filter(pc.is_valid(group["tokens"])).select(["tokens", "texts"]).to_pylist()[0]
         chunk |= json.loads(chunk["texts"])
-        asked = group.filter(pc.is_valid(group["word"])).sort_by("at")
-        n, p = asked["n"].to_numpy(), asked["p"].to_numpy()
-        ids = np.frombuffer(chunk["tokens"], np.uint32)
-        chance = p[ids]
+        asked = group.filter(pc.is_valid(group["at"])).sort_by("at")
+        n = asked["n"].to_numpy()
+        ids = _unpressed(chunk["tokens"], sum(chunk["sizes"]))
+        chance = np.where(n > 0, n * share, unseen)[ids]
         own = asked["followed"].combine_chunks()
         word = np.repeat(np.arange(len(own)), pc.fill_null(pc.list_value_length(own), 0).to_numpy())
-        after = own.flatten()
-        keys = after.field("state").to_numpy() << 32 | word
+        after = own.flatten().to_numpy()
+        keys = after >> COUNT_BITS << 32 | word
         order = np.argsort(keys)
-        keys, after_p = np.append(keys[order], np.int64(1) << 62), np.append(after.field("p").to_numpy()[order], 0.0)
+        keys, times = np.append(keys[order], np.int64(1) << 62), np.append(after[order] & (1 << COUNT_BITS) - 1, 0)
+        left, size = np.array([weights.get(i, (1.0, 1)) for i in range(max(weights, default=-1) + 1)]).reshape(-1, 2).T
+        frequent = asked["word"].to_pylist()
         for contexts in levels:
-            state = states(ids, asked["word"].to_pylist(), contexts)
+            state = states(ids, frequent, contexts)
             inside = np.flatnonzero(state >= 0)
             wanted = state[inside] << 32 | ids[inside]
             at = np.searchsorted(keys, wanted)
-            left = np.array([weights.get(i, (-1, 1.0))[1] for i in range(max(weights, default=-1) + 1)])
-            chance[inside] = np.where(keys[at] == wanted, after_p[at], chance[inside] * left[state[inside]])
+            own_share = np.where(keys[at] == wanted, times[at], 0) / size[state[inside]]
+            chance[inside] = own_share + left[state[inside]] * chance[inside]
         bounds = np.append(0, np.cumsum(chunk["sizes"]))
 
         def summed(of_token: np.ndarray) -> np.ndarray:
@@ -232,8 +250,11 @@ def scored(docs: DataFrame, held_out: Column | None = None) -> DataFrame:
         ]
         return pa.Table.from_arrays(columns, [f.split()[0] for f in _SCORES.split(", ")])
 
-    after = followers.groupBy("word").agg(F.collect_list(F.struct("state", "p")).alias("followed"))
-    asked = words.drop("n").join(vocabulary.join(after, "word", "left"), "word")
+    follower = F.shiftleft(F.col("state").cast("long"), COUNT_BITS) + F.col("n")
+    after = followers.groupBy("word").agg(F.collect_list(follower).alias("followed"))
+    # a chunk needs the spelling of words that occur in contexts only, which are frequent
+    spelled = counts.join(after, "word", "left").withColumn("frequent", F.when(F.col("n") >= F.lit(least), F.col("word")))
+    asked = words.drop("n").join(spelled, "word").select("chunk", "at", "n", F.col("frequent").alias("word"), "followed")
     # as JSON, since array columns that are null in most rows are very slow to hand over to Python
     texts = F.to_json(F.struct("doc_ids", "held_out", "sizes")).alias("texts")
     rows = chunks.select("chunk", "tokens", texts).unionByName(asked, allowMissingColumns=True)
