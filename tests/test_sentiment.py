@@ -134,8 +134,11 @@ def test_word_tables_plan_equals_embedded_plan(spark, data_root, scale):
     assert a == b
 
 
-def test_word_tables_need_a_key(spark, small_dir):
+def test_word_tables_without_a_key_score_each_text_alike(spark, small_dir):
     from postpulse.plans.common import load_lexicon
 
-    with pytest.raises(ValueError):
-        with_compound(tables.post_store(spark, small_dir), "selftext", load_lexicon(spark, small_dir, max_words=10))
+    posts = tables.post_store(spark, small_dir).select("id", "selftext")
+    posts = posts.union(posts.limit(5)).union(spark.createDataFrame([("none", None)], posts.schema))
+    embedded = with_compound(posts, "selftext", load_lexicon(spark, small_dir)).collect()
+    joined = with_compound(posts, "selftext", load_lexicon(spark, small_dir, max_words=10)).collect()
+    assert sorted(joined, key=repr) == sorted(embedded, key=repr)
