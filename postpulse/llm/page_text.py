@@ -30,8 +30,10 @@ _HINT = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]
 _LABEL = re.compile(r'data-label="(\w+)"')
 _HIDDEN = re.compile(r"\bhidden\b(?!\s*=\s*[\"']?false)|display\s*:\s*none", re.IGNORECASE)
 _SPACE = re.compile(r"\s+")
-#: Elements whose contents are never text of the page.
-_SKIPPED = {"script", "style", "noscript", "template", "svg", "iframe", "textarea", "select", "title", "object", "math", "head"}
+#: Elements whose contents are never text of the page. The first hold plain characters up to their end tag.
+_RAW = {"script", "style", "textarea", "title"}
+_SKIPPED = {"noscript", "template", "svg", "iframe", "select", "object", "math"}
+_RAW_END = {tag: re.compile(f"</{tag}[^>]*>", re.IGNORECASE) for tag in _RAW}
 _VOID = {"br", "hr", "img", "input", "meta", "link", "wbr", "source", "col", "area", "base", "embed", "track"}
 #: Elements that start a text block of their own.
 _BLOCKS = set(
@@ -72,11 +74,56 @@ class Node:
         return f"tag {self.tag}", f"hint {self.hint}", f"text {length} links {links}"
 
 
+def _tags(page: str) -> Iterator[tuple[int, int, bool, str, str]]:
+    """(start, end, closing, name, attributes) of tags and comments, which have no name. A raw element is one comment."""
+    at: int | None = 0
+    while at is not None:
+        start, at = at, None
+        for m in _TOKEN.finditer(page, start):
+            tag = (m[2] or "").lower()
+            if tag in _RAW and not m[1]:
+                end = _RAW_END[tag].search(page, m.end())
+                at = end.end() if end else len(page)
+                yield m.start(), at, False, "", ""
+                break
+            yield m.start(), m.end(), bool(m[1]), tag, m[3] or ""
+
+
+def _skips(tags: list[tuple[int, int, bool, str, str]]) -> dict[int, int]:
+    """Where each skipped element ends, by the numbers of its tags. One that the block around it cuts off is missing."""
+    ends: dict[int, int] = {}
+    path: list[tuple[str, int]] = []
+    opened: Counter[str] = Counter()
+    for i, (_, _, closing, tag, rest) in enumerate(tags):
+        if tag not in _SKIPPED and tag not in _BLOCKS:
+            continue
+        if not closing:
+            if tag in _BLOCKS and path and path[-1][0] == "p":
+                opened[path.pop()[0]] -= 1
+            if tag in _BLOCKS or not rest.endswith("/"):
+                path.append((tag, i))
+                opened[tag] += 1
+        elif opened[tag]:
+            name = ""
+            while name != tag:
+                name, start = path.pop()
+                opened[name] -= 1
+            if tag in _SKIPPED:
+                ends[start] = i
+    return ends
+
+
 def tree(page: str) -> list[Node]:
-    """The page's block elements, parents first, each with its own text in pieces between child blocks."""
+    """The page's block elements, parents first, each with its own text in pieces between child blocks.
+
+    The head needs no end tag: all it may hold is skipped by itself. A skipped
+    element without one ends where a block starts or ends.
+    """
     nodes = [Node("page", -1)]
     path, at, links, order = [0], 0, 0, 0
-    skipped = ""
+    tags = list(_tags(page))
+    ends = _skips(tags)
+    skipped_to, cut_off = -1, False
 
     def add(raw: str) -> None:
         nonlocal order
@@ -88,24 +135,22 @@ def tree(page: str) -> list[Node]:
             node.size += size
             node.linked += size if links else 0
 
-    for m in _TOKEN.finditer(page):
-        if m.start() < at:
+    for i, (start, end, closing, tag, rest) in enumerate(tags):
+        if i <= skipped_to:
+            at = end
             continue
-        if not skipped:
-            add(page[at : m.start()])
-        at = m.end()
-        if not m[2]:
+        if not cut_off:
+            add(page[at:start])
+        at = end
+        if tag in _SKIPPED:
+            if not closing and not rest.endswith("/"):
+                skipped_to = ends.get(i, i)
+                cut_off = cut_off or i not in ends
             continue
-        closing, tag = bool(m[1]), m[2].lower()
-        if skipped:
-            skipped = "" if closing and tag == skipped else skipped
-        elif tag in _SKIPPED and not closing:
-            if tag in {"script", "style", "textarea", "title"}:  # text up to the end tag, whatever it holds
-                end = re.compile(f"</{tag}[^>]*>", re.IGNORECASE).search(page, at)
-                at = end.end() if end else len(page)
-            elif not m[3].endswith("/"):
-                skipped = tag
-        elif tag == "a":
+        if cut_off and tag not in _BLOCKS:
+            continue
+        cut_off = False
+        if tag == "a":
             links = 0 if closing else 1
         elif tag == "br":
             add(" ")
@@ -120,14 +165,14 @@ def tree(page: str) -> list[Node]:
                     path.pop()
                 if nodes[path[-1]].tag in _ENDS.get(tag, ()):
                     path.pop()
-                words = _WORDS.findall(" ".join(a or b or c for a, b, c in _HINT.findall(m[3])).lower()) if m[3] else ()
+                words = _WORDS.findall(" ".join(a or b or c for a, b, c in _HINT.findall(rest)).lower()) if rest else ()
                 kinds = [_HINT_OF[w] for w in words if w in _HINT_OF]
-                hint = "hidden" if m[3] and _HIDDEN.search(m[3]) else next((k for k in kinds if k != "main"), kinds[0] if kinds else "")
-                label = _LABEL.search(m[3]) if m[3] else None
+                hint = "hidden" if rest and _HIDDEN.search(rest) else next((k for k in kinds if k != "main"), kinds[0] if kinds else "")
+                label = _LABEL.search(rest) if rest else None
                 nodes.append(Node(tag, path[-1], hint, label[1] == "main" if label else None))
                 path.append(len(nodes) - 1)
                 links = 0
-    if not skipped:
+    if not cut_off:
         add(page[at:])
     return nodes
 

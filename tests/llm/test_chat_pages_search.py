@@ -52,6 +52,17 @@ def test_main_text(spark):
     assert all(got[i]["text"] == "" and got[i]["n_chars"] == 0 for i in (2, 3, 5))
 
 
+def test_main_text_without_end_tags(spark):
+    unclosed = [f"<{tag} class=x>no" for tag in ("noscript", "select", "object", "svg", "iframe")]
+    pages = [PAGE, PAGE.replace("</head>", ""), PAGE.replace("</head><body>", "")]
+    pages += [PAGE.replace("<p>First", f"{start}<p>First") for start in unclosed]
+    pages += [PAGE.replace("no</a></div>", f"no</a>{start}</div>") for start in unclosed]
+    pages += [PAGE.replace("<p>First", "<svg><svg></svg>no</svg><noscript><div>no</div></noscript><p>First")]
+    table = spark.createDataFrame([(i, "u", p) for i, p in enumerate(pages)], "page_id long, url string, html string")
+    got = {r["page_id"]: r["text"] for r in main_texts(table).collect()}
+    assert got[0] and got == dict.fromkeys(range(len(pages)), got[0])
+
+
 def test_nearest_equals_all_scores(spark):
     rng = np.random.default_rng(2)
     vectors = {i: rng.normal(size=8).round(1).tolist() for i in range(400)}
