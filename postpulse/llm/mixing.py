@@ -1,12 +1,15 @@
 """Mixing sources to target weights with a low-discrepancy schedule.
 
-The schedule is a sequence of slots of equal size in words. Slot k takes the
-k-th point of a golden-ratio sequence in [0, 1); the point falls into the share
-of one source. Such points fill the interval evenly at every length, so any
-stretch of the schedule holds the sources close to their shares. Each source's
-documents are shuffled by hash and laid end to end, cut into blocks of one slot
-each, and its slots take the blocks in turn, from the start again when they run
-out, at most ``MAX_EPOCHS`` times.
+Each source's documents are shuffled by hash, laid end to end and cut into equal
+blocks of at most ``SLOT_WORDS`` words; a small source is one block. A source has
+as many slots in the schedule as blocks of its size make up its target. What
+rounding takes from one source, the next of the same weight gets.
+
+The slots of all sources lie side by side, and the schedule visits them in steps
+of about the golden ratio. Such steps cover them evenly at every length, so any
+stretch of the schedule holds the sources close to their shares. A source's slots
+take its blocks in turn, from the start again when they run out, at most
+``MAX_EPOCHS`` times.
 
 All steps are DataFrame operations. Running totals are taken in hash cells of a
 source and then over the cells, so a source with most of the rows is spread.
@@ -14,6 +17,8 @@ source and then over the cells, so a source with most of the rows is spread.
 
 from __future__ import annotations
 
+from math import gcd
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,9 +30,7 @@ MAX_EPOCHS = 2
 SLOT_WORDS = 256
 
 _WORD = r"[^\x20\x09-\x0D]+"
-_POINTS = 1 << 31
-#: _POINTS divided by the golden ratio, to the nearest odd number
-_STEP = 1327217885
+_GOLDEN = (5**0.5 - 1) / 2
 _CELL_BITS = 12
 _SLOT_CHUNK = 1 << 16
 _SHARE_CELLS = 1024
@@ -39,11 +42,11 @@ def _source_key() -> Column:
 
 
 def source_targets(sizes: DataFrame) -> DataFrame:
-    """(key, source_size, target, blocks, low, high) per source of ``sizes`` (key, source, size).
+    """(key, source_size, target, low, high, blocks) per source of ``sizes`` (key, source, size).
 
     Targets share ``TOTAL_SHARE`` of all words by weight. None is above
     ``MAX_EPOCHS`` times its source's size; what that leaves over is shared by
-    the others. low and high bound the source's share of the unit interval.
+    the others. The source has the slots from low to below high.
     """
     total = sizes.groupBy("key").agg(F.first("source").alias("source"), F.sum("size").alias("source_size"))
     named = Window.orderBy(F.col("source").asc_nulls_last())
@@ -58,24 +61,29 @@ def source_targets(sizes: DataFrame) -> DataFrame:
     before = filling.rowsBetween(Window.unboundedPreceding, -1)
     onward = filling.rowsBetween(Window.currentRow, Window.unboundedFollowing)
     level = (TOTAL_SHARE * F.col("words") - F.coalesce(F.sum(cap).over(before), F.lit(0))) / F.sum("weight").over(onward)
-    upto = Window.orderBy("key").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    slots = F.coalesce(F.try_divide(F.col("target") * F.col("blocks"), "source_size"), F.lit(0.0))
+    # alike sources are neighbours, so that together they get their due however small each is
+    alike = Window.orderBy("weight", F.col("slots") / F.greatest("blocks", F.lit(1)), F.xxhash64("key"), "key")
     return (
         weighted.withColumn("level", level)
         .withColumn("level", F.max(F.when(F.col("level") <= F.col("full_at"), F.col("level"))).over(Window.partitionBy()))
         .withColumn("target", F.least(cap.cast("double"), F.coalesce(F.col("level") * F.col("weight"), cap)))
-        .withColumn("all", F.sum("target").over(Window.partitionBy()))
-        .withColumn("high", F.sum("target").over(upto) / F.col("all"))
-        .withColumn("low", F.coalesce(F.lag("high").over(Window.orderBy("key")), F.lit(0.0)))
-        .select("key", "source_size", "target", "low", "high", F.ceil(F.col("source_size") / SLOT_WORDS).alias("blocks"))
+        .withColumn("blocks", F.ceil(F.col("source_size") / SLOT_WORDS))
+        .withColumn("slots", slots)
+        .withColumn("high", F.round(F.sum("slots").over(alike.rowsBetween(Window.unboundedPreceding, Window.currentRow))).cast("long"))
+        .withColumn("low", F.coalesce(F.lag("high").over(alike), F.lit(0)))
+        .select("key", "source_size", "target", "low", "high", "blocks")
     )
 
 
 def schedule(spark: SparkSession, targets: DataFrame, slots: int) -> DataFrame:
     """(slot, key, block): which block of which source fills each slot of the mix."""
-    step = ((F.col("slot") % _POINTS) * _STEP) % _POINTS
-    points = spark.range(slots).toDF("slot").withColumn("point", step / _POINTS)
-    points = points.withColumn("cell", F.floor(F.col("point") * _SHARE_CELLS))
-    cells = F.sequence(F.floor(F.col("low") * _SHARE_CELLS), F.floor(F.col("high") * _SHARE_CELLS))
+    step = next((n for n in range(round(slots * _GOLDEN), slots) if gcd(n, slots) == 1), 1)
+    whole = "long" if slots < 1 << 31 else "decimal(18,0)"  # holds the product
+    point = (F.col("slot").cast(whole) * F.lit(step).cast(whole) % F.lit(slots).cast(whole)).cast("long")
+    width = slots // _SHARE_CELLS + 1
+    points = spark.range(slots).toDF("slot").withColumn("point", point).withColumn("cell", F.floor(F.col("point") / width))
+    cells = F.sequence(F.floor(F.col("low") / width), F.floor((F.col("high") - 1) / width))
     shares = targets.where("high > low").withColumn("cell", F.explode(cells))
     drawn = points.join(shares, "cell").where("point >= low and point < high").select(
         "slot", "key", "blocks", F.floor(F.col("slot") / _SLOT_CHUNK).alias("chunk")
@@ -95,18 +103,20 @@ def schedule(spark: SparkSession, targets: DataFrame, slots: int) -> DataFrame:
     )
 
 
-def in_blocks(sizes: DataFrame) -> DataFrame:
-    """Add ``block``: where the document's middle lies when its source is shuffled and laid end to end."""
+def in_blocks(sizes: DataFrame, targets: DataFrame) -> DataFrame:
+    """Add source_size, target and ``block``: where the document's middle lies when its source is shuffled and laid end to end."""
     placed = sizes.withColumn("order", F.xxhash64("doc_id")).withColumn("cell", F.shiftright("order", 64 - _CELL_BITS))
     earlier = Window.partitionBy("key").orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
     cells = (
         placed.groupBy("key", "cell")
         .agg(F.sum("size").alias("n"))
         .select("key", "cell", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+        .join(targets.select("key", "source_size", "target", "blocks"), "key")
     )
     inside = Window.partitionBy("key", "cell").orderBy("order", "doc_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     middle = F.col("before") + F.sum("size").over(inside) - F.col("size") / 2
-    return placed.join(cells, ["key", "cell"]).withColumn("block", F.floor(middle / SLOT_WORDS)).drop("order", "cell", "before")
+    block = F.least(F.floor(middle * F.col("blocks") / F.greatest("source_size", F.lit(1))), F.col("blocks") - 1)
+    return placed.join(cells, ["key", "cell"]).withColumn("block", block).drop("order", "cell", "before", "blocks")
 
 
 def mixed(docs: DataFrame) -> DataFrame:
@@ -121,14 +131,12 @@ def mixed(docs: DataFrame) -> DataFrame:
     sizes = docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), size.alias("size"))
     sizes = staged(sizes.withColumn("key", _source_key()), "document-sizes")
     targets = staged(source_targets(sizes), "source-targets")
-    wanted = targets.agg(F.sum("target")).first()[0] or 0
-    plan = schedule(docs.sparkSession, targets, round(wanted / SLOT_WORDS))
+    plan = schedule(docs.sparkSession, targets, targets.agg(F.max("high")).first()[0] or 0)
     uses = plan.groupBy("key", "block").agg(F.count("*").alias("uses"))
     times = F.when(F.col("size") > 0, F.coalesce("uses", F.lit(0))).otherwise(0)
     return (
-        in_blocks(sizes)
+        in_blocks(sizes, targets)
         .join(uses, ["key", "block"], "left")
-        .join(targets.select("key", "source_size", "target"), "key")
         .withColumn("times", times)
         .select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("times")).alias("taken"), "times")
     )
