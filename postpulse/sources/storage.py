@@ -7,6 +7,7 @@ and a restarted driver can reach. Each run takes a fresh sub-folder.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -17,12 +18,18 @@ class NoSharedFolder(RuntimeError):
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The session's shared checkpoint folder.
+
+    A session that runs in this process alone, without a cluster, is given a new
+    temporary folder when it names none.
+    """
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        raise NoSharedFolder("set spark.checkpoint.dir to a shared folder or pass an explicit path")
+        if context.master.split("[")[0] != "local":
+            raise NoSharedFolder("set spark.checkpoint.dir to a shared folder or pass an explicit path")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="postpulse-"))
+        root = context.getCheckpointDir()
     return root.rstrip("/")
 
 
