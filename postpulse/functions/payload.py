@@ -37,6 +37,7 @@ STRICT_JSON_OPTIONS = {
 }
 
 _JSON_WS = "[ \\t\\n\\r]*"
+_JSON_STRING = r'"(?:[^"\\]|\\.)*+"'
 # A JSON number as the grammar defines it.
 _JSON_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 
@@ -72,6 +73,25 @@ def _seal(text: Column) -> Column:
     return F.xxhash64(text).cast("string")
 
 
+def _mark(text: Column) -> Column:
+    """A mark for the numbers of this text, which its own strings can't hold."""
+    return F.concat(F.lit("#"), F.hex(F.xxhash64(text, F.lit(1))), F.lit("#"))
+
+
+def with_numbers_quoted(text: Column) -> Column:
+    """JSON text with every number made a string between two marks.
+
+    A parser keeps a number's value, not its spelling (``1772323200.0`` would come
+    back as ``1772323200``, ``2.50`` as ``2.5``). As strings numbers stay as they
+    are written, at any depth; :func:`value_text` takes the marks away again. Text that
+    is not valid JSON stays invalid: a number in place of a key is left alone.
+    """
+    before = r'\G((?:[^"0-9-]|' + _JSON_STRING + ")*+)"
+    mark = _mark(text)
+    quoted = F.concat(F.lit('$1"'), mark, F.lit("$2"), mark, F.lit('"'))
+    return F.regexp_replace(text, F.lit(f"(?s){before}({_JSON_NUMBER})(?!{_JSON_WS}:)"), quoted)
+
+
 def is_single_object(text: Column, parsed: Column, keys=POST_KEYS) -> Column:
     """True when ``text`` is exactly one JSON object, given ``parse_object(text, keys)``.
 
@@ -89,26 +109,6 @@ def is_single_object(text: Column, parsed: Column, keys=POST_KEYS) -> Column:
     )
 
 
-def _number_as_written(text: Column, value: Column, key: str) -> Column:
-    """The literal text of a top-level numeric ``key`` in ``text``.
-
-    ``from_json`` keeps a number's value, not its spelling (``1772323200.0``
-    would come back as ``1772323200``). The spelling is taken from the text:
-    the last ``"key": <number>`` member whose value equals the parsed number,
-    which is the occurrence the parser kept.
-    """
-    pattern = (
-        r"[{,]" + _JSON_WS + '"' + re.escape(key) + '"' + _JSON_WS + ":" + _JSON_WS
-        + "(" + _JSON_NUMBER + ")" + "(?=" + _JSON_WS + "[,}])"
-    )
-    target = F.try_variant_get(value, "$", "double")
-    spelled = F.filter(
-        F.regexp_extract_all(text, F.lit(pattern), 1),
-        lambda c: c.try_cast("double") == target,
-    )
-    return F.coalesce(F.try_element_at(spelled, F.lit(-1)), value.cast("string"))
-
-
 def raw_member(text: Column, key: str) -> Column:
     """A member as JSON text with nested keys in their order and repeats kept; NULL if missing or null.
 
@@ -117,22 +117,20 @@ def raw_member(text: Column, key: str) -> Column:
     return F.from_json(text, f"`{key}` string", STRICT_JSON_OPTIONS)[key]
 
 
-def value_text(text: Column, value: Column, key: str) -> Column:
+def value_text(text: Column, quoted: Column, value: Column, key: str) -> Column:
     """A parsed member as text: strings decoded, JSON null as NULL, numbers as
     written, and booleans, objects and arrays as compact JSON text.
 
-    ``value`` is the VARIANT member of the object parsed from ``text``; a
-    missing member (SQL NULL) gives NULL too.
+    ``value`` is the VARIANT member of the object parsed from ``quoted``, which is
+    ``text`` with its numbers quoted; a missing member (SQL NULL) gives NULL too.
     """
     kind = F.schema_of_variant(value)
-    is_number = kind.isin("BIGINT", "DOUBLE", "FLOAT", "INT", "SMALLINT", "TINYINT") | kind.startswith("DECIMAL")
-    return (
-        F.when(value.isNull(), raw_member(text, key))
-        .when(F.is_variant_null(value), F.lit(None).cast("string"))
-        .when(is_number, _number_as_written(text, value, key))
-        .when(kind.startswith("OBJECT") | kind.startswith("ARRAY"), raw_member(text, key))
-        .otherwise(value.cast("string"))
-    )
+    nested = value.isNull() | kind.startswith("OBJECT") | kind.startswith("ARRAY")
+    member = F.when(nested, raw_member(quoted, key)).when(~F.is_variant_null(value), value.cast("string"))
+    mark, quote = _mark(text), F.lit('"')
+    for sign in (F.concat(quote, mark), F.concat(mark, quote), mark):
+        member = F.replace(member, sign, F.lit(""))
+    return member
 
 
 def encode_post(id_: Column, selftext: Column, title: Column, created: Column) -> Column:

@@ -26,7 +26,7 @@ STORED = "stored"
 # Reject reasons in the order they are tested.
 REASONS = [INVALID_UTF8, MALFORMED_JSON, MISSING_ID, MISSING_FIELD, DUPLICATE_ID]
 
-_TEXT, _VALID, _OBJ, _ONE = "__pp_text", "__pp_valid", "__pp_obj", "__pp_one"
+_TEXT, _VALID, _JSON, _OBJ, _ONE = "__pp_text", "__pp_valid", "__pp_json", "__pp_obj", "__pp_one"
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
@@ -60,8 +60,9 @@ def _with_object(df: DataFrame, keys) -> DataFrame:
     staged = df.withColumn(_TEXT, payload.decode(F.col("value"))).withColumn(
         _VALID, payload.is_valid_utf8(F.col("value"))
     )
-    staged = staged.withColumn(_OBJ, payload.parse_object(F.col(_TEXT), keys))
-    return staged.withColumn(_ONE, payload.is_single_object(F.col(_TEXT), F.col(_OBJ), keys))
+    staged = staged.withColumn(_JSON, payload.with_numbers_quoted(F.col(_TEXT)))
+    staged = staged.withColumn(_OBJ, payload.parse_object(F.col(_JSON), keys))
+    return staged.withColumn(_ONE, payload.is_single_object(F.col(_JSON), F.col(_OBJ), keys))
 
 
 def _member(key: str):
@@ -80,7 +81,7 @@ def with_post_fields(df: DataFrame) -> DataFrame:
     staged = _with_object(df.drop("status", "id", "title", "selftext", "created"), payload.POST_KEYS)
     texts = {k: f"__pp_{k}" for k in payload.POST_KEYS}
     for k, c in texts.items():
-        staged = staged.withColumn(c, F.when(F.col(_ONE), payload.value_text(F.col(_TEXT), _member(k), k)))
+        staged = staged.withColumn(c, F.when(F.col(_ONE), payload.value_text(F.col(_TEXT), F.col(_JSON), _member(k), k)))
     present = {k: _member(k).isNotNull() | F.col(texts[k]).isNotNull() for k in payload.POST_KEYS}
     status = (
         F.when(F.col(_VALID) == F.lit(False), INVALID_UTF8)
@@ -94,7 +95,7 @@ def with_post_fields(df: DataFrame) -> DataFrame:
     out = staged.withColumn("id", F.when(ok | (F.col("status") == MISSING_FIELD), F.col(texts["id"])))
     for k in ("title", "selftext", "created"):
         out = out.withColumn(k, F.when(ok, F.col(texts[k])))
-    return emitted(out.drop(_TEXT, _VALID, _OBJ, _ONE, *texts.values()))
+    return emitted(out.drop(_TEXT, _VALID, _JSON, _OBJ, _ONE, *texts.values()))
 
 
 def with_lenient_body(df: DataFrame, out: str = "selftext", with_id: bool = False) -> DataFrame:
@@ -108,11 +109,11 @@ def with_lenient_body(df: DataFrame, out: str = "selftext", with_id: bool = Fals
     """
     keys = ("id", "selftext") if with_id else ("selftext",)
     staged = _with_object(df, keys)
-    body = payload.value_text(F.col(_TEXT), _member("selftext"), "selftext")
+    body = payload.value_text(F.col(_TEXT), F.col(_JSON), _member("selftext"), "selftext")
     staged = staged.withColumn(out, F.when(F.col(_ONE) & body.isNotNull(), body).otherwise(F.lit(FALLBACK_BODY)))
     if with_id:
-        staged = staged.withColumn("id", F.when(F.col(_ONE), payload.value_text(F.col(_TEXT), _member("id"), "id")))
-    return emitted(staged.drop(_TEXT, _VALID, _OBJ, _ONE))
+        staged = staged.withColumn("id", F.when(F.col(_ONE), payload.value_text(F.col(_TEXT), F.col(_JSON), _member("id"), "id")))
+    return emitted(staged.drop(_TEXT, _VALID, _JSON, _OBJ, _ONE))
 
 
 def with_decoded_text(df: DataFrame) -> DataFrame:

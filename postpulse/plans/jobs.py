@@ -86,9 +86,14 @@ def listing_publish(
 
 
 def post_rejects(spark: SparkSession, tables_dir: str, rejects_path: str | None = None) -> DataFrame:
-    """Write every message the ingest would not store, with its reason, to a rejects table."""
+    """Write every message the ingest would not store, with its reason, to a rejects table.
+
+    A message that the table already holds is not written again.
+    """
     rejects = RejectTable.create(spark, rejects_path or fresh_folder(spark, "post_rejects"))
-    rejects.write(ingest.reject_rows(ingest_outcomes(spark, tables_dir)), f"batch-{uuid.uuid4().hex}")
+    known = rejects.read().select(*MESSAGE_KEY)
+    new = ingest.reject_rows(ingest_outcomes(spark, tables_dir)).join(known, MESSAGE_KEY, "left_anti")
+    rejects.write(new, f"batch-{uuid.uuid4().hex}")
     return rejects.read()
 
 

@@ -112,3 +112,24 @@ def test_repeated_and_nested_numbers(spark):
     assert got[1] == ("x", "a", "t", "1.50")
     assert got[2] == ("-0.0", "a", "t", "c")
     assert got[3] == ("x", '{"k":[1,true,null,"s"]}', "false", "c")
+
+
+def test_numbers_as_written_at_any_depth(spark):
+    # Made-up payloads: numbers inside nested values, next to texts that look like numbers, and in places where none may stand.
+    escapes = r'\u4e2d\"' * 30_000
+    values = [
+        '{"id":"x","selftext":{"b":1,"a":2.50},"title":"t","created":"c"}',
+        '{"id":"x","selftext":"a 1.50, \\"2.0\\": 3","title":[1.0,-2E+3,{"n":0.10}],"created":1.0,"m":{"created":1.00}}',
+        '{1:2,"id":"x","selftext":"a","title":"t","created":"c"}',
+        '{"id":01,"selftext":"a","title":"t","created":"c"}',
+        '{"id":1.,"selftext":"a","title":"t","created":"c"}',
+        '{"id":"x","selftext":"' + escapes + '","title":1e999,"created":123456789012345678901234567890.10}',
+    ]
+    rows = [(None, v.encode(), "t", 0, i, None, 0) for i, v in enumerate(values)]
+    table = spark.createDataFrame(rows, ENVELOPE)
+    got = {r.offset: (r.status, r.selftext, r.title, r.created) for r in with_post_fields(table).collect()}
+    assert got[0] == ("ok", '{"b":1,"a":2.50}', "t", "c")
+    assert got[1] == ("ok", 'a 1.50, "2.0": 3', '[1.0,-2E+3,{"n":0.10}]', "1.0")
+    assert [got[i][0] for i in (2, 3, 4)] == ["malformed_json"] * 3
+    assert got[5] == ("ok", '中"' * 30_000, "1e999", "123456789012345678901234567890.10")
+    assert with_lenient_body(table.where("offset = 0")).first().selftext == '{"b":1,"a":2.50}'

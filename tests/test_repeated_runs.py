@@ -42,6 +42,11 @@ def test_inserting_a_batch_again_inserts_nothing(spark, small_dir, scratch):
     assert jobs.insert_batch(spark, small_dir, f"{scratch}/posts").count() == 0
 
 
+def test_rejects_are_written_once(spark, small_dir, scratch):
+    first = batch_jobs.post_rejects(spark, small_dir, f"{scratch}/rejects").count()
+    assert first and batch_jobs.post_rejects(spark, small_dir, f"{scratch}/rejects").count() == first
+
+
 def test_listings_can_be_published_again(spark, small_dir, scratch):
     sent = batch_jobs.listing_publish(spark, small_dir, n=3, store=scratch).count()
     assert batch_jobs.listing_publish(spark, small_dir, n=3, store=scratch).count() == sent
