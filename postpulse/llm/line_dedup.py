@@ -1,107 +1,218 @@
-"""Repeated passages across documents, found by hashing lines.
-
-Lines are normalised (A-Z lower-cased, white space collapsed) and hashed; equal
-lines are grouped over the whole corpus. The occurrence earliest by (doc_id,
-line) stays, later ones go, but only as part of a passage: neighbouring
-repeated lines that hold at least ``min_words`` words together. Short lines
-that many texts share, such as a heading or a licence notice, stay.
+"""Repeated passages across documents, found by hashing lines and pieces of lines.
+
+Units are lines; a long line is cut into pieces of about ten words, before each
+word whose own hash is the least around it. So a copied passage gives the same
+units wherever in a line it starts. Units are normalised (A-Z lower-cased, white
+space collapsed), hashed and grouped over the whole corpus. The occurrence
+earliest by (doc_id, start) stays. Neighbouring units that an earlier place holds
+make up a passage, which is then followed word by word beyond them to where the
+texts part. It goes if it has at least ``min_words`` words, so short lines that many
+texts share, such as a heading or a licence notice, stay.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
-from hashlib import blake2b
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
-from postpulse.llm.staging import documents, staged
+from postpulse.llm.staging import documents, in_one_column, staged
 from postpulse.llm.words import slices, utf8
 
 MIN_WORDS = 50
 
-_LINES = "doc_id long, line int, part int, start long, length long, words int, digest binary"
-
-
-def _hashed_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+#: A cut's word has the least hash among so many words on either side.
+_AROUND = 5
+#: Characters beside a passage within which it is followed.
+_BESIDE = 400
+_MAX_WORDS_KNOWN = 500_000
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+_WHITE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+_WORD = re.compile(r"[^\x20\x09-\x0D]+")
+_LINE_START = re.compile(r"(?:(?:(?<=\n)|\A)[\x20\x09\x0B-\x0D]+)?\Z")
+_LINE_END = re.compile(r"(?:[\x20\x09\x0B-\x0D]+(?=\n|\Z))?")
+
+_UNITS = "doc_id long, row_key long, part int, start int, end int, words int, digest long"
+
+
+class _Hashes(dict):
+    def __missing__(self, word: bytes) -> int:
+        self[word] = value = xxh64_intdigest(word)
+        return value
+
+
+def units(text: bytes, hashes: dict[bytes, int]) -> tuple[np.ndarray, ...]:
+    """Start, end, number of words and digest of each unit of a text; places count code points."""
+    data = np.frombuffer(text, np.uint8)
+    white = np.concatenate([[True], _WHITE[data], [True]])
+    edges = np.flatnonzero(white[1:] != white[:-1])
+    starts, ends = edges[::2], edges[1::2]
+    words = text.lower().split()
+    if not words:
+        return (np.zeros(0, np.int64),) * 4
+    hashed = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
+    padded = np.concatenate([np.zeros(_AROUND, np.uint64), hashed, np.zeros(_AROUND, np.uint64)])
+    near = np.lib.stride_tricks.sliding_window_view(padded, _AROUND)
+    cut = (hashed < near[: len(words)].min(axis=1)) & (hashed <= near[_AROUND + 1 :].min(axis=1))
+    lines = np.searchsorted(starts, np.flatnonzero(data == 10))
+    cut[lines[lines < len(words)]] = cut[0] = True
+    first = np.flatnonzero(cut)
+    sizes = np.diff(np.append(first, len(words)))
+    powers = np.multiply.accumulate(np.full(sizes.max(), _FACTOR))
+    digest = np.add.reduceat(hashed * powers[np.arange(len(words)) - np.repeat(first, sizes)], first)
+    places = np.append(0, np.cumsum((data & 0xC0) != 0x80))
+    return places[starts[first]], places[ends[first + sizes - 1]], sizes, digest.view(np.int64)
+
+
+def _hashed_units(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    hashes = _Hashes()
     for batch in slices(batches):
-        rows = []
-        for doc_id, text in zip(batch.column("doc_id").to_pylist(), utf8(batch, "text"), strict=True):
-            start = part = 0
-            for number, line in enumerate(text.split(b"\n")):
-                length = len(line) if line.isascii() else len(line.decode("utf-8", "replace"))
-                if words := line.lower().split():
-                    digest = blake2b(b" ".join(words), digest_size=16).digest()
-                    rows.append((doc_id, number, part, start, length, len(words), digest))
-                    part += 1
-                start += length + 1
-        if rows:
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), _TYPES, strict=True)], [f.split()[0] for f in _LINES.split(", ")]
-            )
-
-
-_TYPES = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.int32(), pa.binary()]
-
-
-def _repeated_lines(docs: DataFrame, min_words: int) -> DataFrame:
-    """Every line to remove, with its passage and the line that stays in its place."""
-    narrow = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    lines = staged(narrow.mapInArrow(_hashed_lines, _LINES), "line-digests")
+        if len(hashes) > _MAX_WORDS_KNOWN:
+            hashes.clear()
+        found = [units(text, hashes) for text in utf8(batch, "text")]
+        counts = [len(f[0]) for f in found]
+        owner = pa.array(np.repeat(np.arange(len(counts)), counts))
+        start, end, words, digest = (np.concatenate(c) for c in zip(*found, strict=True))
+        part = np.concatenate([np.arange(n) for n in counts])
+        columns = [batch.column("doc_id").take(owner), batch.column("row_key").take(owner)]
+        columns += [pa.array(c, pa.int32()) for c in (part, start, end, words)] + [pa.array(digest, pa.int64())]
+        yield pa.RecordBatch.from_arrays(columns, [f.split()[0] for f in _UNITS.split(", ")])
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    """(doc_id, row_key, text); the key tells rows apart that share a doc_id but not their text."""
+    doc_id, text = F.col("doc_id").cast("long"), F.col("text").cast("string")
+    return docs.select(doc_id.alias("doc_id"), F.xxhash64(doc_id, text).alias("row_key"), text.alias("text"))
+
+
+def _runs(texts: DataFrame) -> DataFrame:
+    """Neighbouring units that earlier places hold, with the places where their first and last unit stand first."""
+    found = staged(texts.select("doc_id", "row_key", "text").mapInArrow(_hashed_units, _UNITS), "line-digests")
     first = (
-        lines.groupBy("digest")
-        .agg(F.min(F.struct("doc_id", "line", "start")).alias("first"), F.count("*").alias("n"))
+        found.groupBy("digest")
+        .agg(F.min(F.struct("doc_id", "start", "end", "row_key")).alias("first"), F.count("*").alias("n"))
         .where("n > 1")
         .drop("n")
     )
     # a table of its own, so that the join can split the rows of a very common line
-    first = staged(first, "repeated-lines")
-    again = lines.join(first, "digest").where(
-        "not (doc_id <=> first.doc_id and line = first.line)"
-    )
-    passage = Window.partitionBy("doc_id", "passage")
+    again = found.join(staged(first, "repeated-lines"), "digest").where("not (row_key = first.row_key and start = first.start)")
+    order = F.row_number().over(Window.partitionBy("row_key").orderBy("part"))
     return (
-        again.select("doc_id", "line", "part", "start", "length", "words", "first")
-        .distinct()
-        .withColumn("passage", F.col("part") - F.row_number().over(Window.partitionBy("doc_id").orderBy("part")))
-        .withColumn("passage_words", F.sum("words").over(passage))
-        .where(F.col("passage_words") >= min_words)
+        again.dropDuplicates(["row_key", "part"])
+        .withColumn("passage", F.col("part") - order)
+        .groupBy("row_key", "passage")
+        .agg(F.first("doc_id").alias("doc_id"), F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("words"),
+             F.min_by("first", "part").alias("opens"), F.max_by("first", "part").alias("closes"))
     )
 
 
+def followed(text: str, other: str, forward: bool) -> tuple[int, int, int]:
+    """How many words two texts share from their beginning, or before their end, and the characters these take of each."""
+    sides = [list(_WORD.finditer(t)) for t in (text, other)]
+    if max(len(text), len(other)) >= _BESIDE:  # cut off, perhaps within a word
+        sides = [words[:-1] if forward else words[1:] for words in sides]
+    same = 0
+    for a, b in zip(*(sides if forward else (words[::-1] for words in sides)), strict=False):
+        if a[0].encode().lower() != b[0].encode().lower():
+            break
+        same += 1
+    if not same:
+        return 0, 0, 0
+    if forward:
+        return same, sides[0][same - 1].end(), sides[1][same - 1].end()
+    return same, len(text) - sides[0][-same].start(), len(other) - sides[1][-same].start()
+
+
+def _follow(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches, 1024):
+        rows = []
+        for row in batch.to_pylist():
+            beside = dict.fromkeys(range(4), "") | {x["side"]: x["beside"] for x in row["sides"]}
+            left, before, first_before = followed(beside[0], beside[1], False)
+            right, behind, _ = followed(beside[2], beside[3], True)
+            # white space between the passage and an end of its line goes along
+            before += len(_LINE_START.search(beside[0][: len(beside[0]) - before])[0])
+            behind += len(_LINE_END.match(beside[2], behind)[0])
+            rows.append({
+                "doc_id": row["doc_id"], "row_key": row["row_key"], "start": row["start"] - before, "end": row["end"] + behind,
+                "n_words": row["words"] + left + right, "first_doc_id": row["opens"]["doc_id"],
+                "first_start": row["opens"]["start"] - first_before,
+            })
+        yield pa.RecordBatch.from_pylist(rows, _PASSAGE)
+
+
+_PASSAGE = pa.schema([(c, pa.int64()) for c in ("doc_id", "row_key", "start", "end", "n_words", "first_doc_id", "first_start")])
+_PASSAGE_DDL = ", ".join(f"{c} long" for c in _PASSAGE.names)
+
+
+def _passages(texts: DataFrame, min_words: int) -> DataFrame:
+    """The passages to remove, followed to their ends."""
+    runs = staged(_runs(texts), "repeated-runs")
+    # the text beside each end of a run, and beside the same words where they stand first
+    edge = lambda side, key, at, forward: F.struct(F.lit(side).alias("side"), key.alias("key"), at.alias("at"), F.lit(forward).alias("forward"))
+    c = F.col
+    edges = runs.select("row_key", "passage", F.inline(F.array(
+        edge(0, c("row_key"), c("start"), False), edge(1, c("opens.row_key"), c("opens.start"), False),
+        edge(2, c("row_key"), c("end"), True), edge(3, c("closes.row_key"), c("closes.end"), True),
+    )))
+    wanted = edges.groupBy("key").agg(F.collect_set(F.struct("at", "forward")).alias("places"))
+    place = F.explode("places").alias("place")
+    size = F.least(c("place.at"), F.lit(_BESIDE))
+    beside = F.when(c("place.forward"), F.substring("text", c("place.at") + 1, F.lit(_BESIDE))).otherwise(
+        F.substring("text", c("place.at") - size + 1, size)
+    )
+    cut = wanted.join(texts.select(c("row_key").alias("key"), "text"), "key").select("key", "text", place)
+    known = cut.select("key", "place.at", "place.forward", beside.alias("beside")).distinct()
+    sides = edges.join(known, ["key", "at", "forward"]).groupBy("row_key", "passage").agg(F.collect_list(F.struct("side", "beside")).alias("sides"))
+    whole = runs.join(sides, ["row_key", "passage"]).select("doc_id", "row_key", "start", "end", "words", "opens", "sides")
+    return whole.mapInArrow(_follow, _PASSAGE_DDL).where(c("n_words") >= min_words)
+
+
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Passages to remove: (doc_id, start, length, n_words, first_doc_id, first_start).
 
     ``start`` and ``length`` count code points in the original text, line ends
-    between the lines included; ``first_*`` say where the first line's kept copy
-    is. Null and empty texts and blank lines take no part. Rows that repeat a
-    doc_id count as one document.
+    within the passage included; ``first_*`` say where its beginning is kept. Null
+    and empty texts and blank lines take no part. Rows that repeat both a doc_id
+    and its text count as one document. Two passages of a text may touch.
     """
-    end = F.max(F.col("start") + F.col("length"))
-    return (
-        _repeated_lines(docs, min_words)
-        .groupBy("doc_id", "passage")
-        .agg(
-            F.min("start").alias("start"),
-            (end - F.min("start")).alias("length"),
-            F.sum("words").alias("n_words"),
-            F.min_by("first", "start").alias("first"),
-        )
-        .select("doc_id", "start", "length", "n_words", F.col("first.doc_id").alias("first_doc_id"), F.col("first.start").alias("first_start"))
+    return _passages(_texts(docs), min_words).select(
+        "doc_id", "start", (F.col("end") - F.col("start")).alias("length"), "n_words", "first_doc_id", "first_start"
     )
 
 
 def without_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` with those passages cut out of ``text``; other columns and rows as they were."""
-    gone = (
-        _repeated_lines(docs, min_words)
-        .groupBy(F.col("doc_id").alias("cut_id"))
-        .agg(F.collect_set("line").alias("cut_lines"))
+    spans = F.array_sort(F.collect_list(F.struct("start", "end")))
+    gone = staged(_passages(_texts(docs), min_words), "repeated-passages").groupBy("row_key").agg(spans.alias("spans"))
+    key = F.xxhash64(F.col("row.doc_id").cast("long"), F.col("row.text").cast("string"))
+    text, zero = F.col("row.text"), F.array(F.lit(0).cast("long"))
+    size = F.length(text).cast("long")
+    char = lambda at: F.substring(text, at.cast("int"), F.lit(1))
+
+    def with_line_end(span: Column) -> Column:
+        """A passage of whole lines takes one of the line ends around it along."""
+        start, end = span["start"], span["end"]
+        opens = (start == 0) | (char(start) == "\n")
+        return F.struct(
+            F.when(opens & (start > 0) & (end == size), start - 1).otherwise(start).alias("start"),
+            F.when(opens & (end < size) & (char(end + 1) == "\n"), end + 1).otherwise(end).alias("end"),
+        )
+
+    # what lies between the end of one passage and the start of the next
+    kept = F.zip_with(
+        F.concat(zero, F.col("spans.end")), F.concat(F.col("spans.start"), F.array(size)),
+        lambda a, b: F.substring(text, (a + 1).cast("int"), F.greatest(b - a, F.lit(0)).cast("int")),
     )
-    kept = F.filter(F.split("text", "\n"), lambda _, number: ~F.array_contains("cut_lines", number))
-    text = F.when(F.col("cut_lines").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    return docs.join(gone, F.col("doc_id").eqNullSafe(F.col("cut_id")), "left").withColumn("text", text).select(*docs.columns)
+    joined = in_one_column(docs).withColumn("row_key", key).join(gone, "row_key", "left")
+    joined = joined.withColumn("spans", F.transform("spans", with_line_end))
+    new = F.when(F.col("spans").isNull(), text).otherwise(F.array_join(kept, ""))
+    return joined.select(F.col("row").withField("text", new).alias("row")).select("row.*")
 
 
 def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from math import gcd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from postpulse.llm.staging import documents, staged
+from postpulse.llm.staging import documents, in_one_column, staged
 
 WEIGHTS = (3, 1, 2)
 TOTAL_SHARE = 1.5
@@ -145,9 +145,9 @@ def mixed(docs: DataFrame) -> DataFrame:
 def mix_documents(docs: DataFrame) -> DataFrame:
     """``docs`` as the mix takes them: rows left out, once or twice, columns as they were."""
     times = mixed(docs).where("times > 0").groupBy(F.col("doc_id").alias("mix_id")).agg(F.max("times").alias("mix_times"))
-    taken = docs.join(times, F.col("doc_id").eqNullSafe(F.col("mix_id")))
+    taken = in_one_column(docs).join(times, F.col("row.doc_id").eqNullSafe(F.col("mix_id")))
     copies = F.explode(F.sequence(F.lit(1), F.col("mix_times").cast("int")))
-    return taken.select(*docs.columns, copies.alias("mix_copy")).select(*docs.columns)
+    return taken.select("row", copies).select("row.*")
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

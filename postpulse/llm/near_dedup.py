@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from postpulse.llm.components import smallest_reachable
 from postpulse.llm.shingles import MinHash, Shingling
-from postpulse.llm.staging import documents, staged
+from postpulse.llm.staging import documents, in_one_column, staged
 
 
 @dataclass(frozen=True)
@@ -167,7 +167,7 @@ class NearDuplicates:
 def keep_one_of_each(docs: DataFrame, method: NearDuplicates = NearDuplicates()) -> DataFrame:
     """The documents without near copies of an earlier one, with their columns as they were."""
     dropped = method.grouped(docs).where("not kept").select(F.col("doc_id").alias("dropped_id")).distinct()
-    return docs.join(dropped, F.col("doc_id") == F.col("dropped_id"), "left_anti")
+    return in_one_column(docs).join(dropped, F.col("row.doc_id") == F.col("dropped_id"), "left_anti").select("row.*")
 
 
 def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:

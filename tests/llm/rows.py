@@ -7,7 +7,8 @@ import random
 from pyspark.sql import DataFrame, SparkSession
 
 #: Columns of the documents table, and others with names the operators use themselves.
-SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, id long, n long, key string, part long, kept boolean"
+SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, id long, n long, key string, part long, kept boolean, "
+SCHEMA += "row_key long, row string, spans string, dropped_id long, kept_id long, mix_id long, mix_times long"
 WORDS = "river mill bridge water road night morning rain stone field sheep market letter winter garden window".split()
 
 
@@ -25,7 +26,7 @@ def texts(seed: int = 1, count: int = 30) -> dict[int, str | None]:
 
 def frame(spark: SparkSession, found: dict[int, str | None], repeat: tuple[int, ...] = ()) -> DataFrame:
     rows = [
-        (i, t, None if i % 7 == 3 else "en", None if i % 5 == 4 else f"s{i % 5}", len(t or ""), 1, 2, "k", 3, True)
+        (i, t, None if i % 7 == 3 else "en", None if i % 5 == 4 else f"s{i % 5}", len(t or ""), 1, 2, "k", 3, True, 4, "r", "s", 5, 6, 7, 8)
         for i, t in [*found.items(), *((i, found[i]) for i in repeat)]
     ]
     return spark.createDataFrame(rows, SCHEMA)

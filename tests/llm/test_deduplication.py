@@ -86,6 +86,37 @@ def test_repeated_passages_go_and_short_lines_stay(spark):
     assert all(left[i] == t for i, t in found.items() if i not in (301, 303))
 
 
+def test_passages_inside_lines_equal_a_search_of_all_places(spark):
+    rng = random.Random(11)
+    passages = [sentence(rng, rng.randint(44, 90)) for _ in range(12)]
+    found = {}
+    for i in range(120):
+        # a word of its own on either side, so that no copy is longer by chance
+        parts = [f"{sentence(rng, rng.randint(1, 80))} {i}", passages[i % 12], f"{i} {sentence(rng, rng.randint(1, 80))}"]
+        found[i] = parts[0] + rng.choice(" \n") + parts[1] + rng.choice(" \n") + parts[2]
+    want, seen = set(), {}
+    for i, text in found.items():  # the longest run of words that an earlier text holds
+        words = text.split()
+        runs = {tuple(words[a : a + 50]): a for a in range(len(words) - 49)}
+        if shared := sorted(a for run, a in runs.items() if run in seen):
+            assert shared == list(range(shared[0], shared[-1] + 1))
+            want.add((i, " ".join(words[shared[0] : shared[-1] + 50])))
+        seen |= {run: i for run in runs}
+    got = [(r["doc_id"], " ".join(found[r["doc_id"]][r["start"] :][: r["length"]].split()), r["n_words"]) for r in repeated_passages(frame(spark, found)).collect()]
+    assert want and len(got) == len(want) and {g[:2] for g in got} == want
+    assert all(len(text.split()) == n for _, text, n in got)
+    left = {r["doc_id"]: r["text"].split() for r in without_repeats(frame(spark, found)).collect()}
+    assert all(len(left[i]) == len(found[i].split()) - sum(n for j, _, n in got if j == i) for i in found)
+
+
+def test_a_passage_stays_in_other_texts_of_the_same_id(spark):
+    rng = random.Random(12)
+    long, other = sentence(rng, 60), sentence(rng, 60)
+    rows = [(1, f"a\n{long}"), (2, f"b\n{long}"), (2, f"b\n{other}"), (None, f"c\n{long}")]
+    left = without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r["text"] for r in left) == sorted(["a", "b", f"b\n{other}", f"c\n{long}"])
+
+
 def test_no_documents(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert NearDuplicates().grouped(none).count() == repeated_passages(none).count() == without_repeats(none).count() == 0
