@@ -29,7 +29,7 @@ MIN_WORDS = 50
 #: A cut's word has the least hash among so many words on either side.
 _AROUND = 5
 #: Characters beside a passage within which it is followed.
-_BESIDE = 400
+_BESIDE = 300
 _MAX_WORDS_KNOWN = 500_000
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _WHITE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])

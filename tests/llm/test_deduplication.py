@@ -92,7 +92,7 @@ def test_passages_inside_lines_equal_a_search_of_all_places(spark):
     found = {}
     for i in range(120):
         # a word of its own on either side, so that no copy is longer by chance
-        parts = [f"{sentence(rng, rng.randint(1, 80))} {i}", passages[i % 12], f"{i} {sentence(rng, rng.randint(1, 80))}"]
+        parts = [f"{sentence(rng, rng.randint(1, 80))} {i}x", passages[i % 12], f"{i}y {sentence(rng, rng.randint(1, 80))}"]
         found[i] = parts[0] + rng.choice(" \n") + parts[1] + rng.choice(" \n") + parts[2]
     want, seen = set(), {}
     for i, text in found.items():  # the longest run of words that an earlier text holds
