@@ -136,6 +136,13 @@ def batch_sentiment_all(
     return spark.read.schema(PAGE).parquet(*done)
 
 
+def post_table_compact(spark: SparkSession, table_path: str) -> DataFrame:
+    """Join the post table's many small files into few; return the table as it reads afterwards."""
+    table = PostTable(spark, table_path)
+    table.compact()
+    return table.read()
+
+
 def listing_backfill(spark: SparkSession, tables_dir: str, table_path: str, tag: str | None = None) -> DataFrame:
     """Store the posts of all listing snapshots into the post table, once per id.
 

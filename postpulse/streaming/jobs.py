@@ -211,9 +211,9 @@ def ingest_resume(spark: SparkSession, tables_dir: str, table_path: str, work: s
     )
     sink = ingest_job.IngestSink.at(spark, table_path, f"{work}/state", offsets=offsets)
     run_ingest(resumed, sink, f"{work}/checkpoint")
-    log = sink.log.read().where(F.col("outcome") == "stored")
-    return log.select(
-        "id", "title", "selftext", F.col("topic").alias("subreddit"), "created", "topic", "partition", "offset"
+    log = sink.log.read().where(F.col("outcome") == "stored").select("id", "topic", "partition", "offset")
+    return log.join(sink.table.read(), "id").select(
+        "id", "title", "selftext", "subreddit", "created", "topic", "partition", "offset"
     )
 
 
