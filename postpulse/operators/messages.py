@@ -98,6 +98,18 @@ def with_post_fields(df: DataFrame) -> DataFrame:
     return emitted(out.drop(_TEXT, _VALID, _JSON, _OBJ, _ONE, *texts.values()))
 
 
+def with_readable_fields(df: DataFrame) -> DataFrame:
+    """Add id, title, selftext and created as far as ``value`` can be read.
+
+    Damaged characters are replaced and absent members are NULL; all four are NULL
+    unless the payload is exactly one strict JSON object.
+    """
+    staged = _with_object(df.drop(*payload.POST_KEYS), payload.POST_KEYS)
+    for k in payload.POST_KEYS:
+        staged = staged.withColumn(k, F.when(F.col(_ONE), payload.value_text(F.col(_TEXT), F.col(_JSON), _member(k), k)))
+    return emitted(staged.drop(_TEXT, _VALID, _JSON, _OBJ, _ONE))
+
+
 def with_lenient_body(df: DataFrame, out: str = "selftext", with_id: bool = False) -> DataFrame:
     """Add the live stream's body of ``value``.
 

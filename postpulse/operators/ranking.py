@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from postpulse.sources.storage import fresh_folder
+
 
 def default_spread(df: DataFrame) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
@@ -50,3 +52,24 @@ def top_k(df: DataFrame, order: list[Column], k: int, rank_col: str = "rank") ->
         return df.limit(0).withColumn(rank_col, F.lit(None).cast("int"))
     head = df.orderBy(*order).limit(k)
     return head.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))
+
+
+def with_running_count(values: DataFrame, group_cols: list[str], value: str, n: str, out: str = "running") -> DataFrame:
+    """Add how many values of a row's group are no greater than its own.
+
+    ``values`` has one row per group and distinct value, with its count in column
+    ``n``. Rows are dealt out by range, so a huge group is spread over many tasks:
+    each counts its own stretch, and the small table of the stretches' totals gives
+    what lies before it.
+    """
+    spark = values.sparkSession
+    path = fresh_folder(spark, "running-counts")
+    dealt = values.repartitionByRange(*group_cols, value).withColumn("__pp_part", F.spark_partition_id())
+    dealt.write.parquet(path)  # written once, since ranges are drawn anew each time they are computed
+    dealt = spark.read.schema(dealt.schema).parquet(path)
+    totals = dealt.groupBy(*group_cols, "__pp_part").agg(F.sum(n).alias("__pp_total"))
+    earlier = Window.partitionBy(*group_cols).orderBy("__pp_part").rowsBetween(Window.unboundedPreceding, -1)
+    before = totals.select(*group_cols, "__pp_part", F.coalesce(F.sum("__pp_total").over(earlier), F.lit(0)).alias("__pp_before"))
+    within = Window.partitionBy(*group_cols, "__pp_part").orderBy(value)
+    counted = dealt.withColumn("__pp_within", F.sum(n).over(within)).join(before, [*group_cols, "__pp_part"])
+    return counted.select(*values.columns, (F.col("__pp_before") + F.col("__pp_within")).alias(out))

@@ -53,6 +53,14 @@ INGEST_OFFSETS = T.StructType([
     T.StructField("committed_at", T.TimestampType()),
 ])
 
+# One row per time an ingest was done with a message: stored it or turned it down.
+HANDLED = T.StructType([
+    T.StructField("topic", T.StringType()),
+    T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()),
+    T.StructField("handled_at", T.TimestampType()),
+])
+
 LEXICON = T.StructType([
     T.StructField("token", T.StringType()),
     T.StructField("valence", T.DoubleType()),
@@ -78,6 +86,7 @@ SCHEMAS = {
     "post_store": POST,
     "listing_snapshots": LISTING,
     "ingest_offsets": INGEST_OFFSETS,
+    "ingest_log": HANDLED,
     "sentiment_lexicon": LEXICON,
     "modifier_words": MODIFIERS,
 }
@@ -108,6 +117,10 @@ def ingest_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "ingest_offsets")
 
 
+def ingest_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "ingest_log")
+
+
 def sentiment_lexicon(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "sentiment_lexicon")
 
