@@ -95,3 +95,8 @@ def id_type(spec: str) -> str:
 def encoder(spec: str) -> Encoder:
     """The task's encoder; later tasks of the same worker find the words it knows."""
     return Encoder(spec)
+
+
+def forget() -> None:
+    """Free the words that an earlier job's tasks learned in this worker, for tasks that need the memory themselves."""
+    encoder.cache_clear()
