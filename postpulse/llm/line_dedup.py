@@ -23,6 +23,7 @@ from xxhash import xxh64_intdigest
 
 from postpulse.llm.staging import documents, in_one_column, staged
 from postpulse.llm.words import slices, utf8
+from postpulse.operators.joins import broadcast_if_small
 
 MIN_WORDS = 50
 
@@ -103,7 +104,8 @@ def _runs(texts: DataFrame) -> DataFrame:
     again = found.join(staged(first, "repeated-lines"), "digest").where("not (row_key = first.row_key and start = first.start)")
     order = F.row_number().over(Window.partitionBy("row_key").orderBy("part"))
     return (
-        again.dropDuplicates(["row_key", "part"])
+        again.repartition("row_key")  # serves all three steps below
+        .dropDuplicates(["row_key", "part"])
         .withColumn("passage", F.col("part") - order)
         .groupBy("row_key", "passage")
         .agg(F.first("doc_id").alias("doc_id"), F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("words"),
@@ -209,7 +211,7 @@ def without_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         F.concat(zero, F.col("spans.end")), F.concat(F.col("spans.start"), F.array(size)),
         lambda a, b: F.substring(text, (a + 1).cast("int"), F.greatest(b - a, F.lit(0)).cast("int")),
     )
-    joined = in_one_column(docs).withColumn("row_key", key).join(gone, "row_key", "left")
+    joined = in_one_column(docs).withColumn("row_key", key).join(broadcast_if_small(gone), "row_key", "left")
     joined = joined.withColumn("spans", F.transform("spans", with_line_end))
     new = F.when(F.col("spans").isNull(), text).otherwise(F.array_join(kept, ""))
     return joined.select(F.col("row").withField("text", new).alias("row")).select("row.*")
