@@ -169,8 +169,9 @@ def _passages(texts: DataFrame, min_words: int) -> DataFrame:
         F.substring("text", c("place.at") - size + 1, size)
     )
     cut = wanted.join(texts.select(c("row_key").alias("key"), "text"), "key").select("key", "text", place)
-    known = cut.select("key", "place.at", "place.forward", beside.alias("beside")).distinct()
-    sides = edges.join(known, ["key", "at", "forward"]).groupBy("row_key", "passage").agg(F.collect_list(F.struct("side", "beside")).alias("sides"))
+    known = cut.select("key", "place.at", "place.forward", beside.alias("beside"))
+    # a set, since repeated rows give the same text again
+    sides = edges.join(known, ["key", "at", "forward"]).groupBy("row_key", "passage").agg(F.collect_set(F.struct("side", "beside")).alias("sides"))
     whole = runs.join(sides, ["row_key", "passage"]).select("doc_id", "row_key", "start", "end", "words", "opens", "sides")
     return whole.mapInArrow(_follow, _PASSAGE_DDL).where(c("n_words") >= min_words)
 
