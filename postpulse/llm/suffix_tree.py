@@ -1,26 +1,29 @@
 """Language-model scores of texts by a probabilistic suffix tree over words.
 
-The tree's states are contexts: none, the word before, or the two words before.
-A context becomes a state if it is frequent and if its own next-word counts
-predict better than the next shorter state, tested on each word with that word
-left out of the counts. A word's probability comes from the longest state that
-fits, smoothed with the shorter ones; at the root a word never seen has the
-share of words seen once. Each text closes with an end token, which is also
-what the first word follows.
-
-Word and follower counts are the corpus-sized part. Texts are read once and cut
-into chunks that list each distinct word once; counts are summed over the
-chunks, and each chunk gets those of its own words back. No task sees all words.
+The tree's states are contexts: none, or the one, two or three words before. A
+context becomes a state if training texts hold it ``LEAST_COUNT`` times and if it
+predicts its next words better than the next shorter context does, tested on each
+word with that word left out of the counts. A word's probability comes from the
+longest state that fits, smoothed with the shorter ones; at the root a word never
+seen has the share of words seen once. Each text closes with an end token, which
+is also what the first word follows.
+
+The tree grows with the corpus and is never in one place. Texts are read once and
+cut into chunks. A chunk asks for the corpus counts of its own word sequences,
+each listed once; the sums are made in buckets of sequences and sent back to the
+chunks that asked. Sequences are told apart by 64-bit digests, single words by
+their text.
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,46 +32,51 @@ from postpulse.llm.staging import documents, staged
 from postpulse.llm.words import WordIds, slices, utf8
 
 CHUNK_WORDS = 1 << 20
-#: A context must precede this share of all tokens, so there are at most 1,000 of each length.
-LEAST_SHARE = 1e-3
+#: How often training texts must hold a context, and its words at most.
+LEAST_COUNT, LONGEST = 100, 3
 #: How much better (in nats) a context must predict its next words than the shorter one.
 LEAST_GAIN = 10.0
 END = b"\n"
-#: A follower's state and count travel as one number, with the count in its lower bits.
-COUNT_BITS = 48
 
-_CHUNK = "chunk long, doc_ids array<long>, held_out array<boolean>, sizes array<long>, tokens binary, words array<binary>, counts array<long>"
+_CHUNK = "chunk long, docs string, sizes binary, learned binary, tokens binary, digests binary, words array<binary>, counts array<long>"
+_ASKED = "bucket long, chunk long, kind string, keys binary, amounts binary"
+_ANSWER = "chunk long, kind string, bucket long, data binary"
 _SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-_CHUNK_NAMES = [f.split()[0] for f in _CHUNK.split(", ")]
-_LONGS = pa.list_(pa.int64())
-_CHUNK_TYPES = [pa.int64(), _LONGS, pa.list_(pa.bool_()), _LONGS, pa.binary(), pa.list_(pa.binary()), _LONGS]
+#: Gains are summed as whole numbers of this part of a nat, so that their order doesn't matter.
+_GAIN_UNIT = 1 / 1024
 
-#: Contexts of one length: their words, oldest first, and their numbers.
-Contexts = dict[tuple[bytes, ...], int]
 
+def _names(ddl: str) -> list[str]:
+    return [field.split()[0] for field in ddl.split(", ")]
 
-def _pressed(ids: np.ndarray) -> bytes:
-    """Word numbers compressed: bytes of one significance lie together, the upper ones are mostly zero."""
-    return pa.compress(ids.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
 
+def _pressed(numbers: np.ndarray) -> bytes:
+    """64-bit numbers compressed: bytes of one significance lie together, the upper ones are mostly zero."""
+    planes = np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, 8).T.tobytes()
+    return len(numbers).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
 
-def _unpressed(data: bytes | pa.Buffer, n: int) -> np.ndarray:
-    planes = np.frombuffer(pa.decompress(data, 4 * n, "zstd"), np.uint8).reshape(4, n)
-    return np.ascontiguousarray(planes.T).view("<u4").ravel()
+
+def _unpressed(data: bytes) -> np.ndarray:
+    n = int.from_bytes(data[:8], "little")
+    planes = np.frombuffer(pa.decompress(data[8:], 8 * n, "zstd", asbytes=True), np.uint8).reshape(8, n)
+    return np.ascontiguousarray(planes.T).view(np.int64).ravel()
 
 
 def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut texts into chunks: each text as numbers of words, each distinct word with its training count."""
     chunk = TaskContext.get().partitionId() << 32
     known, docs, held = WordIds(), [], 0
+    types = [pa.int64(), pa.string(), *[pa.binary()] * 4, pa.list_(pa.binary()), pa.list_(pa.int64())]
 
     def closed() -> pa.RecordBatch:
         sizes = np.array([len(ids) for _, _, ids in docs])
         tokens = np.concatenate([ids for _, _, ids in docs])
-        learned = tokens[np.repeat([not held_out for _, held_out, _ in docs], sizes)]
-        counts = np.bincount(learned, minlength=len(known))
-        row = (chunk, [d for d, _, _ in docs], [h for _, h, _ in docs], sizes, _pressed(tokens), list(known), counts)
-        return pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip(row, _CHUNK_TYPES, strict=True)], _CHUNK_NAMES)
+        learned = np.array([not held_out for _, held_out, _ in docs])
+        counts = np.bincount(tokens[np.repeat(learned, sizes)], minlength=len(known))
+        digests = np.fromiter(map(xxhash.xxh3_64_intdigest, known), np.uint64, len(known))
+        parts = [_pressed(x) for x in (sizes, learned.astype(np.int64), tokens, digests)]
+        row = (chunk, json.dumps([d for d, _, _ in docs]), *parts, list(known), counts)
+        return pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip(row, types, strict=True)], _names(_CHUNK))
 
     for batch in slices(batches):
         sides = zip(batch.column("doc_id").to_pylist(), batch.column("held_out").to_pylist(), utf8(batch, "text"), strict=True)
@@ -82,183 +90,200 @@ def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield closed()
 
 
-def states(tokens: np.ndarray, words: list[bytes], contexts: Contexts) -> np.ndarray:
-    """For each token the number of the context before it, -1 without one. Contexts have one length, 1 or 2."""
-    number = dict(zip(words, range(len(words)), strict=True))
-    end = number.get(END, -1)
-    before = np.append(end, tokens[:-1]).astype(np.int64)
-    if contexts and len(next(iter(contexts))) == 2:
-        before = np.append(end, before[:-1]) << 32 | before
-    keys = {}
-    for context, state in contexts.items():
-        if all(w in number for w in context):
-            ids = [number[w] for w in context]
-            keys[ids[0] if len(ids) == 1 else ids[0] << 32 | ids[1]] = state
-    if not keys or not len(tokens):
-        return np.full(len(tokens), -1)
-    known = np.array(sorted(keys), np.int64)
-    at = np.minimum(np.searchsorted(known, before), len(known) - 1)
-    return np.where(known[at] == before, np.array([keys[k] for k in known.tolist()])[at], -1)
-
-
-def _followers(chunks: DataFrame, contexts: Contexts) -> DataFrame:
-    """(state, word, n): how often each word follows each context in training texts."""
-    shared = chunks.sparkSession.sparkContext.broadcast(contexts)
-
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 1):
-            row = {name: batch.column(name)[0] for name in ("held_out", "sizes", "tokens", "words")}
-            learned = np.repeat(~np.array(row["held_out"].as_py(), bool), row["sizes"].values.to_numpy())
-            tokens = _unpressed(row["tokens"].as_buffer(), len(learned))
-            state = states(tokens, row["words"].as_py(), shared.value)
-            use = learned & (state >= 0)
-            pairs, n = np.unique(state[use] << 32 | tokens[use], return_counts=True)
-            words = row["words"].values.take(pa.array(pairs & 0xFFFFFFFF))
-            yield pa.RecordBatch.from_arrays([pa.array(pairs >> 32), words, pa.array(n)], ["state", "word", "n"])
-
-    counts = chunks.select("held_out", "sizes", "tokens", "words").mapInArrow(count, "state long, word binary, n long")
-    return counts.groupBy("state", "word").agg(F.sum("n").alias("n"))
-
-
-def _totals(followers: DataFrame) -> DataFrame:
-    """Per state: ``size`` of its smoothed distribution and the share ``left`` to the next shorter state.
-
-    The shorter state weighs as much as the context has different next words,
-    and also gets what next words seen only once would have.
-    """
-    kinds, once = F.count("*"), F.count_if(F.col("n") == 1)
-    size = F.sum("n") + kinds
-    return followers.groupBy("state").agg(size.alias("size"), ((kinds + once) / size).alias("left"), once.alias("once"))
-
-
-def _better(followers: DataFrame) -> DataFrame:
-    """(state, word, n, p) of the states that predict better than ``shorter_p``.
+class Chunk:
+    """A chunk's tokens. Arrays have one item a token, in text order; the last token is an end.
 
-    ``followers`` holds next words seen twice or more, with their state's totals.
+    So ``np.roll(x, 1)`` is what lies before each token, for the first one too.
     """
-    rest = F.col("left") * F.col("shorter_p")
-    left_out = (F.col("n") - 1) / (F.col("size") - 1) + rest
-    seldom = F.first("once") * F.log(F.first("left"))
-    gain = followers.groupBy("state").agg((F.sum(F.col("n") * F.log(left_out / F.col("shorter_p"))) + seldom).alias("gain"))
-    kept = followers.join(gain.where(F.col("gain") >= LEAST_GAIN), "state", "left_semi")
-    return kept.select("state", "word", "n", (F.col("n") / F.col("size") + rest).alias("p"))
 
-
-def _grow(chunks: DataFrame, vocabulary: DataFrame, least: float) -> tuple[list[Contexts], dict[int, tuple[float, int]], DataFrame]:
-    """The states beyond the root: contexts per length, (share left to the shorter state, size) by state, (word, state, n).
-
-    Every word of a context occurs ``least`` times or more.
-    """
-    frequent = vocabulary.where(F.col("n") >= F.lit(least)).select("word").collect()
-    singles: Contexts = {(bytes(r["word"]),): i for i, r in enumerate(sorted(frequent, key=lambda r: bytes(r["word"])))}
-    known = vocabulary.select("word", F.col("p").alias("shorter_p"))
-    counted = staged(_followers(chunks, singles), "followers")
-    of_one = staged(_totals(counted), "state-totals")
-    after_one = counted.where("n > 1")
-    one = staged(_better(after_one.join(of_one, "state").join(known, "word")), "states-of-one-word")
-
-    weights: dict[int, tuple[float, int]] = {}
-
-    def weigh(table: DataFrame, totals: DataFrame) -> None:
-        for r in totals.join(table.select("state").distinct(), "state").collect():
-            weights[r["state"]] = (r["left"], r["size"])
-
-    weigh(one, of_one)
-    names = {i: c for c, i in singles.items()}
-    pairs = after_one.where((F.col("n") >= F.lit(least)) & (F.col("word") != F.lit(END))).collect()
-    doubles: Contexts = {}
-    for r in sorted(pairs, key=lambda r: (r["state"], bytes(r["word"]))):
-        doubles[names[r["state"]] + (bytes(r["word"]),)] = len(singles) + len(doubles)
-    last = {i: singles[c[1:]] for c, i in doubles.items()}
-    counted = staged(_followers(chunks, doubles), "followers")
-    of_two = staged(_totals(counted), "state-totals")
-    shorter = chunks.sparkSession.createDataFrame(
-        [(i, s, weights.get(s, (1.0, 1))[0]) for i, s in last.items()], "state long, shorter long, shorter_left double"
-    )
-    from_one = one.select(F.col("state").alias("shorter"), "word", F.col("p").alias("one_p"))
-    base = counted.where("n > 1").join(of_two, "state").join(F.broadcast(shorter), "state")
-    base = base.join(from_one, ["shorter", "word"], "left").join(known, "word")
-    two = staged(_better(base.withColumn("shorter_p", F.coalesce("one_p", F.col("shorter_left") * F.col("shorter_p")))), "states-of-two-words")
-
-    weigh(two, of_two)
-    kept = [{c: i for c, i in level.items() if i in weights} for level in (singles, doubles)]
-    return kept, weights, one.select("word", "state", "n").union(two.select("word", "state", "n"))
-
-
-def scored(docs: DataFrame, held_out: Column | None = None) -> DataFrame:
+    def __init__(self, row: dict):
+        self.number = row["chunk"]
+        self.sizes = _unpressed(row["sizes"])
+        self.learned = np.repeat(_unpressed(row["learned"]), self.sizes)
+        self.tokens = _unpressed(row["tokens"])
+        self.place = np.arange(len(self.tokens)) - np.repeat(np.cumsum(self.sizes) - self.sizes, self.sizes)
+        self.keys = [_unpressed(row["digests"]).view(np.uint64)[self.tokens]]
+        for _ in range(LONGEST):
+            before = np.roll(self.keys[-1], 1) * np.uint64(0x9E3779B97F4A7C15)
+            self.keys.append((before ^ before >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9) + self.keys[0])
+
+    def ask(self, kind: str, keys: np.ndarray, amounts: np.ndarray, buckets: int) -> Iterator[tuple]:
+        """Rows that ask for the sums of ``amounts`` by key over all chunks."""
+        distinct, which = np.unique(keys, return_inverse=True)
+        own = np.bincount(which, weights=amounts, minlength=len(distinct)).astype(np.int64)
+        bucket = ((distinct >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+        cuts = np.flatnonzero(np.diff(bucket, prepend=-1, append=-1)) if len(bucket) else []
+        for a, b in zip(cuts, cuts[1:], strict=False):
+            steps = np.diff(distinct[a:b], prepend=np.uint64(0))
+            yield int(bucket[a]), self.number, kind, _pressed(steps), _pressed(own[a:b])
+
+
+def _asked_rows(rows: Iterable[tuple]) -> pa.RecordBatch:
+    types = [pa.int64(), pa.int64(), pa.string(), pa.binary(), pa.binary()]
+    columns = list(zip(*rows, strict=True)) or [[]] * len(types)
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], _names(_ASKED))
+
+
+def _summed(group: pa.Table) -> pa.Table:
+    """One bucket's sums by key, for each chunk in the order in which it asked."""
+    keys = [np.cumsum(_unpressed(k).view(np.uint64)) for k in group["keys"].to_pylist()]
+    amounts = np.concatenate([_unpressed(a) for a in group["amounts"].to_pylist()])
+    distinct, which = np.unique(np.concatenate(keys), return_inverse=True)
+    sums = np.bincount(which, weights=amounts, minlength=len(distinct)).astype(np.int64)[which]
+    parts = np.split(sums, np.cumsum([len(k) for k in keys])[:-1])
+    return pa.table([group["chunk"], group["kind"], group["bucket"], pa.array(map(_pressed, parts), pa.binary())], _names(_ANSWER))
+
+
+def _answers(asked: DataFrame, purpose: str) -> DataFrame:
+    return staged(asked.groupBy("bucket").applyInArrow(_summed, _ANSWER), purpose)
+
+
+def _word_totals(group: pa.Table) -> pa.Table:
+    group = group.sort_by("at")
+    return pa.table([group["chunk"][:1], pa.array(["words"]), pa.array([0]), pa.array([_pressed(group["n"].to_numpy())])], _names(_ANSWER))
+
+
+@dataclass(frozen=True)
+class Tree:
+    """The corpus-wide numbers behind every probability."""
+
+    total: int
+    distinct: int
+    once: int
+    least_count: int
+
+    @property
+    def unseen(self) -> float:
+        """The root's probability of a word that training texts don't hold."""
+        return (self.once + 1) / (self.total + 2)
+
+    def new_words(self, count: np.ndarray) -> np.ndarray:
+        """How many different words follow a context seen ``count`` times, if they grow as in the whole corpus (Heaps' law)."""
+        return count ** (np.log(max(self.distinct, 2)) / np.log(max(self.total, 3)))
+
+    def wanted(self, chunk: Chunk, pairs: np.ndarray, length: int) -> np.ndarray:
+        """Tokens whose context of 2 or 3 words may be frequent, since all pairs in it are."""
+        frequent = (np.roll(pairs, 1) >= self.least_count) & (chunk.place >= 1)
+        return np.flatnonzero(frequent if length == 2 else frequent & np.roll(frequent, 1) & (chunk.place >= 2))
+
+    def counts(self, chunk: Chunk, found: dict[str, np.ndarray]) -> list[np.ndarray]:
+        """For each token how often training texts hold it, and it with the one, two and three words before."""
+
+        def spread(kind: str, at: np.ndarray, keys: np.ndarray) -> np.ndarray:
+            out = np.zeros(len(chunk.tokens), np.int64)
+            if len(at):
+                out[at] = found[kind][np.unique(keys[at], return_inverse=True)[1]]
+            return out
+
+        counts = [found["words"][chunk.tokens], spread("after 1", np.arange(len(chunk.tokens)), chunk.keys[1])]
+        for length in range(2, LONGEST + 1):
+            if f"after {length}" in found:
+                counts.append(spread(f"after {length}", self.wanted(chunk, counts[1], length), chunk.keys[length]))
+        return counts
+
+    def levels(self, chunk: Chunk, counts: list[np.ndarray]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+        """For each context length: tokens after frequent contexts, the contexts' counts, the tokens' counts after them."""
+        for length in range(1, len(counts)):
+            context = np.roll(counts[length - 1], 1)
+            at = np.flatnonzero((context >= self.least_count) & (chunk.place >= length - 1))
+            yield length, at, context[at], counts[length][at]
+
+    def root(self, n: np.ndarray) -> np.ndarray:
+        return np.where(n > 0, n * (1 - self.unseen) / max(self.total, 1), self.unseen)
+
+    def ask_longer(self, chunk: Chunk, found: dict[str, np.ndarray], buckets: int) -> Iterator[tuple]:
+        pairs = self.counts(chunk, found)[1]
+        for length in range(2, LONGEST + 1):
+            at = self.wanted(chunk, pairs, length)
+            yield from chunk.ask(f"after {length}", chunk.keys[length][at], chunk.learned[at], buckets)
+
+    def ask_gains(self, chunk: Chunk, found: dict[str, np.ndarray], buckets: int) -> Iterator[tuple]:
+        """How much better each frequent context predicts this chunk's training tokens than the next shorter one."""
+        counts = self.counts(chunk, found)
+        chance = self.root(counts[0])
+        for length, at, context, n in self.levels(chunk, counts):
+            new, shorter, learned = self.new_words(context), chance[at], chunk.learned[at]
+            left_out = (np.maximum(n - 1, 0) + new * shorter) / (context - 1 + new)
+            gain = np.rint(learned * np.log(left_out / shorter) / _GAIN_UNIT)
+            yield from chunk.ask(f"gain {length}", np.roll(chunk.keys[length - 1], 1)[at], gain, buckets)
+            chance[at] = (n + new * shorter) / (context + new)
+
+    def chances(self, chunk: Chunk, found: dict[str, np.ndarray], counts: list[np.ndarray]) -> np.ndarray:
+        """Each token's probability after the longest state before it."""
+        chance = self.root(counts[0])
+        for length, at, context, n in self.levels(chunk, counts):
+            if len(at):
+                gain = found[f"gain {length}"][np.unique(np.roll(chunk.keys[length - 1], 1)[at], return_inverse=True)[1]]
+                kept = gain * _GAIN_UNIT >= LEAST_GAIN
+                at, new = at[kept], self.new_words(context[kept])
+                chance[at] = (n[kept] + new * chance[at]) / (context[kept] + new)
+        return chance
+
+
+def _visit(group: pa.Table) -> tuple[dict, Chunk, dict[str, np.ndarray]]:
+    """A chunk with the answers it got so far."""
+    rows = group.to_pylist()
+    row = next(r for r in rows if r["tokens"] is not None)
+    parts: dict[str, list[np.ndarray]] = {}
+    for r in sorted((r for r in rows if r["data"] is not None), key=lambda r: r["bucket"]):
+        parts.setdefault(r["kind"], []).append(_unpressed(r["data"]))
+    return row, Chunk(row), {kind: np.concatenate(found) for kind, found in parts.items()}
+
+
+def scored(docs: DataFrame, held_out: Column | None = None, least_count: int = LEAST_COUNT) -> DataFrame:
     """Score every row of ``docs`` by a model trained on those not ``held_out``.
 
     Returns doc_id, held_out, n_tokens (words and the end), n_known (tokens seen
     in training), train_tokens, base_score (log10 probability by add-one word
     counts) and score (by the suffix tree). Null and empty texts are an end
     alone. By default rows with crc32(doc_id) mod 7 = 2 are held out, a null
-    doc_id is not.
+    doc_id is not. Rows that repeat a doc_id are scored and learned one by one.
     """
     out = held_out if held_out is not None else F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
     narrow = docs.select(F.col("doc_id").cast("long"), F.coalesce(out, F.lit(False)).alias("held_out"), F.col("text").cast("string"))
     chunks = staged(narrow.mapInArrow(_chunks, _CHUNK), "word-chunks")
+    buckets = max(1, chunks.count())
+
     words = chunks.select("chunk", F.posexplode(F.arrays_zip("words", "counts")).alias("at", "w"))
     words = words.select("chunk", "at", F.col("w.words").alias("word"), F.col("w.counts").alias("n"))
     counts = staged(words.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     seen = counts.where("n > 0").agg(F.sum("n").alias("n"), F.count("*").alias("v"), F.count_if(F.col("n") == 1).alias("once")).first()
-    total, distinct = seen["n"] or 0, seen["v"]
-    unseen = (seen["once"] + 1) / (total + 2)
-    share = (1 - unseen) / max(total, 1)
-    least = max(LEAST_SHARE * total, 2.0)
-    vocabulary = counts.withColumn("p", F.when(F.col("n") > 0, F.col("n") * share).otherwise(unseen))
-    levels, weights, followers = _grow(chunks, vocabulary, least)
-    tree = docs.sparkSession.sparkContext.broadcast((levels, weights))
+    tree = Tree(seen["n"] or 0, seen["v"], seen["once"], max(2, least_count))
+    totals = words.drop("n").join(counts, "word").select("chunk", "at", "n").groupBy("chunk").applyInArrow(_word_totals, _ANSWER)
+
+    def ask_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, 1):
+            chunk = Chunk(batch.to_pylist()[0])
+            yield _asked_rows(chunk.ask("after 1", chunk.keys[1], chunk.learned, buckets))
+
+    def ask_longer(group: pa.Table) -> pa.Table:
+        return pa.Table.from_batches([_asked_rows(tree.ask_longer(*_visit(group)[1:], buckets))])
+
+    def ask_gains(group: pa.Table) -> pa.Table:
+        return pa.Table.from_batches([_asked_rows(tree.ask_gains(*_visit(group)[1:], buckets))])
 
     def score(group: pa.Table) -> pa.Table:
-        levels, weights = tree.value
-        group = group.combine_chunks()  # sorting nested columns in pieces is slow
-        chunk = group.filter(pc.is_valid(group["tokens"])).select(["tokens", "texts"]).to_pylist()[0]
-        chunk |= json.loads(chunk["texts"])
-        asked = group.filter(pc.is_valid(group["at"])).sort_by("at")
-        n = asked["n"].to_numpy()
-        ids = _unpressed(chunk["tokens"], sum(chunk["sizes"]))
-        chance = np.where(n > 0, n * share, unseen)[ids]
-        own = asked["followed"].combine_chunks()
-        word = np.repeat(np.arange(len(own)), pc.fill_null(pc.list_value_length(own), 0).to_numpy())
-        after = own.flatten().to_numpy()
-        keys = after >> COUNT_BITS << 32 | word
-        order = np.argsort(keys)
-        keys, times = np.append(keys[order], np.int64(1) << 62), np.append(after[order] & (1 << COUNT_BITS) - 1, 0)
-        left, size = np.array([weights.get(i, (1.0, 1)) for i in range(max(weights, default=-1) + 1)]).reshape(-1, 2).T
-        frequent = asked["word"].to_pylist()
-        for contexts in levels:
-            state = states(ids, frequent, contexts)
-            inside = np.flatnonzero(state >= 0)
-            wanted = state[inside] << 32 | ids[inside]
-            at = np.searchsorted(keys, wanted)
-            own_share = np.where(keys[at] == wanted, times[at], 0) / size[state[inside]]
-            chance[inside] = own_share + left[state[inside]] * chance[inside]
-        bounds = np.append(0, np.cumsum(chunk["sizes"]))
-
-        def summed(of_token: np.ndarray) -> np.ndarray:
-            return np.add.reduceat(of_token, bounds[:-1])
-
-        sizes = np.diff(bounds)
+        row, chunk, found = _visit(group)
+        counts = tree.counts(chunk, found)
+        starts = np.cumsum(chunk.sizes) - chunk.sizes
+        summed = lambda of_token: np.add.reduceat(of_token, starts)
         columns = [
-            pa.array(chunk["doc_ids"], pa.int64()),
-            pa.array(chunk["held_out"], pa.bool_()),
-            pa.array(sizes),
-            pa.array(summed((n > 0).astype(np.int64)[ids])),
-            pa.array(np.full(len(sizes), total, np.int64)),
-            pa.array(summed(np.log10(n + 1)[ids]) - sizes * np.log10(total + distinct + 1)),
-            pa.array(summed(np.log10(chance))),
+            pa.array(json.loads(row["docs"]), pa.int64()),
+            pa.array(_unpressed(row["learned"]) == 0),
+            pa.array(chunk.sizes),
+            pa.array(summed((counts[0] > 0).astype(np.int64))),
+            pa.array(np.full(len(starts), tree.total, np.int64)),
+            pa.array(summed(np.log10(counts[0] + 1)) - chunk.sizes * np.log10(tree.total + tree.distinct + 1)),
+            pa.array(summed(np.log10(tree.chances(chunk, found, counts)))),
         ]
-        return pa.Table.from_arrays(columns, [f.split()[0] for f in _SCORES.split(", ")])
-
-    follower = F.shiftleft(F.col("state").cast("long"), COUNT_BITS) + F.col("n")
-    after = followers.groupBy("word").agg(F.collect_list(follower).alias("followed"))
-    # a chunk needs the spelling of words that occur in contexts only, which are frequent
-    spelled = counts.join(after, "word", "left").withColumn("frequent", F.when(F.col("n") >= F.lit(least), F.col("word")))
-    asked = words.drop("n").join(spelled, "word").select("chunk", "at", "n", F.col("frequent").alias("word"), "followed")
-    # as JSON, since array columns that are null in most rows are very slow to hand over to Python
-    texts = F.to_json(F.struct("doc_ids", "held_out", "sizes")).alias("texts")
-    rows = chunks.select("chunk", "tokens", texts).unionByName(asked, allowMissingColumns=True)
-    return rows.groupBy("chunk").applyInArrow(score, _SCORES)
+        return pa.table(columns, _names(_SCORES))
+
+    texts = chunks.drop("words", "counts")
+    known = staged(totals, "word-totals").union(_answers(texts.mapInArrow(ask_pairs, _ASKED), "pair-counts"))
+    for ask, purpose in ((ask_longer, "longer-counts"), (ask_gains, "context-gains")):
+        asked = texts.unionByName(known, allowMissingColumns=True).groupBy("chunk").applyInArrow(ask, _ASKED)
+        known = known.union(_answers(asked, purpose))
+    return texts.unionByName(known, allowMissingColumns=True).groupBy("chunk").applyInArrow(score, _SCORES)
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
