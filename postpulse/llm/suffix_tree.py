@@ -62,6 +62,28 @@ def _unpressed(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view(np.int64).ravel()
 
 
+def numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, and for each key its number among them.
+
+    Sorts numbers made of a key's upper bits and its position, which is several
+    times faster than sorting positions by key.
+    """
+    if not len(keys):
+        return keys, np.zeros(0, np.int64)
+    low, bits = keys.min(), np.uint64(len(keys).bit_length())
+    free = np.uint64(64 - int(keys.max() - low).bit_length())
+    mixed = (keys - low << free if free < 64 else np.zeros_like(keys)) >> bits << bits | np.arange(len(keys), dtype=np.uint64)
+    order = (np.sort(mixed) & (np.uint64(1) << bits) - np.uint64(1)).astype(np.int64)
+    ordered = keys[order]
+    if (ordered[1:] < ordered[:-1]).any():  # some keys differ in their lower bits only
+        order = np.argsort(keys, kind="stable")
+        ordered = keys[order]
+    first = np.append(True, ordered[1:] != ordered[:-1])
+    number = np.empty(len(keys), np.int64)
+    number[order] = np.cumsum(first) - 1
+    return ordered[first], number
+
+
 def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut texts into chunks: each text as numbers of words, each distinct word with its training count."""
     chunk = TaskContext.get().partitionId() << 32
@@ -102,15 +124,14 @@ class Chunk:
         self.learned = np.repeat(_unpressed(row["learned"]), self.sizes)
         self.tokens = _unpressed(row["tokens"])
         self.place = np.arange(len(self.tokens)) - np.repeat(np.cumsum(self.sizes) - self.sizes, self.sizes)
-        self.keys = [_unpressed(row["digests"]).view(np.uint64)[self.tokens]]
+        self.digests = _unpressed(row["digests"]).view(np.uint64)
+        self.keys = [self.digests[self.tokens]]
         for _ in range(LONGEST):
             before = np.roll(self.keys[-1], 1) * np.uint64(0x9E3779B97F4A7C15)
             self.keys.append((before ^ before >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9) + self.keys[0])
 
-    def ask(self, kind: str, keys: np.ndarray, amounts: np.ndarray, buckets: int) -> Iterator[tuple]:
-        """Rows that ask for the sums of ``amounts`` by key over all chunks."""
-        distinct, which = np.unique(keys, return_inverse=True)
-        own = np.bincount(which, weights=amounts, minlength=len(distinct)).astype(np.int64)
+    def ask(self, kind: str, distinct: np.ndarray, own: np.ndarray, buckets: int) -> Iterator[tuple]:
+        """Rows that ask for sums over all chunks by key; ``own`` is what this chunk adds to each."""
         bucket = ((distinct >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
         cuts = np.flatnonzero(np.diff(bucket, prepend=-1, append=-1)) if len(bucket) else []
         for a, b in zip(cuts, cuts[1:], strict=False):
@@ -118,6 +139,30 @@ class Chunk:
             yield int(bucket[a]), self.number, kind, _pressed(steps), _pressed(own[a:b])
 
 
+@dataclass
+class Sequences:
+    """The word sequences of one length that end at a chunk's tokens."""
+
+    keys: np.ndarray  # each distinct sequence once
+    number: np.ndarray  # for each token its sequence among them, -1 without one
+    counts: np.ndarray | None = None  # of each distinct sequence in all training texts
+
+    @staticmethod
+    def at(chunk: Chunk, places: np.ndarray, words: int) -> Sequences:
+        number = np.full(len(chunk.tokens), -1)
+        keys, number[places] = numbered(chunk.keys[words - 1][places])
+        return Sequences(keys, number)
+
+    def own(self, amounts: np.ndarray) -> np.ndarray:
+        """Sums of the tokens' ``amounts`` for each distinct sequence."""
+        there = self.number >= 0
+        return np.bincount(self.number[there], amounts[there], len(self.keys)).astype(np.int64)
+
+    def each(self, of_sequence: np.ndarray) -> np.ndarray:
+        """For each token the value of its sequence, 0 without one."""
+        return np.append(of_sequence, 0)[self.number]
+
+
 def _asked_rows(rows: Iterable[tuple]) -> pa.RecordBatch:
     types = [pa.int64(), pa.int64(), pa.string(), pa.binary(), pa.binary()]
     columns = list(zip(*rows, strict=True)) or [[]] * len(types)
@@ -128,7 +173,7 @@ def _summed(group: pa.Table) -> pa.Table:
     """One bucket's sums by key, for each chunk in the order in which it asked."""
     keys = [np.cumsum(_unpressed(k).view(np.uint64)) for k in group["keys"].to_pylist()]
     amounts = np.concatenate([_unpressed(a) for a in group["amounts"].to_pylist()])
-    distinct, which = np.unique(np.concatenate(keys), return_inverse=True)
+    distinct, which = numbered(np.concatenate(keys))
     sums = np.bincount(which, weights=amounts, minlength=len(distinct)).astype(np.int64)[which]
     parts = np.split(sums, np.cumsum([len(k) for k in keys])[:-1])
     return pa.table([group["chunk"], group["kind"], group["bucket"], pa.array(map(_pressed, parts), pa.binary())], _names(_ANSWER))
@@ -166,57 +211,62 @@ class Tree:
         frequent = (np.roll(pairs, 1) >= self.least_count) & (chunk.place >= 1)
         return np.flatnonzero(frequent if length == 2 else frequent & np.roll(frequent, 1) & (chunk.place >= 2))
 
-    def counts(self, chunk: Chunk, found: dict[str, np.ndarray]) -> list[np.ndarray]:
-        """For each token how often training texts hold it, and it with the one, two and three words before."""
-
-        def spread(kind: str, at: np.ndarray, keys: np.ndarray) -> np.ndarray:
-            out = np.zeros(len(chunk.tokens), np.int64)
-            if len(at):
-                out[at] = found[kind][np.unique(keys[at], return_inverse=True)[1]]
-            return out
-
-        counts = [found["words"][chunk.tokens], spread("after 1", np.arange(len(chunk.tokens)), chunk.keys[1])]
-        for length in range(2, LONGEST + 1):
+    def sequences(self, chunk: Chunk, found: dict[str, np.ndarray]) -> list[Sequences]:
+        """The chunk's words and longer sequences, with the counts it was told."""
+        out = [Sequences(chunk.digests, chunk.tokens, found["words"])]
+        for length in range(1, LONGEST + 1):
             if f"after {length}" in found:
-                counts.append(spread(f"after {length}", self.wanted(chunk, counts[1], length), chunk.keys[length]))
-        return counts
+                places = np.arange(len(chunk.tokens)) if length == 1 else self.wanted(chunk, out[1].each(out[1].counts), length)
+                out.append(Sequences.at(chunk, places, length + 1))
+                out[-1].counts = found[f"after {length}"]
+        return out
 
-    def levels(self, chunk: Chunk, counts: list[np.ndarray]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    def levels(self, chunk: Chunk, sequences: list[Sequences]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
         """For each context length: tokens after frequent contexts, the contexts' counts, the tokens' counts after them."""
+        counts = [s.each(s.counts) for s in sequences]
         for length in range(1, len(counts)):
             context = np.roll(counts[length - 1], 1)
             at = np.flatnonzero((context >= self.least_count) & (chunk.place >= length - 1))
             yield length, at, context[at], counts[length][at]
 
-    def root(self, n: np.ndarray) -> np.ndarray:
-        return np.where(n > 0, n * (1 - self.unseen) / max(self.total, 1), self.unseen)
+    def root(self, words: Sequences) -> np.ndarray:
+        n = words.counts
+        return words.each(np.where(n > 0, n * (1 - self.unseen) / max(self.total, 1), self.unseen))
 
     def ask_longer(self, chunk: Chunk, found: dict[str, np.ndarray], buckets: int) -> Iterator[tuple]:
-        pairs = self.counts(chunk, found)[1]
+        pairs = self.sequences(chunk, found)[1]
         for length in range(2, LONGEST + 1):
-            at = self.wanted(chunk, pairs, length)
-            yield from chunk.ask(f"after {length}", chunk.keys[length][at], chunk.learned[at], buckets)
+            longer = Sequences.at(chunk, self.wanted(chunk, pairs.each(pairs.counts), length), length + 1)
+            yield from chunk.ask(f"after {length}", longer.keys, longer.own(chunk.learned), buckets)
 
     def ask_gains(self, chunk: Chunk, found: dict[str, np.ndarray], buckets: int) -> Iterator[tuple]:
         """How much better each frequent context predicts this chunk's training tokens than the next shorter one."""
-        counts = self.counts(chunk, found)
-        chance = self.root(counts[0])
-        for length, at, context, n in self.levels(chunk, counts):
-            new, shorter, learned = self.new_words(context), chance[at], chunk.learned[at]
+        sequences = self.sequences(chunk, found)
+        chance = self.root(sequences[0])
+        for length, at, context, n in self.levels(chunk, sequences):
+            new, shorter = self.new_words(context), chance[at]
             left_out = (np.maximum(n - 1, 0) + new * shorter) / (context - 1 + new)
-            gain = np.rint(learned * np.log(left_out / shorter) / _GAIN_UNIT)
-            yield from chunk.ask(f"gain {length}", np.roll(chunk.keys[length - 1], 1)[at], gain, buckets)
+            gain = np.zeros(len(chance))
+            gain[at] = np.rint(chunk.learned[at] * np.log(left_out / shorter) / _GAIN_UNIT)
+            contexts = sequences[length - 1]
+            frequent = contexts.counts >= self.least_count
+            keys, own = contexts.keys[frequent], contexts.own(np.roll(gain, -1))[frequent]
+            order = np.argsort(keys)
+            yield from chunk.ask(f"gain {length}", keys[order], own[order], buckets)
             chance[at] = (n + new * shorter) / (context + new)
 
-    def chances(self, chunk: Chunk, found: dict[str, np.ndarray], counts: list[np.ndarray]) -> np.ndarray:
+    def chances(self, chunk: Chunk, found: dict[str, np.ndarray], sequences: list[Sequences]) -> np.ndarray:
         """Each token's probability after the longest state before it."""
-        chance = self.root(counts[0])
-        for length, at, context, n in self.levels(chunk, counts):
-            if len(at):
-                gain = found[f"gain {length}"][np.unique(np.roll(chunk.keys[length - 1], 1)[at], return_inverse=True)[1]]
-                kept = gain * _GAIN_UNIT >= LEAST_GAIN
-                at, new = at[kept], self.new_words(context[kept])
-                chance[at] = (n[kept] + new * chance[at]) / (context[kept] + new)
+        chance = self.root(sequences[0])
+        for length, at, context, n in self.levels(chunk, sequences):
+            contexts = sequences[length - 1]
+            frequent = np.flatnonzero(contexts.counts >= self.least_count)
+            state = np.zeros(len(contexts.keys), bool)
+            if len(frequent):
+                state[frequent[np.argsort(contexts.keys[frequent])]] = found[f"gain {length}"] * _GAIN_UNIT >= LEAST_GAIN
+            kept = np.roll(contexts.each(state), 1)[at] > 0
+            at, new = at[kept], self.new_words(context[kept])
+            chance[at] = (n[kept] + new * chance[at]) / (context[kept] + new)
         return chance
 
 
@@ -254,7 +304,8 @@ def scored(docs: DataFrame, held_out: Column | None = None, least_count: int = L
     def ask_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 1):
             chunk = Chunk(batch.to_pylist()[0])
-            yield _asked_rows(chunk.ask("after 1", chunk.keys[1], chunk.learned, buckets))
+            pairs = Sequences.at(chunk, np.arange(len(chunk.tokens)), 2)
+            yield _asked_rows(chunk.ask("after 1", pairs.keys, pairs.own(chunk.learned), buckets))
 
     def ask_longer(group: pa.Table) -> pa.Table:
         return pa.Table.from_batches([_asked_rows(tree.ask_longer(*_visit(group)[1:], buckets))])
@@ -264,17 +315,18 @@ def scored(docs: DataFrame, held_out: Column | None = None, least_count: int = L
 
     def score(group: pa.Table) -> pa.Table:
         row, chunk, found = _visit(group)
-        counts = tree.counts(chunk, found)
+        sequences = tree.sequences(chunk, found)
+        n = sequences[0].each(found["words"])
         starts = np.cumsum(chunk.sizes) - chunk.sizes
         summed = lambda of_token: np.add.reduceat(of_token, starts)
         columns = [
             pa.array(json.loads(row["docs"]), pa.int64()),
             pa.array(_unpressed(row["learned"]) == 0),
             pa.array(chunk.sizes),
-            pa.array(summed((counts[0] > 0).astype(np.int64))),
+            pa.array(summed((n > 0).astype(np.int64))),
             pa.array(np.full(len(starts), tree.total, np.int64)),
-            pa.array(summed(np.log10(counts[0] + 1)) - chunk.sizes * np.log10(tree.total + tree.distinct + 1)),
-            pa.array(summed(np.log10(tree.chances(chunk, found, counts)))),
+            pa.array(summed(np.log10(n + 1)) - chunk.sizes * np.log10(tree.total + tree.distinct + 1)),
+            pa.array(summed(np.log10(tree.chances(chunk, found, sequences)))),
         ]
         return pa.table(columns, _names(_SCORES))
 
