@@ -66,14 +66,17 @@ def _format(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, 1024):
         text = _escaped(batch.column("text"), False)
         out, rows, starts = assemble([OPEN, _escaped(batch.column("role"), True), b"\n", text, CLOSE], batch.num_rows)
-        conv = batch.column("conv_id").to_numpy(zero_copy_only=False)
-        first = np.append(np.flatnonzero(np.append(True, conv[1:] != conv[:-1])), len(conv))
+        conv = batch.column("conv_id")
+        named = pc.is_valid(conv).to_numpy(zero_copy_only=False)
+        number = pc.fill_null(conv, 0).to_numpy()
+        changed = (number[1:] != number[:-1]) | (named[1:] != named[:-1])
+        first = np.append(np.flatnonzero(np.append(True, changed)), len(conv))
         learned = pc.fill_null(pc.equal(batch.column("role"), LEARNED_ROLE), False).to_numpy(zero_copy_only=False)
         sizes = np.diff(_offsets(text))
         spans = [np.flatnonzero(learned[a:b]) + a for a, b in zip(first, first[1:], strict=False)]
         yield pa.RecordBatch.from_arrays(
             [
-                pa.array(conv[first[:-1]], pa.int64()),
+                conv.take(pa.array(first[:-1])),
                 pa.array(np.arange(part, part + len(spans))),
                 pa.Array.from_buffers(pa.string(), len(spans), [None, pa.py_buffer(rows[first].astype(np.int32)), pa.py_buffer(out)]),
                 pa.array([starts[3][at] - rows[a] for a, at in zip(first, spans, strict=False)], pa.list_(pa.int64())),
@@ -90,7 +93,8 @@ def formatted(conversations: DataFrame) -> DataFrame:
     A conversation that spans several Arrow batches comes in parts, to be joined
     in their order; so none has to fit in memory. The mask's starts and lengths
     count UTF-8 bytes in the part. Turns go by number, equal numbers by role and
-    text; null roles and texts are empty; repeated rows are repeated turns.
+    text; null roles and texts are empty; repeated rows are repeated turns. Rows
+    without a conv_id are one conversation, which has none either.
     """
     turns = conversations.select(
         F.col("conv_id").cast("long"), F.col("turn").cast("long"), F.col("role").cast("string"), F.col("text").cast("string")
@@ -116,7 +120,9 @@ def read_turns(text: bytes) -> Iterator[tuple[bytes, bytes]]:
 def _digest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def closed() -> pa.RecordBatch:
         row = (conv, turns, all_text.hexdigest(), loss_chars, loss_text.hexdigest(), chars)
-        return pa.RecordBatch.from_arrays([pa.array([x]) for x in row], [f.split()[0] for f in _DIGESTS.split(", ")])
+        fields = [f.split() for f in _DIGESTS.split(", ")]
+        kinds = {"long": pa.int64(), "string": pa.string()}
+        return pa.RecordBatch.from_arrays([pa.array([x], kinds[f[1]]) for x, f in zip(row, fields, strict=True)], [f[0] for f in fields])
 
     conv, opened = None, False
     for batch in slices(batches):

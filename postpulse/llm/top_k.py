@@ -84,12 +84,13 @@ def nearest(embeddings: DataFrame, is_query: Column, k: int) -> DataFrame:
 
     Components count as floor(64 x). A query meets every vector of its own
     length except itself. Vectors that are null or empty, or hold a null or
-    non-finite component, take no part; rows that repeat a vec_id are one vector.
+    non-finite component, and rows without a vec_id take no part; rows that repeat
+    a vec_id are one vector.
     """
     x = F.col("embedding")
     finite = F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
     vectors = (
-        embeddings.where(x.isNotNull() & (F.size(x) > 0) & F.coalesce(finite, F.lit(False)))
+        embeddings.where(F.col("vec_id").isNotNull() & x.isNotNull() & (F.size(x) > 0) & F.coalesce(finite, F.lit(False)))
         .select(
             F.col("vec_id").cast("long"),
             F.size(x).alias("size"),

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+from hashlib import sha256
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -18,20 +20,29 @@ def test_chat_round_trip(spark):
         (2, 1, "assistant", ""),
         (2, 1, "assistant", ""),
         (3, None, "assistant", "long " * 50_000),
+        (0, 1, "user", "zero"),
+        (None, 1, "user", "nowhere"),
+        (None, 2, "assistant", "at all"),
     ]
     table = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string").withColumn("part", F.lit(1))
     parts = formatted(table).orderBy("conv_id", "part").collect()
-    for conv in (1, 2, 3):
+    for conv in (None, 0, 1, 2, 3):
         own = [p for p in parts if p["conv_id"] == conv]
-        want = [((r or ""), (t or "")) for c, _, r, t in sorted(turns, key=lambda x: (x[0], x[1] or 0)) if c == conv]
+        want = [((r or ""), (t or "")) for c, _, r, t in sorted(turns, key=lambda x: x[1] or 0) if c == conv]
         read = [(a.decode(), b.decode()) for p in own for a, b in read_turns(p["text"].encode())]
         assert read == want
         masked = [
             unescaped(p["text"].encode()[a : a + n]).decode() for p in own for a, n in zip(p["loss_start"], p["loss_length"], strict=True)
         ]
         assert masked == [t for r, t in want if r == "assistant"]
-    found = {r["conv_id"]: r["n_turns"] for r in digests(formatted(table)).collect()}
-    assert found == {1: 4, 2: 2, 3: 1}
+    found = {r["conv_id"]: r for r in digests(formatted(table)).collect()}
+    assert {i: r["n_turns"] for i, r in found.items()} == {None: 2, 0: 1, 1: 4, 2: 2, 3: 1}
+    for conv, r in found.items():
+        own = [((role or ""), (t or "")) for c, _, role, t in sorted(turns, key=lambda x: x[1] or 0) if c == conv]
+        learned = "".join(t for role, t in own if role == "assistant")
+        assert r["turns_sha256"] == sha256("".join(f"{role}\n{t}\n" for role, t in own).encode()).hexdigest()
+        assert (r["loss_chars"], r["loss_sha256"]) == (len(learned), sha256(learned.encode()).hexdigest())
+        assert r["formatted_chars"] == sum(len(p["text"]) for p in parts if p["conv_id"] == conv)
     assert digests(formatted(table.limit(0))).count() == 0
 
 
@@ -67,7 +78,7 @@ def test_nearest_equals_all_scores(spark):
     rng = np.random.default_rng(2)
     vectors = {i: rng.normal(size=8).round(1).tolist() for i in range(400)}
     vectors |= {500 + i: vectors[3] for i in range(30)}  # ties
-    odd = [(900, None), (920, [1.0, None] * 4), (940, [float("nan")] * 8), (960, []), (980, [1.0, 2.0])]
+    odd = [(900, None), (920, [1.0, None] * 4), (940, [float("nan")] * 8), (960, []), (980, [1.0, 2.0]), (None, [9.0] * 8)]
     table = spark.createDataFrame([*vectors.items(), *odd, (20, vectors[20])], "vec_id long, embedding array<float>")
     got = {}
     for r in nearest(table, F.col("vec_id") % 20 == 0, 5).orderBy("query_id", "rank").collect():
