@@ -68,10 +68,10 @@ def _measure(batches: Iterable[pa.RecordBatch], model: ByteModel) -> Iterator[pa
         if len(known) > _MAX_WORDS_KNOWN:
             known = WordIds()
         texts = utf8(batch, "text")
-        split = [text.lower().split() for text in texts]
-        running = [b" ".join(words) for words in split]
+        running = [b" ".join(text.lower().split()) for text in texts]
+        split = [known.of(text.split()) for text in texts]
         rows = []
-        for text, words, plain, score in zip(texts, map(known.of, split), running, model.log10_texts(running), strict=True):
+        for text, words, plain, score in zip(texts, split, running, model.log10_texts(running), strict=True):
             white = len(text) - len(text.translate(None, _WHITE))
             chars = len(text.decode("utf-8", "replace")) if not text.isascii() else len(text)
             rows.append(
