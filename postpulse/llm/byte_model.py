@@ -3,15 +3,14 @@
 A text is its words with one blank after each. The blank is a byte like others,
 so a context reaches into the words before, and the order of words counts;
 blanks fill the context where the text starts. An n-gram of at most seven bytes
-fits one 64-bit integer, last byte lowest, so a model is one sorted array of
-n-grams and one of probabilities per order, and a lookup is a binary search.
+fits one 64-bit integer, last byte lowest, so the scores of n-grams are two sorted
+arrays, and a lookup is a binary search.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 
@@ -53,61 +52,30 @@ def text_grams(texts: Iterable[bytes], order: int, size: int = 1 << 20) -> Itera
         yield closed()
 
 
-def sorted_order(grams: np.ndarray, p: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """One order's arrays for a ``ByteModel`` from its n-grams' discounted probabilities."""
-    order = np.argsort(grams)
-    grams, p = grams[order], p[order]
-    contexts, where = np.unique(grams >> 8, return_inverse=True)
-    return grams, p, contexts, 1 - np.bincount(where, p, len(contexts))
-
-
 @dataclass(frozen=True)
-class ByteModel:
-    """Per order from 1: sorted n-grams with their discounted probabilities, sorted contexts
-    with the probability they leave to the next lower order. A context that is missing leaves all."""
-
-    grams: tuple[np.ndarray, ...]
-    discounted: tuple[np.ndarray, ...]
-    contexts: tuple[np.ndarray, ...]
-    left: tuple[np.ndarray, ...]
+class GramScores:
+    """Sorted n-grams with the log10 probability of their last byte after the others."""
 
-    @cached_property
-    def whole(self) -> tuple[np.ndarray, ...]:
-        """Per order the probabilities of its n-grams, with what the lower orders add."""
-        found: list[np.ndarray] = []
-        for order, grams in enumerate(self.grams, 1):
-            lower = self._from(order - 1, grams & ((1 << 8 * (order - 1)) - 1), found)
-            found.append(self.discounted[order - 1] + lower * _found(self.contexts[order - 1], self.left[order - 1], grams >> 8, 1.0))
-        return tuple(found)
+    grams: np.ndarray
+    log10_p: np.ndarray
+    order: int
 
-    def chances(self, grams: np.ndarray) -> np.ndarray:
-        """Probability of the last byte of each n-gram of the highest order after the others."""
-        return self._from(len(self.grams), grams, self.whole)
+    def log10_texts(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Score texts, the closing blank included; an empty one has 0.
 
-    def _from(self, highest: int, grams: np.ndarray, whole: Sequence[np.ndarray]) -> np.ndarray:
-        p, open_ = np.ones(len(grams)), np.arange(len(grams))
-        for order in range(highest, 0, -1):
-            wanted = grams[open_] & ((1 << 8 * order) - 1)
-            own = _found(self.grams[order - 1], whole[order - 1], wanted, 0.0)
-            seen = own > 0
-            p[open_[seen]] *= own[seen]
-            open_, wanted = open_[~seen], wanted[~seen]
-            p[open_] *= _found(self.contexts[order - 1], self.left[order - 1], wanted >> 8, 1.0)
-        p[open_] /= 256
-        return p
-
-    def log10_texts(self, texts: list[bytes]) -> np.ndarray:
-        """log10 probability of each text, its closing blank included; 0 for an empty one."""
-        total = np.zeros(len(texts))
-        for numbers, grams, lengths in text_grams(texts, len(self.grams)):
+        Returns each text's sum over the n-grams held here, how many others it has,
+        and these others, text after text.
+        """
+        total, missing, others = np.zeros(len(texts)), np.zeros(len(texts), np.int64), [np.zeros(0, np.int64)]
+        for numbers, grams, lengths in text_grams(texts, self.order):
             distinct, where = np.unique(grams, return_inverse=True)
-            p = self.chances(distinct)
-            np.add.at(total, numbers, np.add.reduceat(np.log10(p)[where], np.cumsum(lengths) - lengths))
-        return total
-
-
-def _found(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: float) -> np.ndarray:
-    if not len(keys):
-        return np.full(len(wanted), default)
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[at] == wanted, values[at], default)
+            at = np.searchsorted(self.grams, distinct)
+            held = at < len(self.grams)
+            held[held] = self.grams[at[held]] == distinct[held]
+            scores = np.zeros(len(distinct))
+            scores[held] = self.log10_p[at[held]]
+            starts, other = np.cumsum(lengths) - lengths, ~held[where]
+            np.add.at(total, numbers, np.add.reduceat(scores[where], starts))
+            np.add.at(missing, numbers, np.add.reduceat(other.astype(np.int64), starts))
+            others.append(grams[other])
+        return total, missing, np.concatenate(others)

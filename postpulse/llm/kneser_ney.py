@@ -2,21 +2,21 @@
 
 Each byte is predicted from the six before it (see ``byte_model``).
 
-An n-gram seldomer than ``floor`` of all n-grams of its order leaves its
-probability to the lower order. No order can then hold more than 1 / floor
-n-grams, whatever the size of the corpus, and this bounds what is broadcast.
+Every n-gram counts, however seldom. The whole model is a table; tasks hold only
+its most frequent n-grams, and the others are joined to it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postpulse.llm.byte_model import BLANK, ByteModel, sorted_order, text_grams
+from postpulse.llm.byte_model import BLANK, GramScores, text_grams
 from postpulse.llm.staging import staged
 from postpulse.llm.tokens import forget
 from postpulse.llm.words import slices, utf8
@@ -46,40 +46,56 @@ def _discounts(n: dict[int, int]) -> tuple[float, float, float]:
     return tuple(min(max(d, 0.1), k - 0.1) for k, d in enumerate(found, 1))
 
 
-def train(docs: DataFrame, floor: float = 1e-6) -> ByteModel:
-    """Count the n-grams of all ``text`` and estimate the model.
+def train(docs: DataFrame) -> DataFrame:
+    """Every seven-byte n-gram of ``text`` once: gram, how often it occurs (n), and log10_p,
+    the log10 probability of its last byte after the other six.
 
-    Null and empty texts add nothing; without any word every byte is equally likely.
+    Null and empty texts add nothing.
     """
     counts = docs.select("text").mapInArrow(_count_grams, "gram long, n long")
-    table = staged(counts.groupBy("gram").agg(F.sum("n").alias("n")), "ngram-counts")
-    parts = []
-    for order in range(ORDER, 0, -1):
-        if order < ORDER:
-            # how many different bytes precede it; where the text starts, how often it occurs
-            first = F.shiftright("gram", 8 * order)
-            first = first.bitwiseAND(F.lit(255))
-            kept = F.col("gram").bitwiseAND(F.lit((1 << 8 * order) - 1))
-            starts = F.shiftright(kept, 8 * max(order - 2, 0)) == (BLANK << 8 | BLANK)
-            lower = table.select(kept.alias("gram"), F.when(starts, F.col("n")).otherwise(F.lit(1)).alias("n"))
-            table = staged(lower.groupBy("gram").agg(F.sum("n").alias("n")), "ngram-counts")
-        parts.append(_estimated(table, floor))
-    grams, discounted, contexts, left = zip(*reversed(parts), strict=True)
-    return ByteModel(grams, discounted, contexts, left)
-
-
-def _estimated(table: DataFrame, floor: float) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    sizes = table.groupBy(F.least("n", F.lit(5)).alias("n")).agg(F.count("*").alias("grams"), F.sum("n").alias("all"))
-    found = {r["n"]: r for r in sizes.collect()}
-    one, two, more = _discounts({k: r["grams"] for k, r in found.items()})
-    least = floor * sum(r["all"] for r in found.values())
+    tables = [_by_context(counts)]
+    for order in range(ORDER - 1, 0, -1):
+        # how many different bytes precede it; where the text starts, how often it occurs
+        kept = F.col("gram").bitwiseAND(F.lit((1 << 8 * order) - 1))
+        starts = F.shiftright(kept, 8 * max(order - 2, 0)) == (BLANK << 8 | BLANK)
+        tables.append(_by_context(tables[-1].select(kept.alias("gram"), F.when(starts, F.col("n")).otherwise(F.lit(1)).alias("n"))))
+    chances = None
+    for order in range(1, ORDER + 1):
+        table = tables.pop()
+        own, left = _discounted(table)
+        if chances is None:
+            chances = table.withColumn("p", own + left / 256)
+            continue
+        suffix = F.col("gram").bitwiseAND(F.lit((1 << 8 * (order - 1)) - 1))
+        shorter = chances.select(F.col("gram").alias("suffix"), F.col("p").alias("shorter_p"))
+        chances = table.withColumn("suffix", suffix).join(shorter, "suffix").withColumn("p", own + left * F.col("shorter_p"))
+    return staged(chances.select("gram", "n", F.log10("p").alias("log10_p")), "ngram-chances")
+
+
+def _by_context(counts: DataFrame) -> DataFrame:
+    """Add up n per n-gram, and per context: all n (total), and how many n-grams have n = 1 and 2, and more."""
+    summed = counts.groupBy("gram").agg(F.sum("n").alias("n"))
+    context = Window.partitionBy(F.shiftright("gram", 8))  # at most 256 n-grams
+    of_context = {"total": F.sum("n"), "ones": F.count_if(F.col("n") == 1), "twos": F.count_if(F.col("n") == 2), "more": F.count_if(F.col("n") > 2)}
+    return staged(summed.select("gram", "n", *[c.over(context).alias(k) for k, c in of_context.items()]), "ngram-counts")
+
+
+def _discounted(table: DataFrame) -> tuple[Column, Column]:
+    """An n-gram's own discounted probability, and what its context leaves to the lower order."""
+    sizes = table.groupBy(F.least("n", F.lit(5)).alias("n")).agg(F.count("*").alias("grams"))
+    one, two, more = _discounts({r["n"]: r["grams"] for r in sizes.collect()})
     discount = F.when(F.col("n") == 1, one).when(F.col("n") == 2, two).otherwise(more)
-    by_context = table.groupBy(F.shiftright("gram", 8).alias("context")).agg(F.sum("n").alias("total"))
-    kept = (
-        table.where(F.col("n") >= least)
-        .withColumn("context", F.shiftright("gram", 8))
-        .join(by_context, "context")
-        .select("gram", ((F.col("n") - discount) / F.col("total")).alias("p"))
-        .toArrow()
-    )
-    return sorted_order(kept["gram"].to_numpy(), kept["p"].to_numpy())
+    freed = one * F.col("ones") + two * F.col("twos") + more * F.col("more")
+    return (F.col("n") - discount) / F.col("total"), freed / F.col("total")
+
+
+def most_frequent(chances: DataFrame, held: int) -> tuple[GramScores, DataFrame]:
+    """At most ``held`` n-grams of a trained table, the most frequent ones, for looking up in tasks; and the others."""
+    step = F.floor(8 * F.log2("n"))
+    steps = sorted(chances.groupBy(step.alias("step")).agg(F.count("*").alias("grams")).collect(), reverse=True)
+    fit = [r["step"] for r, size in zip(steps, accumulate(r["grams"] for r in steps), strict=True) if size <= held]
+    frequent = step >= fit[-1] if fit else F.lit(False)
+    found = chances.where(frequent).select("gram", "log10_p").toArrow()
+    grams, log10_p = found["gram"].to_numpy(), found["log10_p"].to_numpy()
+    order = np.argsort(grams)
+    return GramScores(grams[order], log10_p[order], ORDER), chances.where(~frequent)

@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postpulse.llm.byte_model import ByteModel
-from postpulse.llm.kneser_ney import train
+from postpulse.llm.byte_model import GramScores
+from postpulse.llm.kneser_ney import most_frequent, train
 from postpulse.llm.staging import documents, in_one_column, staged
 from postpulse.llm.tokens import forget
 from postpulse.llm.words import WordIds, slices, utf8
@@ -25,15 +25,17 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 #: How many times the middle half's width a text may lie outside it.
 BAND = 8.0
+#: N-grams of the model that each task holds; the rest of a text's are looked up by a join.
+HELD_GRAMS = 1 << 21
 
 _SYMBOLS = b"#*$%&|<>"
 _WHITE = b" \t\n\x0b\x0c\r"
 _MAX_WORDS_KNOWN = 250_000
-_STATS = "doc_id long, lang string, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, bits double"
+_STATS = "doc_id long, lang string, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, row_key long, n_bytes long, log10_p double, others array<long>"
 _FIELDS = pa.schema(
     [("doc_id", pa.int64()), ("lang", pa.string())]
     + [(k, pa.int64()) for k in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")]
-    + [("bits", pa.float64())]
+    + [("row_key", pa.int64()), ("n_bytes", pa.int64()), ("log10_p", pa.float64()), ("others", pa.list_(pa.int64()))]
 )
 
 
@@ -61,7 +63,7 @@ def duplicate_lines(text: bytes) -> int:
     return len(lines) - len(set(lines))
 
 
-def _measure(batches: Iterable[pa.RecordBatch], model: ByteModel) -> Iterator[pa.RecordBatch]:
+def _measure(batches: Iterable[pa.RecordBatch], scores: GramScores) -> Iterator[pa.RecordBatch]:
     forget()
     known = WordIds()
     for batch in slices(batches):
@@ -69,9 +71,10 @@ def _measure(batches: Iterable[pa.RecordBatch], model: ByteModel) -> Iterator[pa
             known = WordIds()
         texts = utf8(batch, "text")
         running = [b" ".join(text.lower().split()) for text in texts]
-        split = [known.of(text.split()) for text in texts]
+        log10_p, missing, others = scores.log10_texts(running)
         rows = []
-        for text, words, plain, score in zip(texts, split, running, model.log10_texts(running), strict=True):
+        for text in texts:
+            words = known.of(text.split())
             white = len(text) - len(text.translate(None, _WHITE))
             chars = len(text.decode("utf-8", "replace")) if not text.isascii() else len(text)
             rows.append(
@@ -81,21 +84,36 @@ def _measure(batches: Iterable[pa.RecordBatch], model: ByteModel) -> Iterator[pa
                     len(text) - len(text.translate(None, _SYMBOLS)),
                     duplicate_lines(text),
                     repeated_words(words),
-                    -score / np.log10(2) / (len(plain) + 1) if plain else None,
                 )
             )
-        columns = [pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), list(_FIELDS)[2:], strict=True)]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("lang"), *columns], schema=_FIELDS)
-
-
-def measured(docs: DataFrame, model: ByteModel) -> DataFrame:
-    """Per row of ``docs``: counts behind the rules, and bits per byte under the model."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    narrow = docs.select(F.col("doc_id").cast("long"), F.col("lang").cast("string"), F.col("text").cast("string"))
-    return narrow.mapInArrow(lambda batches: _measure(batches, shared.value), _STATS)
+        counts = [pa.array(c, pa.int64()) for c in zip(*rows, strict=True)]
+        ends = pa.array(np.concatenate([[0], np.cumsum(missing)]), pa.int32())
+        model = [pa.array(list(map(len, running)), pa.int64()), pa.array(log10_p), pa.ListArray.from_arrays(ends, pa.array(others))]
+        columns = [batch.column("doc_id"), batch.column("lang"), *counts, batch.column("row_key"), *model]
+        yield pa.RecordBatch.from_arrays(columns, schema=_FIELDS)
+
+
+def measured(docs: DataFrame, held: int = HELD_GRAMS) -> DataFrame:
+    """Per row of ``docs``: counts behind the rules, and bits per byte under a model of all its texts."""
+    scores, seldom = most_frequent(train(docs), held)
+    shared = docs.sparkSession.sparkContext.broadcast(scores)
+    narrow = docs.select(
+        F.col("doc_id").cast("long"), F.col("lang").cast("string"), F.col("text").cast("string"), F.monotonically_increasing_id().alias("row_key")
+    )
+    rows = staged(narrow.mapInArrow(lambda batches: _measure(batches, shared.value), _STATS), "quality-measures")
+    others = (
+        rows.select("row_key", F.explode("others").alias("gram"))
+        .join(seldom.select("gram", F.col("log10_p").alias("p")), "gram")
+        .groupBy("row_key")
+        .agg(F.sum("p").alias("others_p"))
+    )
+    log2_p = (F.col("log10_p") + F.coalesce("others_p", F.lit(0.0))) / F.log10(F.lit(2.0))
+    bits = F.when(F.col("n_bytes") > 0, -log2_p / (F.col("n_bytes") + 1))
+    measures = rows.drop("others").join(others, "row_key", "left").withColumn("bits", bits)
+    return measures.drop("row_key", "n_bytes", "log10_p", "others_p")
 
 
-def judged(docs: DataFrame, band: float = BAND) -> DataFrame:
+def judged(docs: DataFrame, band: float = BAND, held: int = HELD_GRAMS) -> DataFrame:
     """Measure every document and decide which to keep.
 
     ``base_failed``: fewer than 50 words, or more than half of them in repeated
@@ -104,7 +122,7 @@ def judged(docs: DataFrame, band: float = BAND) -> DataFrame:
     other documents. A null text has no words; a null language is a language of
     its own; repeated rows are judged each.
     """
-    stats = staged(measured(docs, train(docs)), "quality-measures").withColumn(
+    stats = staged(measured(docs, held), "quality-verdicts").withColumn(
         "base_failed",
         (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")),
     )
