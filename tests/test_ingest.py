@@ -51,6 +51,15 @@ def test_replaying_a_batch_changes_nothing(spark, scratch):
     assert again.rejects.read().count() == 3
 
 
+def test_one_batch_may_span_many_topic_partitions(spark, scratch):
+    sink = IngestSink.at(spark, f"{scratch}/posts", f"{scratch}/state")
+    for batch, partitions in enumerate((150, 1_500)):
+        rows = [(*_msg("news", 0, 1, f"p{k}", "made up")[:3], k, *_msg("news", 0, 1, "", "")[4:]) for k in range(partitions)]
+        sink.process(spark.createDataFrame(rows, ENVELOPE), batch)
+        assert sink.table.read().count() == partitions
+    assert sink.rejects.read().count() == 0  # the second batch brought 150 messages again
+
+
 def test_existing_ids_are_never_updated(spark, scratch):
     path = f"{scratch}/posts"
     PostTable(spark, path).write(spark.createDataFrame([("a1", "t", "stored", "old", "0.0")], PostTable.schema), "seed")
