@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from postpulse.operators.paging import id_page
 from postpulse.sources.post_table import PostTable
 from postpulse.sources.tables import ENVELOPE
-from postpulse.streaming.ingest import IngestSink
+from postpulse.streaming.ingest import IngestSink, OffsetTable
 
 
 def _msg(topic, offset, seconds, pid, body):
@@ -121,3 +121,19 @@ def test_outcomes_add_up(spark, odd_dir):
     assert counts == n_distinct
     stored = outcomes.where(F.col("outcome") == "stored")
     assert stored.select("id").distinct().count() == stored.count()
+
+
+def test_a_batch_is_read_from_its_source_once(spark, scratch):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    source = spark.createDataFrame(BATCH0, ENVELOPE)
+    offsets = OffsetTable.create(spark, f"{scratch}/offsets")
+    sink = IngestSink.at(spark, f"{scratch}/posts", f"{scratch}/state", offsets=offsets)
+    sink.process(source.mapInArrow(counted, source.schema), 0)
+    assert sink.table.read().count() == 2 and offsets.read().first()["next_offset"] == 3
+    assert read.value == len(BATCH0)
