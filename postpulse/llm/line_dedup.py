@@ -1,18 +1,18 @@
-"""Repeated passages across documents, found by hashing lines and pieces of lines.
-
-Units are lines; a long line is cut into pieces of about ten words, before each
-word whose own hash is the least around it. So a copied passage gives the same
-units wherever in a line it starts. Units are normalised (A-Z lower-cased, white
-space collapsed), hashed and grouped over the whole corpus. The occurrence
-earliest by (doc_id, start) stays. Neighbouring units that an earlier place holds
-make up a passage, which is then followed word by word beyond them to where the
-texts part. It goes if it has at least ``min_words`` words, so short lines that many
-texts share, such as a heading or a licence notice, stay.
+"""Repeated passages across documents, found by hashing pieces of lines and confirmed word by word.
+
+1. A piece is half as long as the shortest passage. Of each stretch of neighbouring
+   pieces the one with the least hash is taken, so every passage holds a piece that
+   its copies take too, wherever in a line they start and however lines are broken.
+2. Where a taken piece repeats, every run of ``min_words`` words around it is hashed
+   and grouped over the whole corpus. The occurrence earliest by (doc_id, start)
+   stays; overlapping runs that an earlier place holds make up a passage.
+
+Words are compared with A-Z lower-cased. Texts of fewer than ``min_words`` words, and
+short lines that many texts share, such as a heading or a licence notice, stay.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -27,18 +27,14 @@ from postpulse.operators.joins import broadcast_if_small
 
 MIN_WORDS = 50
 
-#: A cut's word has the least hash among so many words on either side.
-_AROUND = 5
-#: Characters beside a passage within which it is followed.
-_BESIDE = 300
+#: Repeated pieces are marked in 64 times so many bits. Others that meet a mark only cost time.
+_MARKS = 1 << 22
+_SENT_ROWS = 1 << 17
 _MAX_WORDS_KNOWN = 500_000
-_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+_FACTOR = 0x9E3779B97F4A7C15
 _WHITE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
-_WORD = re.compile(r"[^\x20\x09-\x0D]+")
-_LINE_START = re.compile(r"(?:(?:(?<=\n)|\A)[\x20\x09\x0B-\x0D]+)?\Z")
-_LINE_END = re.compile(r"(?:[\x20\x09\x0B-\x0D]+(?=\n|\Z))?")
 
-_UNITS = "doc_id long, row_key long, part int, start int, end int, words int, digest long"
+_RUNS = "digest long, doc_id long, row_key long, at int, start int, end int"
 
 
 class _Hashes(dict):
@@ -47,42 +43,105 @@ class _Hashes(dict):
         return value
 
 
-def units(text: bytes, hashes: dict[bytes, int]) -> tuple[np.ndarray, ...]:
-    """Start, end, number of words and digest of each unit of a text; places count code points."""
+class _Runs:
+    """Hashes of all runs of neighbouring words in a text."""
+
+    def __init__(self) -> None:
+        self._words = _Hashes()
+        self._powers = self._inverse = np.ones(1, np.uint64)
+
+    def sums(self, text: bytes) -> np.ndarray:
+        """Running totals of the text's word hashes, each times a power of the factor."""
+        if len(self._words) > _MAX_WORDS_KNOWN:
+            self._words.clear()
+        words = text.lower().split()
+        if len(words) >= len(self._powers):
+            of = lambda factor: np.multiply.accumulate(np.append(np.uint64(1), np.full(2 * len(words), factor, np.uint64)))
+            self._powers, self._inverse = of(_FACTOR), of(pow(_FACTOR, -1, 1 << 64))
+        hashed = np.fromiter(map(self._words.__getitem__, words), np.uint64, len(words))
+        return np.append(np.uint64(0), np.cumsum(hashed * self._powers[: len(words)], dtype=np.uint64))
+
+    def digests(self, sums: np.ndarray, words: int) -> np.ndarray:
+        """One hash per run of so many words, the same wherever the run stands."""
+        h = (sums[words:] - sums[:-words]) * self._inverse[: len(sums) - words]
+        h = (h ^ (h >> np.uint64(33))) * np.uint64(0xFF51AFD7ED558CCD)
+        return h ^ (h >> np.uint64(33))
+
+
+def _over(values: np.ndarray, width: int, least: np.ufunc) -> np.ndarray:
+    """The least (or greatest) of each ``width`` neighbours."""
+    span = 1
+    while span < width:
+        step = min(span, width - span)
+        values = least(values[:-step], values[step:])
+        span += step
+    return values
+
+
+def taken_pieces(digests: np.ndarray, width: int) -> np.ndarray:
+    """Places of the pieces that have the least hash of some ``width`` neighbours."""
+    edge = np.zeros(width - 1, np.uint64)
+    least = np.concatenate([edge, _over(digests, width, np.minimum), edge])
+    return np.flatnonzero(_over(least, width, np.maximum) == digests)
+
+
+def _pieces(batches: Iterable[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
+    runs, size = _Runs(), -(-min_words // 2)
+    for batch in slices(batches):
+        found = [np.zeros(0, np.uint64)]
+        for text in utf8(batch, "text"):
+            sums = runs.sums(text)
+            if len(sums) > min_words:
+                digests = runs.digests(sums, size)
+                found.append(digests[taken_pieces(digests, min_words - size + 1)])
+        yield from slices([pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64))], ["digest"])], _SENT_ROWS)
+
+
+def _edges(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of each word in code points; white space between a word and an end of its line belongs to it."""
     data = np.frombuffer(text, np.uint8)
     white = np.concatenate([[True], _WHITE[data], [True]])
     edges = np.flatnonzero(white[1:] != white[:-1])
     starts, ends = edges[::2], edges[1::2]
-    words = text.lower().split()
-    if not words:
-        return (np.zeros(0, np.int64),) * 4
-    hashed = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
-    padded = np.concatenate([np.zeros(_AROUND, np.uint64), hashed, np.zeros(_AROUND, np.uint64)])
-    near = np.lib.stride_tricks.sliding_window_view(padded, _AROUND)
-    cut = (hashed < near[: len(words)].min(axis=1)) & (hashed <= near[_AROUND + 1 :].min(axis=1))
-    lines = np.searchsorted(starts, np.flatnonzero(data == 10))
-    cut[lines[lines < len(words)]] = cut[0] = True
-    first = np.flatnonzero(cut)
-    sizes = np.diff(np.append(first, len(words)))
-    powers = np.multiply.accumulate(np.full(sizes.max(), _FACTOR))
-    digest = np.add.reduceat(hashed * powers[np.arange(len(words)) - np.repeat(first, sizes)], first)
+    lines = np.concatenate([[-1], np.flatnonzero(data == 10), [len(data)]])
+    opens = lines[np.searchsorted(lines, starts) - 1] + 1
+    closes = lines[np.searchsorted(lines, ends)]
+    starts, ends = (
+        np.where(opens >= np.append(0, ends[:-1]), opens, starts),
+        np.where(closes <= np.append(starts[1:], len(data)), closes, ends),
+    )
     places = np.append(0, np.cumsum((data & 0xC0) != 0x80))
-    return places[starts[first]], places[ends[first + sizes - 1]], sizes, digest.view(np.int64)
+    return places[starts], places[ends]
 
 
-def _hashed_units(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    hashes = _Hashes()
+def _runs_around(batches: Iterable[pa.RecordBatch], min_words: int, marks: np.ndarray) -> Iterator[pa.RecordBatch]:
+    runs, size = _Runs(), -(-min_words // 2)
     for batch in slices(batches):
-        if len(hashes) > _MAX_WORDS_KNOWN:
-            hashes.clear()
-        found = [units(text, hashes) for text in utf8(batch, "text")]
-        counts = [len(f[0]) for f in found]
-        owner = pa.array(np.repeat(np.arange(len(counts)), counts))
-        start, end, words, digest = (np.concatenate(c) for c in zip(*found, strict=True))
-        part = np.concatenate([np.arange(n) for n in counts])
-        columns = [batch.column("doc_id").take(owner), batch.column("row_key").take(owner)]
-        columns += [pa.array(c, pa.int32()) for c in (part, start, end, words)] + [pa.array(digest, pa.int64())]
-        yield pa.RecordBatch.from_arrays(columns, [f.split()[0] for f in _UNITS.split(", ")])
+        owner, found = [], []
+        for row, text in enumerate(utf8(batch, "text")):
+            sums = runs.sums(text)
+            if len(sums) <= min_words:
+                continue
+            digests = runs.digests(sums, size)
+            pieces = taken_pieces(digests, min_words - size + 1)
+            digests = digests[pieces]
+            pieces = pieces[marks[digests >> np.uint64(6) & np.uint64(_MARKS - 1)] >> (digests & np.uint64(63)) & np.uint64(1) == 1]
+            if not len(pieces):
+                continue
+            # the runs that hold one of these pieces whole
+            change = np.zeros(len(sums) + 1, np.int64)
+            np.add.at(change, np.maximum(pieces - (min_words - size), 0), 1)
+            np.add.at(change, pieces + 1, -1)
+            at = np.flatnonzero(np.cumsum(change)[: len(sums) - min_words])
+            start, end = _edges(text)
+            owner.append(np.full(len(at), row))
+            found.append((runs.digests(sums, min_words)[at].view(np.int64), at, start[at], end[at + min_words - 1]))
+        if found:
+            rows = pa.array(np.concatenate(owner))
+            digest, *places = (np.concatenate(c) for c in zip(*found, strict=True))
+            columns = [pa.array(digest), batch.column("doc_id").take(rows), batch.column("row_key").take(rows)]
+            columns += [pa.array(c, pa.int32()) for c in places]
+            yield from slices([pa.RecordBatch.from_arrays(columns, [f.split()[0] for f in _RUNS.split(", ")])], _SENT_ROWS)
 
 
 def _texts(docs: DataFrame) -> DataFrame:
@@ -91,89 +150,43 @@ def _texts(docs: DataFrame) -> DataFrame:
     return docs.select(doc_id.alias("doc_id"), F.xxhash64(doc_id, text).alias("row_key"), text.alias("text"))
 
 
-def _runs(texts: DataFrame) -> DataFrame:
-    """Neighbouring units that earlier places hold, with the places where their first and last unit stand first."""
-    found = staged(texts.select("doc_id", "row_key", "text").mapInArrow(_hashed_units, _UNITS), "line-digests")
+def _marks(texts: DataFrame, min_words: int) -> np.ndarray:
+    """A bit for each taken piece that occurs at least twice."""
+    pieces = texts.select("text").mapInArrow(lambda batches: _pieces(batches, min_words), "digest long")
+    again = pieces.groupBy("digest").agg(F.count("*").alias("n")).where("n > 1")
+    slot = F.shiftright("digest", 6).bitwiseAND(F.lit(_MARKS - 1)).cast("int")
+    bit = F.expr("shiftleft(1L, cast(digest & 63 as int))")
+    found = again.groupBy(slot.alias("slot")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    marks = np.zeros(_MARKS, np.uint64)
+    marks[found["slot"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
+    return marks
+
+
+def _passages(texts: DataFrame, min_words: int) -> DataFrame:
+    """The passages to remove: doc_id, row_key, start, end, n_words, first_doc_id, first_start."""
+    marks = texts.sparkSession.sparkContext.broadcast(_marks(texts, min_words))
+    found = staged(texts.mapInArrow(lambda batches: _runs_around(batches, min_words, marks.value), _RUNS), "word-runs")
     first = (
         found.groupBy("digest")
         .agg(F.min(F.struct("doc_id", "start", "end", "row_key")).alias("first"), F.count("*").alias("n"))
         .where("n > 1")
         .drop("n")
     )
-    # a table of its own, so that the join can split the rows of a very common line
-    again = found.join(staged(first, "repeated-lines"), "digest").where("not (row_key = first.row_key and start = first.start)")
-    order = F.row_number().over(Window.partitionBy("row_key").orderBy("part"))
+    # a table of its own, so that the join can split the rows of a very common passage
+    again = found.join(staged(first, "repeated-runs"), "digest").where("not (row_key = first.row_key and start = first.start)")
+    in_text = Window.partitionBy("row_key").orderBy("at")
+    apart = F.coalesce(F.col("at") - F.lag("at").over(in_text) >= min_words, F.lit(True))
     return (
-        again.repartition("row_key")  # serves all three steps below
-        .dropDuplicates(["row_key", "part"])
-        .withColumn("passage", F.col("part") - order)
+        again.repartition("row_key")  # serves all steps below
+        .dropDuplicates(["row_key", "at"])
+        .withColumn("apart", apart.cast("int"))
+        .withColumn("passage", F.sum("apart").over(in_text))
         .groupBy("row_key", "passage")
-        .agg(F.first("doc_id").alias("doc_id"), F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("words"),
-             F.min_by("first", "part").alias("opens"), F.max_by("first", "part").alias("closes"))
-    )
-
-
-def followed(text: str, other: str, forward: bool) -> tuple[int, int, int]:
-    """How many words two texts share from their beginning, or before their end, and the characters these take of each."""
-    sides = [list(_WORD.finditer(t)) for t in (text, other)]
-    if max(len(text), len(other)) >= _BESIDE:  # cut off, perhaps within a word
-        sides = [words[:-1] if forward else words[1:] for words in sides]
-    same = 0
-    for a, b in zip(*(sides if forward else (words[::-1] for words in sides)), strict=False):
-        if a[0].encode().lower() != b[0].encode().lower():
-            break
-        same += 1
-    if not same:
-        return 0, 0, 0
-    if forward:
-        return same, sides[0][same - 1].end(), sides[1][same - 1].end()
-    return same, len(text) - sides[0][-same].start(), len(other) - sides[1][-same].start()
-
-
-def _follow(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, 1024):
-        rows = []
-        for row in batch.to_pylist():
-            beside = dict.fromkeys(range(4), "") | {x["side"]: x["beside"] for x in row["sides"]}
-            left, before, first_before = followed(beside[0], beside[1], False)
-            right, behind, _ = followed(beside[2], beside[3], True)
-            # white space between the passage and an end of its line goes along
-            before += len(_LINE_START.search(beside[0][: len(beside[0]) - before])[0])
-            behind += len(_LINE_END.match(beside[2], behind)[0])
-            rows.append({
-                "doc_id": row["doc_id"], "row_key": row["row_key"], "start": row["start"] - before, "end": row["end"] + behind,
-                "n_words": row["words"] + left + right, "first_doc_id": row["opens"]["doc_id"],
-                "first_start": row["opens"]["start"] - first_before,
-            })
-        yield pa.RecordBatch.from_pylist(rows, _PASSAGE)
-
-
-_PASSAGE = pa.schema([(c, pa.int64()) for c in ("doc_id", "row_key", "start", "end", "n_words", "first_doc_id", "first_start")])
-_PASSAGE_DDL = ", ".join(f"{c} long" for c in _PASSAGE.names)
-
-
-def _passages(texts: DataFrame, min_words: int) -> DataFrame:
-    """The passages to remove, followed to their ends."""
-    runs = staged(_runs(texts), "repeated-runs")
-    # the text beside each end of a run, and beside the same words where they stand first
-    edge = lambda side, key, at, forward: F.struct(F.lit(side).alias("side"), key.alias("key"), at.alias("at"), F.lit(forward).alias("forward"))
-    c = F.col
-    edges = runs.select("row_key", "passage", F.inline(F.array(
-        edge(0, c("row_key"), c("start"), False), edge(1, c("opens.row_key"), c("opens.start"), False),
-        edge(2, c("row_key"), c("end"), True), edge(3, c("closes.row_key"), c("closes.end"), True),
-    )))
-    wanted = edges.groupBy("key").agg(F.collect_set(F.struct("at", "forward")).alias("places"))
-    place = F.explode("places").alias("place")
-    size = F.least(c("place.at"), F.lit(_BESIDE))
-    beside = F.when(c("place.forward"), F.substring("text", c("place.at") + 1, F.lit(_BESIDE))).otherwise(
-        F.substring("text", c("place.at") - size + 1, size)
+        .agg(F.first("doc_id").alias("doc_id"), F.min("start").cast("long").alias("start"), F.max("end").cast("long").alias("end"),
+             (F.max("at") - F.min("at") + min_words).cast("long").alias("n_words"), F.min_by("first", "at").alias("first"))
+        .select("doc_id", "row_key", "start", "end", "n_words", F.col("first.doc_id").alias("first_doc_id"),
+                F.col("first.start").cast("long").alias("first_start"))
     )
-    cut = wanted.join(texts.select(c("row_key").alias("key"), "text"), "key").select("key", "text", place)
-    known = cut.select("key", "place.at", "place.forward", beside.alias("beside"))
-    # a set, since repeated rows give the same text again
-    sides = edges.join(known, ["key", "at", "forward"]).groupBy("row_key", "passage").agg(F.collect_set(F.struct("side", "beside")).alias("sides"))
-    whole = runs.join(sides, ["row_key", "passage"]).select("doc_id", "row_key", "start", "end", "words", "opens", "sides")
-    return whole.mapInArrow(_follow, _PASSAGE_DDL).where(c("n_words") >= min_words)
 
 
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:

@@ -109,6 +109,20 @@ def test_passages_inside_lines_equal_a_search_of_all_places(spark):
     assert all(len(left[i]) == len(found[i].split()) - sum(n for j, _, n in got if j == i) for i in found)
 
 
+def test_a_passage_goes_whole_whatever_else_shares_its_edges(spark):
+    rng = random.Random(13)
+    edge, middle, long_words = sentence(rng, 24), sentence(rng, 12), " ".join(f"{'made-up' * 20}{i}" for i in range(20))
+    # the first text holds only the edge; the words of the last passage are over a hundred characters long
+    found = {
+        0: f"{edge} {sentence(rng, 40)}",
+        1: f"a {middle} {edge} {middle} {middle[::-1]} {long_words} b",
+        2: f"c {middle} {edge} {middle} {middle[::-1]} {long_words} d".replace(" river", "\nriver"),
+        3: "lol " * 120,
+    }
+    left = {r["doc_id"]: r["text"].split() for r in without_repeats(frame(spark, found)).collect()}
+    assert left == {0: found[0].split(), 1: found[1].split(), 2: ["c", "d"], 3: ["lol"]}
+
+
 def test_a_passage_stays_in_other_texts_of_the_same_id(spark):
     rng = random.Random(12)
     long, other = sentence(rng, 60), sentence(rng, 60)
