@@ -6,6 +6,8 @@
 2. Where a taken piece repeats, every run of ``min_words`` words around it is hashed
    and grouped over the whole corpus. The occurrence earliest by (doc_id, start)
    stays; overlapping runs that an earlier place holds make up a passage.
+3. Each text is one more run, as long as itself. So copies of a whole text meet in one
+   row each, and a piece that occurs in them alone does not count as repeated.
 
 Words are compared with A-Z lower-cased. Texts of fewer than ``min_words`` words, and
 short lines that many texts share, such as a heading or a licence notice, stay.
@@ -34,7 +36,7 @@ _MAX_WORDS_KNOWN = 500_000
 _FACTOR = 0x9E3779B97F4A7C15
 _WHITE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
-_RUNS = "digest long, doc_id long, row_key long, at int, start int, end int"
+_RUNS = "digest long, doc_id long, row_key long, at int, words int, start int, end int"
 
 
 class _Hashes(dict):
@@ -67,6 +69,10 @@ class _Runs:
         h = (h ^ (h >> np.uint64(33))) * np.uint64(0xFF51AFD7ED558CCD)
         return h ^ (h >> np.uint64(33))
 
+    def whole(self, sums: np.ndarray) -> np.ndarray:
+        """The digest of the text as one run."""
+        return self.digests(sums, len(sums) - 1)
+
 
 def _over(values: np.ndarray, width: int, least: np.ufunc) -> np.ndarray:
     """The least (or greatest) of each ``width`` neighbours."""
@@ -88,13 +94,18 @@ def taken_pieces(digests: np.ndarray, width: int) -> np.ndarray:
 def _pieces(batches: Iterable[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
     runs, size = _Runs(), -(-min_words // 2)
     for batch in slices(batches):
-        found = [np.zeros(0, np.uint64)]
+        found, owner = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)]
         for text in utf8(batch, "text"):
             sums = runs.sums(text)
             if len(sums) > min_words:
-                digests = runs.digests(sums, size)
-                found.append(digests[taken_pieces(digests, min_words - size + 1)])
-        yield from slices([pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64))], ["digest"])], _SENT_ROWS)
+                digests, whole = runs.digests(sums, size), runs.whole(sums)
+                taken = np.sort(digests[taken_pieces(digests, min_words - size + 1)])
+                again = taken[1:][taken[1:] == taken[:-1]]
+                # a piece that the text itself repeats counts as one of another text, too
+                found += [taken, again]
+                owner += [whole.repeat(len(taken)), ~whole.repeat(len(again))]
+        columns = [pa.array(np.concatenate(c).view(np.int64)) for c in (found, owner)]
+        yield from slices([pa.RecordBatch.from_arrays(columns, ["digest", "whole"])], _SENT_ROWS)
 
 
 def _edges(text: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -114,6 +125,14 @@ def _edges(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     return places[starts], places[ends]
 
 
+def _ends(text: bytes) -> tuple[int, int]:
+    """Where the first word's line starts and the last word's line ends, in code points."""
+    start = text.rfind(b"\n", 0, len(text) - len(text.lstrip())) + 1
+    end = text.find(b"\n", len(text.rstrip()))
+    points = (np.frombuffer(text, np.uint8) & 0xC0) != 0x80
+    return np.count_nonzero(points[:start]), np.count_nonzero(points[: end if end >= 0 else None])
+
+
 def _runs_around(batches: Iterable[pa.RecordBatch], min_words: int, marks: np.ndarray) -> Iterator[pa.RecordBatch]:
     runs, size = _Runs(), -(-min_words // 2)
     for batch in slices(batches):
@@ -122,6 +141,8 @@ def _runs_around(batches: Iterable[pa.RecordBatch], min_words: int, marks: np.nd
             sums = runs.sums(text)
             if len(sums) <= min_words:
                 continue
+            owner.append([row])
+            found.append((runs.whole(sums).view(np.int64), [0], [len(sums) - 1], *([place] for place in _ends(text))))
             digests = runs.digests(sums, size)
             pieces = taken_pieces(digests, min_words - size + 1)
             digests = digests[pieces]
@@ -135,7 +156,8 @@ def _runs_around(batches: Iterable[pa.RecordBatch], min_words: int, marks: np.nd
             at = np.flatnonzero(np.cumsum(change)[: len(sums) - min_words])
             start, end = _edges(text)
             owner.append(np.full(len(at), row))
-            found.append((runs.digests(sums, min_words)[at].view(np.int64), at, start[at], end[at + min_words - 1]))
+            words = np.full(len(at), min_words)
+            found.append((runs.digests(sums, min_words)[at].view(np.int64), at, words, start[at], end[at + min_words - 1]))
         if found:
             rows = pa.array(np.concatenate(owner))
             digest, *places = (np.concatenate(c) for c in zip(*found, strict=True))
@@ -151,9 +173,9 @@ def _texts(docs: DataFrame) -> DataFrame:
 
 
 def _marks(texts: DataFrame, min_words: int) -> np.ndarray:
-    """A bit for each taken piece that occurs at least twice."""
-    pieces = texts.select("text").mapInArrow(lambda batches: _pieces(batches, min_words), "digest long")
-    again = pieces.groupBy("digest").agg(F.count("*").alias("n")).where("n > 1")
+    """A bit for each taken piece that occurs in different texts or twice in one."""
+    pieces = texts.select("text").mapInArrow(lambda batches: _pieces(batches, min_words), "digest long, whole long")
+    again = pieces.groupBy("digest").agg(F.min("whole").alias("least"), F.max("whole").alias("greatest")).where("least < greatest")
     slot = F.shiftright("digest", 6).bitwiseAND(F.lit(_MARKS - 1)).cast("int")
     bit = F.expr("shiftleft(1L, cast(digest & 63 as int))")
     found = again.groupBy(slot.alias("slot")).agg(F.bit_or(bit).alias("bits")).toArrow()
@@ -168,22 +190,25 @@ def _passages(texts: DataFrame, min_words: int) -> DataFrame:
     found = staged(texts.mapInArrow(lambda batches: _runs_around(batches, min_words, marks.value), _RUNS), "word-runs")
     first = (
         found.groupBy("digest")
-        .agg(F.min(F.struct("doc_id", "start", "end", "row_key")).alias("first"), F.count("*").alias("n"))
+        .agg(F.min(F.struct("doc_id", "start", "row_key")).alias("first"), F.count("*").alias("n"))
         .where("n > 1")
         .drop("n")
     )
     # a table of its own, so that the join can split the rows of a very common passage
     again = found.join(staged(first, "repeated-runs"), "digest").where("not (row_key = first.row_key and start = first.start)")
-    in_text = Window.partitionBy("row_key").orderBy("at")
-    apart = F.coalesce(F.col("at") - F.lag("at").over(in_text) >= min_words, F.lit(True))
+    in_text = Window.partitionBy("row_key").orderBy("at", "words")
+    reached = F.max(F.col("at") + F.col("words")).over(in_text.rowsBetween(Window.unboundedPreceding, -1))
+    apart = F.coalesce(F.col("at") >= reached, F.lit(True))
     return (
-        again.repartition("row_key")  # serves all steps below
-        .dropDuplicates(["row_key", "at"])
+        again.withColumn("first", F.col("first").dropFields("row_key"))
+        .repartition("row_key")  # serves all steps below
+        .dropDuplicates(["row_key", "at", "words"])
         .withColumn("apart", apart.cast("int"))
-        .withColumn("passage", F.sum("apart").over(in_text))
+        .withColumn("passage", F.sum("apart").over(in_text.rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy("row_key", "passage")
         .agg(F.first("doc_id").alias("doc_id"), F.min("start").cast("long").alias("start"), F.max("end").cast("long").alias("end"),
-             (F.max("at") - F.min("at") + min_words).cast("long").alias("n_words"), F.min_by("first", "at").alias("first"))
+             (F.max(F.col("at") + F.col("words")) - F.min("at")).cast("long").alias("n_words"),
+             F.min_by("first", F.struct("at", "words")).alias("first"))
         .select("doc_id", "row_key", "start", "end", "n_words", F.col("first.doc_id").alias("first_doc_id"),
                 F.col("first.start").cast("long").alias("first_start"))
     )

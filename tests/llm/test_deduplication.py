@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 
+from postpulse.llm import line_dedup
 from postpulse.llm.components import smallest_reachable
 from postpulse.llm.line_dedup import repeated_passages, without_repeats
 from postpulse.llm.near_dedup import NearDuplicates, keep_one_of_each
@@ -123,6 +124,25 @@ def test_a_passage_goes_whole_whatever_else_shares_its_edges(spark):
     assert left == {0: found[0].split(), 1: found[1].split(), 2: ["c", "d"], 3: ["lol"]}
 
 
+def test_copies_of_a_whole_text_are_compared_as_one_run(spark, monkeypatch):
+    rng, rows = random.Random(14), {}
+
+    def counted(df, purpose, staged=line_dedup.staged):
+        out = staged(df, purpose)
+        rows[purpose] = out.count()
+        return out
+
+    monkeypatch.setattr(line_dedup, "staged", counted)
+    text = sentence(rng, 200)
+    found = {i: f"\n é {text}\t\n\n" for i in range(5)} | {5: text.upper(), 6: sentence(rng, 200)}
+    got = sorted(tuple(r) for r in repeated_passages(frame(spark, found)).collect())
+    assert got == [(i, 1, len(text) + 4, 201, 0, 1) for i in range(1, 5)] + [(5, 0, len(text), 200, 0, 4)]
+    # without the text that lacks a word, no run of 50 words is needed
+    del found[5]
+    assert repeated_passages(frame(spark, found)).count() == 4
+    assert rows["word-runs"] == len(found)
+
+
 def test_a_passage_stays_in_other_texts_of_the_same_id(spark):
     rng = random.Random(12)
     long, other = sentence(rng, 60), sentence(rng, 60)
